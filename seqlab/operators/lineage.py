@@ -177,7 +177,9 @@ def final_outputs(cat: Catalog) -> DataFrame:
     seq exists, with the storage location and the seq's counters.
 
     The seq join comes first; its shuffle on seq_idx already clusters the
-    following de-duplication, so the two share one exchange.
+    de-duplication that follows, so the two share one exchange.  Locations and
+    counters are functions of their path and seq ids, so de-duplicating whole
+    rows keeps one row per (run, seq, path).
     """
     rd = cat.rawdata.filter(F.col("rawdata_group.is_final") == 1).select(
         F.col("fk_run_idx").alias("run_idx"), F.col("fk_seq_idx").alias("seq_idx"),
@@ -187,12 +189,7 @@ def final_outputs(cat: Catalog) -> DataFrame:
     )
     seq = cat.seq.select(F.col("idx").alias("seq_idx"), *SEQ_MEASURES,
                          F.col("created_at").alias("seq_created_at"))
-    return (
-        rd.join(seq, "seq_idx")
-        .groupBy("seq_idx", "run_idx", "rawdata_path_idx")
-        .agg(F.min("server_ip").alias("server_ip"), F.min("path").alias("path"),
-             *[F.any_value(c).alias(c) for c in (*SEQ_MEASURES, "seq_created_at")])
-    )
+    return rd.join(seq, "seq_idx").distinct()
 
 
 def library_dimension(cat: Catalog) -> DataFrame:
@@ -247,8 +244,6 @@ def sample_only_analyses(cat: Catalog) -> DataFrame:
         group_analyses(cat)
         .join(analyses, "analysis_idx")
         .join(samples, "sample_idx")
-        .groupBy(G, "sample_idx")
-        .agg(F.any_value("delivery_name").alias("delivery_name"),
-             F.any_value("service_idx").alias("service_idx"),
-             F.count(F.lit(1)).alias("analyses"))
+        .groupBy(G, "sample_idx", "delivery_name", "service_idx")
+        .agg(F.count(F.lit(1)).alias("analyses"))
     )

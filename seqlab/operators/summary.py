@@ -2,10 +2,11 @@
 the delivery report attaches to them.
 
 All sums, rates, the verdict and the ordered lists of one (group, library)
-come from the weighted facts in two aggregations keyed by (group, library):
-one for the sums and one (two-level) for the lists.  Both are partial
-aggregations, so a library holding a large share of the facts is combined
-map-side before anything is shuffled.
+come from one pass over the weighted facts and two aggregations: the first on
+(group, library, kind, value), the second on (group, library).  Both are
+partial aggregations, so a library holding a large share of the facts is
+combined map-side before anything is shuffled, and the second holds only the
+few distinct values of each list.
 """
 
 from __future__ import annotations
@@ -16,13 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from seqlab.functions.lists import join_sorted, nulls_first_key
-from seqlab.functions.numeric import format_fixed, gigabases, mate_bases, ratio
+from seqlab.functions.lists import (
+    join_distinct_sorted,
+    join_sorted,
+    layout_is_paired,
+    layout_key,
+    ordinal_key,
+    pair_key,
+)
+from seqlab.functions.numeric import INT38, format_fixed, gigabases, mate_bases, ratio
 from seqlab.functions.text import (
     CUSTOMER_RELATION,
     FAIL,
     PASS,
-    is_paired_end,
     lane_label,
     location_label,
     top_customer_class,
@@ -36,31 +43,43 @@ Q30_MIN = Decimal("0.80")
 Q20_MIN = Decimal("0.90")
 
 
-def _wsum(col: str) -> Column:
-    return F.sum(F.col(col) * F.col("weight"))
+def _with_mate_bases(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("b1", mate_bases(F.col("totalbases"), F.col("readlength_1"),
+                                             F.col("readlength_2"))) \
+                .withColumn("b2", mate_bases(F.col("totalbases"), F.col("readlength_2"),
+                                             F.col("readlength_1")))
+
+
+# Summed measure -> fact column; each fact contributes ``weight`` times its value.
+SUMMED = {
+    "totalbases": "totalbases", "totalreads": "totalreads", "planned_output": "planned_output",
+    "n_count": "n_count", "q30_r1": "q30_more_bases_R1", "q30_r2": "q30_more_bases_R2",
+    "q20_r1": "q20_more_bases_R1", "q20_r2": "q20_more_bases_R2", "b1": "b1", "b2": "b2",
+}
+DECIMAL_SUMS = {"planned_output", "b1", "b2"}
+
+
+def _weighted(col: str) -> Column:
+    return F.col(col) * F.col("weight")
+
+
+def _finish_sum(name: str, summed: Column) -> Column:
+    if name in DECIMAL_SUMS:
+        return summed.cast(DecimalType(38, 4)).alias(name)
+    return summed.alias(name)
 
 
 def library_sums(facts: DataFrame) -> DataFrame:
     """Raw sums per (g, library) over weighted facts: bases, reads, planned
     output, uncalled bases, good bases per mate, mate bases, and the layout of
     the lowest run group."""
-    f = facts.withColumn("b1", mate_bases(F.col("totalbases"), F.col("readlength_1"),
-                                          F.col("readlength_2"))) \
-             .withColumn("b2", mate_bases(F.col("totalbases"), F.col("readlength_2"),
-                                          F.col("readlength_1")))
-    return f.groupBy(*KEY).agg(
-        F.any_value("service_idx").alias("service_idx"),
-        _wsum("totalbases").alias("totalbases"),
-        _wsum("totalreads").alias("totalreads"),
-        F.sum(F.col("planned_output") * F.col("weight")).cast(DecimalType(38, 4))
-        .alias("planned_output"),
-        _wsum("n_count").alias("n_count"),
-        _wsum("q30_more_bases_R1").alias("q30_r1"), _wsum("q30_more_bases_R2").alias("q30_r2"),
-        _wsum("q20_more_bases_R1").alias("q20_r1"), _wsum("q20_more_bases_R2").alias("q20_r2"),
-        F.sum(F.col("b1") * F.col("weight")).cast(DecimalType(38, 4)).alias("b1"),
-        F.sum(F.col("b2") * F.col("weight")).cast(DecimalType(38, 4)).alias("b2"),
-        F.min(F.struct("run_group_idx", "read"))["read"].alias("first_read"),
+    f = _with_mate_bases(facts)
+    sums = f.groupBy(*KEY).agg(
+        F.min("service_idx").alias("service_idx"),
+        *[_finish_sum(name, F.sum(_weighted(col))) for name, col in SUMMED.items()],
+        F.min(layout_key(F.col("run_group_idx"), F.col("read"))).alias("layout_key"),
     )
+    return sums.withColumn("paired", layout_is_paired(F.col("layout_key"))).drop("layout_key")
 
 
 def _rate(num: str, den: Column) -> Column:
@@ -80,7 +99,7 @@ def quality_columns(sums: DataFrame) -> DataFrame:
     verdict needs Q30 >= 0.80 and Q20 >= 0.90 on R1, and on R2 when paired;
     any NULL ratio fails; no bases at all gives no verdict.
     """
-    paired = is_paired_end(F.col("first_read"))
+    paired = F.col("paired")
     den2 = F.when(paired, F.col("b2")).otherwise(F.col("b1"))
     r1_ok = (_share("q30_r1", F.col("b1")) >= Q30_MIN) & (_share("q20_r1", F.col("b1")) >= Q20_MIN)
     r2_ok = (_share("q30_r2", F.col("b2")) >= Q30_MIN) & (_share("q20_r2", F.col("b2")) >= Q20_MIN)
@@ -92,7 +111,6 @@ def quality_columns(sums: DataFrame) -> DataFrame:
     )
     return sums.select(
         "*",
-        paired.alias("paired"),
         format_fixed(ratio(F.col("n_count") * F.lit(100), F.col("totalbases"), 2, "half_up"))
         .alias("n_rate"),
         _rate("q30_r1", F.col("b1")).alias("q30_more_bases_rate_r1"),
@@ -111,45 +129,101 @@ def yield_columns(sums: DataFrame) -> DataFrame:
 LIST_KINDS = ("kit_array", "readlength_array", "fastqc_array", "rawdata_path_array")
 
 
+def _list_items(facts: DataFrame) -> list[Column]:
+    """Per fact, one (kind, value, text key, numeric key) item per ordered list.
+
+    Keys are kept to types a hash aggregation can hold: the numeric key is
+    one DECIMAL(38, 0) (see :func:`seqlab.functions.lists.ordinal_key`); the
+    text part of a key (the server of a location) is grouped on instead.
+    """
+    def item(kind, value, k, text=None):
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"),
+                        (text if text is not None else F.lit(None).cast("string")).alias("s"),
+                        k.alias("k"))
+
+    return [
+        item("kit_array", F.col("kit_resolved"), ordinal_key(F.col("library_index_idx"))),
+        item("readlength_array", F.col("readlength"), ordinal_key(F.col("seq_idx"))),
+        item("fastqc_array",
+             lane_label(F.col("flow_cell_id"), F.col("lane"), F.col("r2_report_path")),
+             pair_key(F.col("run_group_idx"), F.col("lane"))),
+        item("rawdata_path_array", location_label(F.col("server_ip"), F.col("path")),
+             ordinal_key(F.col("rawdata_path_idx")), text=F.col("server_ip")),
+    ]
+
+
+def _list_outputs(first_level: DataFrame, extra_aggs=()) -> DataFrame:
+    """Second level: each list's values sorted by (text key, numeric key,
+    value), each value kept at its first position."""
+    aggs = [F.collect_list(F.when(F.col("kind") == kind, F.struct("s", "k", "value"))).alias(kind)
+            for kind in LIST_KINDS]
+    lists = first_level.groupBy(*KEY).agg(*aggs, *extra_aggs)
+    extra = [c for c in lists.columns if c not in KEY and c not in LIST_KINDS]
+    return lists.select(
+        *KEY, *[join_distinct_sorted(F.col(k)).alias(k) for k in LIST_KINDS],
+        F.size(F.array_distinct(F.transform("rawdata_path_array", lambda e: e["value"])))
+        .cast("bigint").alias("locations"),
+        *extra)
+
+
+def _first_level(items: DataFrame, measure_aggs=()) -> DataFrame:
+    return items.groupBy(*KEY, "kind", "value", "s").agg(F.min("k").alias("k"), *measure_aggs)
+
+
 def library_lists(facts: DataFrame) -> DataFrame:
     """The four ordered, distinct, comma-joined lists per (g, library).
 
-    Each fact yields up to four (kind, value, key) items; the first
-    aggregation keeps each value's smallest key, the second sorts the few
-    distinct values of each list.  Empty lists are NULL.
+    Each fact yields four items; the first aggregation keeps each value's
+    smallest key, the second sorts the few distinct values of each list.
+    Empty lists are NULL.
+    """
+    items = facts.select(*KEY, F.explode(F.array(*_list_items(facts))).alias("it")) \
+        .select(*KEY, "it.*").filter(F.col("value").isNotNull())
+    return _list_outputs(_first_level(items))
+
+
+def library_rollup(facts: DataFrame) -> DataFrame:
+    """Sums and lists of every (g, library) from one pass over the facts.
+
+    Each fact emits one item carrying its weighted measures plus the four list
+    items; one aggregation on (g, library, kind, value) sums the measures and
+    keeps each list value's smallest key, a second on (g, library) assembles
+    the result.  The facts are therefore joined only once.
     """
-    kit_key = F.struct(F.lit(None).cast("string").alias("s"),
-                       nulls_first_key(F.col("library_index_idx")).alias("k"),
-                       F.lit(None).cast("bigint").alias("n"))
-    seq_key = F.struct(F.lit(None).cast("string").alias("s"),
-                       nulls_first_key(F.col("seq_idx")).alias("k"),
-                       F.lit(None).cast("bigint").alias("n"))
-    lane_key = F.struct(F.lit(None).cast("string").alias("s"),
-                        nulls_first_key(F.col("run_group_idx")).alias("k"),
-                        F.col("lane").cast("bigint").alias("n"))
-    loc_key = F.struct(F.col("server_ip").alias("s"),
-                       nulls_first_key(F.col("rawdata_path_idx")).alias("k"),
-                       F.lit(None).cast("bigint").alias("n"))
-
-    def item(kind, value, key):
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"), key.alias("key"))
-
-    items = facts.select(*KEY, F.explode(F.array(
-        item("kit_array", F.col("kit_resolved"), kit_key),
-        item("readlength_array", F.col("readlength"), seq_key),
-        item("fastqc_array", lane_label(F.col("flow_cell_id"), F.col("lane"),
-                                        F.col("r2_report_path")), lane_key),
-        item("rawdata_path_array", location_label(F.col("server_ip"), F.col("path")), loc_key),
-    )).alias("it")).select(*KEY, "it.kind", "it.value", "it.key") \
-        .filter(F.col("value").isNotNull())
-    firsts = items.groupBy(*KEY, "kind", "value").agg(F.min("key").alias("key"))
-    aggs = []
-    for kind in LIST_KINDS:
-        entry = F.when(F.col("kind") == kind, F.struct("key", "value"))
-        aggs.append(F.collect_list(entry).alias(kind))
-    aggs.append(F.count(F.when(F.col("kind") == "rawdata_path_array", 1)).alias("locations"))
-    lists = firsts.groupBy(*KEY).agg(*aggs)
-    return lists.select(*KEY, *[join_sorted(F.col(k)).alias(k) for k in LIST_KINDS], "locations")
+    f = _with_mate_bases(facts)
+    measures = F.struct(
+        *[_weighted(col).alias(name) for name, col in SUMMED.items()],
+        layout_key(F.col("run_group_idx"), F.col("read")).alias("layout_key"),
+        F.col("service_idx").alias("service_idx"),
+    )
+    no_measures = F.lit(None).cast(measures_type(f, measures))
+    sum_item = F.struct(F.lit("sums").alias("kind"), F.lit(None).cast("string").alias("value"),
+                        F.lit(None).cast("string").alias("s"),
+                        F.lit(None).cast(INT38).alias("k"), measures.alias("m"))
+    list_items = [F.struct(i["kind"].alias("kind"), i["value"].alias("value"),
+                           i["s"].alias("s"), i["k"].alias("k"), no_measures.alias("m"))
+                  for i in _list_items(f)]
+    items = f.select(*KEY, F.explode(F.array(sum_item, *list_items)).alias("it")) \
+        .select(*KEY, "it.*") \
+        .filter((F.col("kind") == "sums") | F.col("value").isNotNull())
+    firsts = _first_level(items, [
+        *[F.sum(F.col("m")[name]).alias(name) for name in SUMMED],
+        F.min(F.col("m")["layout_key"]).alias("layout_key"),
+        F.min(F.col("m")["service_idx"]).alias("service_idx"),
+    ])
+    is_sums = F.col("kind") == "sums"
+    extra = [
+        F.max(F.when(is_sums, F.col("service_idx"))).alias("service_idx"),
+        *[_finish_sum(name, F.max(F.when(is_sums, F.col(name)))) for name in SUMMED],
+        F.max(F.when(is_sums, F.col("layout_key"))).alias("layout_key"),
+    ]
+    return _list_outputs(firsts, extra).withColumn(
+        "paired", layout_is_paired(F.col("layout_key"))).drop("layout_key")
+
+
+def measures_type(df: DataFrame, measures: Column):
+    """Data type of the measures struct, for typed NULL list items."""
+    return df.select(measures.alias("m")).schema["m"].dataType
 
 
 def library_samples(cat: Catalog) -> DataFrame:
@@ -208,12 +282,12 @@ def library_summary(cat: Catalog, facts: DataFrame | None = None) -> DataFrame:
     """Everything the report shows per (g, library), plus planned output,
     total bases, service and the raw sums.  One row per pair with facts."""
     facts = facts if facts is not None else weighted_facts(cat)
-    sums = quality_columns(yield_columns(library_sums(facts)))
+    rolled = quality_columns(yield_columns(library_rollup(facts)))
     lib = cat.library.select(F.col("idx").alias("library_idx"),
                              F.col("name").alias("library_name"), "library_output",
                              "request_library_size", "library_size")
     return (
-        sums.join(library_lists(facts), KEY)
+        rolled
         .join(lib, "library_idx")
         .join(library_samples(cat), "library_idx", "left")
     )
