@@ -21,6 +21,7 @@ from seqlab.sources.catalog import Catalog
 from seqlab.sources.schemas import CATALOG_SCHEMAS
 
 KEY = [G, "library_idx"]
+MICROS_PER_DAY = 86_400_000_000
 
 
 def table_profile(name: str, df: DataFrame) -> DataFrame:
@@ -223,10 +224,10 @@ def pending_libraries(cat: Catalog) -> DataFrame:
     late = cat.library.filter(F.col("expected_completion_at").isNotNull()).select(
         F.col("idx").alias("library_idx"), "name", "expected_completion_at",
         as_of.alias("as_of")).filter(F.col("expected_completion_at") < F.col("as_of"))
-    seconds = F.timestamp_diff("SECOND", F.col("expected_completion_at"), F.col("as_of"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("expected_completion_at"), F.col("as_of"))
     return late.join(with_output, "library_idx", "left_anti").select(
         "library_idx", "name", "expected_completion_at",
-        F.floor(seconds / F.lit(86400)).cast("bigint").alias("days_overdue"))
+        F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint").alias("days_overdue"))
 
 
 def library_completion_lag(cat: Catalog) -> DataFrame:
@@ -237,11 +238,11 @@ def library_completion_lag(cat: Catalog) -> DataFrame:
     first = facts.join(seq, "seq_idx").groupBy("library_idx").agg(
         F.min("created_at").alias("first_output_at"))
     lib = cat.library.select(F.col("idx").alias("library_idx"), "expected_completion_at")
-    seconds = F.timestamp_diff("SECOND", F.col("expected_completion_at"),
-                               F.col("first_output_at"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("expected_completion_at"),
+                              F.col("first_output_at"))
     return first.join(lib, "library_idx").select(
         "library_idx", "expected_completion_at", "first_output_at",
-        (seconds.cast("double") / F.lit(86400.0)).alias("lag_days"))
+        (micros.cast("double") / F.lit(float(MICROS_PER_DAY))).alias("lag_days"))
 
 
 def approx_distinct_libraries_per_flow_cell(cat: Catalog, rsd: float = 0.01) -> DataFrame:
