@@ -25,6 +25,8 @@ def as_int38(col: Column) -> Column:
 
 def scaled_int(col: Column, scale: int) -> Column:
     """``col * 10**scale`` as DECIMAL(38, 0); exact for a decimal of that scale."""
+    if scale == 0:
+        return col.cast(INT38)
     return (col.cast(DecimalType(38, scale)) * F.lit(10 ** scale)).cast(INT38)
 
 
@@ -85,8 +87,12 @@ def ratio(num: Column, den: Column, scale: int, mode: str = "truncate",
     """
     # num/den * 10^scale == (num * 10^(scale + den_scale)) / (den * 10^num_scale)
     # with both sides integers once their own scales are removed.
-    n = scaled_int(num, num_scale) * F.lit(10 ** (scale + den_scale)).cast(INT38)
-    d = scaled_int(den, den_scale) * F.lit(10 ** num_scale).cast(INT38)
+    n = scaled_int(num, num_scale)
+    if scale + den_scale:
+        n = n * F.lit(10 ** (scale + den_scale)).cast(INT38)
+    d = scaled_int(den, den_scale)
+    if num_scale:
+        d = d * F.lit(10 ** num_scale).cast(INT38)
     q = truncated_quotient(n, d) if mode == "truncate" else rounded_quotient(n, d)
     return place_decimal(q, scale, precision)
 
@@ -111,13 +117,41 @@ def gigabases(totalbases: Column) -> Column:
     return place_decimal(totalbases, 9)
 
 
-def mate_bases(totalbases: Column, own_length: Column, other_length: Column) -> Column:
+def long_div(num: Column, den: Column) -> Column:
+    """Integer division of BIGINT columns, truncated toward zero."""
+    return F.call_function("div", num, den)
+
+
+# Below these bounds a mate split fits BIGINT arithmetic exactly.
+_FAST_BASES = 90_000_000_000_000
+_FAST_LENGTH = 99_999
+
+
+def mate_bases_scaled(totalbases: Column, own_length: Column, other_length: Column) -> Column:
     """One mate's share of the bases, ``totalbases * own / (own + other)``,
-    rounded half away from zero to 4 decimals.
+    rounded half away from zero to 4 decimals and returned times 10**4 as a
+    BIGINT.  NULL when the bases or a length is NULL or the lengths sum to 0.
 
-    NULL when the bases or a length is NULL or the lengths sum to zero.
+    Usual values take a BIGINT path (quotient and remainder, no decimal
+    object per row); others fall back to exact DECIMAL(38, 0) arithmetic, and
+    a share too large for BIGINT fails the job rather than being wrong.
     """
-    total_len = own_length.cast("bigint") + other_length.cast("bigint")
-    num = as_int38(totalbases) * as_int38(own_length)
-    q = rounded_quotient(num * F.lit(10_000).cast(INT38), total_len)
-    return place_decimal(q, 4)
+    tb = totalbases.cast("bigint")
+    own = own_length.cast("bigint")
+    other = other_length.cast("bigint")
+    total = own + other
+    product = tb * own
+    whole = long_div(product, total)
+    rest = product - whole * total
+    fast = whole * F.lit(10_000) + long_div(rest * F.lit(20_000) + total, total * F.lit(2))
+    slow = rounded_quotient(as_int38(totalbases) * as_int38(own_length)
+                            * F.lit(10_000).cast(INT38), total).cast("bigint")
+    safe = (tb >= 0) & (tb < F.lit(_FAST_BASES)) & own.between(0, _FAST_LENGTH) \
+        & other.between(0, _FAST_LENGTH)
+    return F.when(total != 0, F.when(safe, fast).otherwise(slow))
+
+
+def mate_bases(totalbases: Column, own_length: Column, other_length: Column) -> Column:
+    """One mate's share of the bases as DECIMAL(38, 4); see
+    :func:`mate_bases_scaled`."""
+    return place_decimal(mate_bases_scaled(totalbases, own_length, other_length), 4)

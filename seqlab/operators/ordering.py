@@ -5,9 +5,11 @@ single task, so one group holding a third of the rows would hold a third of
 the job.  Here the rows are instead range-partitioned on (group, order) so a
 large group spans many tasks; each task numbers its own rows; a small table of
 per-(task, group) counts gives every task the offset of its slice of each
-group.  The numbered input is checkpointed first so the counts and the rows
-they are applied to come from the same materialised partitions even if a
-task is retried.
+group.  The input is checkpointed before the range partitioning (whose
+sampling pass would otherwise run the upstream plan a second time), and the
+numbered rows are checkpointed again so the counts and the rows they are
+applied to come from the same materialised partitions even if a task is
+retried.
 """
 
 from __future__ import annotations
@@ -36,7 +38,9 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list, out: str = "r
     checkpoint_dir(spark)
     keys = [_sort_key(c) for c in group_cols] + [_sort_key(c) for c in order]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Range partitioning samples its input in a job of its own; materialising
+    # the input first keeps the upstream plan from running twice.
+    ranged = df.checkpoint(eager=True).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -17,19 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from seqlab.functions.lists import (
-    join_distinct_sorted,
-    join_sorted,
-    layout_is_paired,
-    layout_key,
-    ordinal_key,
-    pair_key,
+from seqlab.functions.lists import join_distinct_sorted, join_sorted
+from seqlab.functions.numeric import (
+    INT38,
+    as_int38,
+    format_fixed,
+    gigabases,
+    mate_bases_scaled,
+    ratio,
 )
-from seqlab.functions.numeric import INT38, format_fixed, gigabases, mate_bases, ratio
 from seqlab.functions.text import (
     CUSTOMER_RELATION,
     FAIL,
     PASS,
+    is_paired_end,
     lane_label,
     location_label,
     top_customer_class,
@@ -44,10 +45,12 @@ Q20_MIN = Decimal("0.90")
 
 
 def _with_mate_bases(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("b1", mate_bases(F.col("totalbases"), F.col("readlength_1"),
-                                             F.col("readlength_2"))) \
-                .withColumn("b2", mate_bases(F.col("totalbases"), F.col("readlength_2"),
-                                             F.col("readlength_1")))
+    """Add b1, b2: each mate's bases times 10**4 as BIGINT (exact)."""
+    return facts.withColumn("b1", mate_bases_scaled(F.col("totalbases"), F.col("readlength_1"),
+                                                    F.col("readlength_2"))) \
+                .withColumn("b2", mate_bases_scaled(F.col("totalbases"), F.col("readlength_2"),
+                                                    F.col("readlength_1"))) \
+                .withColumn("pe", is_paired_end(F.col("read")).cast("int"))
 
 
 # Summed measure -> fact column; each fact contributes ``weight`` times its value.
@@ -56,7 +59,7 @@ SUMMED = {
     "n_count": "n_count", "q30_r1": "q30_more_bases_R1", "q30_r2": "q30_more_bases_R2",
     "q20_r1": "q20_more_bases_R1", "q20_r2": "q20_more_bases_R2", "b1": "b1", "b2": "b2",
 }
-DECIMAL_SUMS = {"planned_output", "b1", "b2"}
+DECIMAL_SUMS = {"planned_output"}
 
 
 def _weighted(col: str) -> Column:
@@ -77,39 +80,31 @@ def library_sums(facts: DataFrame) -> DataFrame:
     sums = f.groupBy(*KEY).agg(
         F.min("service_idx").alias("service_idx"),
         *[_finish_sum(name, F.sum(_weighted(col))) for name, col in SUMMED.items()],
-        F.min(layout_key(F.col("run_group_idx"), F.col("read"))).alias("layout_key"),
+        F.min_by("pe", "run_group_idx").alias("pe"),
     )
-    return sums.withColumn("paired", layout_is_paired(F.col("layout_key"))).drop("layout_key")
+    return sums.withColumn("paired", F.col("pe") == 1).drop("pe")
 
 
 def _rate(num: str, den: Column) -> Column:
-    """Percent, truncated toward zero to one decimal; NULL for a NULL or zero divisor."""
-    return ratio(F.col(num) * F.lit(100), den, 1, "truncate", den_scale=4, precision=20)
-
-
-def _share(num: str, den: Column) -> Column:
-    """Fraction truncated toward zero to two decimals, as the verdict compares it."""
-    return ratio(F.col(num), den, 2, "truncate", den_scale=4)
+    """Percent, truncated toward zero to one decimal, of good bases over mate
+    bases held times 10**4; NULL for a NULL or zero divisor."""
+    return ratio(as_int38(F.col(num)) * F.lit(1_000_000).cast(INT38), den, 1, "truncate",
+                 precision=20)
 
 
 def quality_columns(sums: DataFrame) -> DataFrame:
-    """Add n_rate, the four rates, ``paired`` and the verdict to library sums.
+    """Add n_rate, the four rates and the verdict to library sums.
 
     A single-end library divides its R2 good bases by the R1 mate bases.  The
-    verdict needs Q30 >= 0.80 and Q20 >= 0.90 on R1, and on R2 when paired;
-    any NULL ratio fails; no bases at all gives no verdict.
+    verdict needs Q30 >= 0.80 and Q20 >= 0.90 on R1, and on R2 when paired,
+    each ratio truncated to two decimals; any NULL ratio fails; no bases at
+    all gives no verdict.  A ratio truncated to two decimals reaches 0.80
+    exactly when the percentage truncated to one decimal reaches 80.0, so the
+    verdict reads the rates already computed.
     """
     paired = F.col("paired")
     den2 = F.when(paired, F.col("b2")).otherwise(F.col("b1"))
-    r1_ok = (_share("q30_r1", F.col("b1")) >= Q30_MIN) & (_share("q20_r1", F.col("b1")) >= Q20_MIN)
-    r2_ok = (_share("q30_r2", F.col("b2")) >= Q30_MIN) & (_share("q20_r2", F.col("b2")) >= Q20_MIN)
-    verdict = (
-        F.when(F.col("totalbases").isNull(), F.lit(None).cast("string"))
-        .when(paired & F.coalesce(r1_ok & r2_ok, F.lit(False)), F.lit(PASS))
-        .when(~paired & F.coalesce(r1_ok, F.lit(False)), F.lit(PASS))
-        .otherwise(F.lit(FAIL))
-    )
-    return sums.select(
+    rated = sums.select(
         "*",
         format_fixed(ratio(F.col("n_count") * F.lit(100), F.col("totalbases"), 2, "half_up"))
         .alias("n_rate"),
@@ -117,8 +112,17 @@ def quality_columns(sums: DataFrame) -> DataFrame:
         _rate("q30_r2", den2).alias("q30_more_bases_rate_r2"),
         _rate("q20_r1", F.col("b1")).alias("q20_more_bases_rate_r1"),
         _rate("q20_r2", den2).alias("q20_more_bases_rate_r2"),
-        verdict.alias("qc_result"),
     )
+    q30_min, q20_min = Q30_MIN * 100, Q20_MIN * 100
+    r1_ok = (F.col("q30_more_bases_rate_r1") >= q30_min) & (F.col("q20_more_bases_rate_r1") >= q20_min)
+    r2_ok = (F.col("q30_more_bases_rate_r2") >= q30_min) & (F.col("q20_more_bases_rate_r2") >= q20_min)
+    verdict = (
+        F.when(F.col("totalbases").isNull(), F.lit(None).cast("string"))
+        .when(paired & F.coalesce(r1_ok & r2_ok, F.lit(False)), F.lit(PASS))
+        .when(~paired & F.coalesce(r1_ok, F.lit(False)), F.lit(PASS))
+        .otherwise(F.lit(FAIL))
+    )
+    return rated.withColumn("qc_result", verdict)
 
 
 def yield_columns(sums: DataFrame) -> DataFrame:
@@ -130,32 +134,36 @@ LIST_KINDS = ("kit_array", "readlength_array", "fastqc_array", "rawdata_path_arr
 
 
 def _list_items(facts: DataFrame) -> list[Column]:
-    """Per fact, one (kind, value, text key, numeric key) item per ordered list.
+    """Per fact, one item per ordered list: (kind, value, s, k, n, nul).
 
-    Keys are kept to types a hash aggregation can hold: the numeric key is
-    one DECIMAL(38, 0) (see :func:`seqlab.functions.lists.ordinal_key`); the
-    text part of a key (the server of a location) is grouped on instead.
+    A list sorts by (s, NULL-first k, k, n, value).  Every key part is a
+    BIGINT or text, which a hash aggregation holds without per-row objects.
+    ``n`` (the lane of a lane label) is fixed by the label's own text.
     """
-    def item(kind, value, k, text=None):
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"),
-                        (text if text is not None else F.lit(None).cast("string")).alias("s"),
-                        k.alias("k"))
+    def item(kind, value, k, n=None, text=None):
+        return F.struct(
+            F.lit(kind).alias("kind"), value.alias("value"),
+            (text if text is not None else F.lit(None).cast("string")).alias("s"),
+            k.cast("bigint").alias("k"),
+            (n.cast("bigint") if n is not None else F.lit(None).cast("bigint")).alias("n"),
+            k.isNull().cast("int").alias("nul"))
 
     return [
-        item("kit_array", F.col("kit_resolved"), ordinal_key(F.col("library_index_idx"))),
-        item("readlength_array", F.col("readlength"), ordinal_key(F.col("seq_idx"))),
+        item("kit_array", F.col("kit_resolved"), F.col("library_index_idx")),
+        item("readlength_array", F.col("readlength"), F.col("seq_idx")),
         item("fastqc_array",
              lane_label(F.col("flow_cell_id"), F.col("lane"), F.col("r2_report_path")),
-             pair_key(F.col("run_group_idx"), F.col("lane"))),
+             F.col("run_group_idx"), n=F.col("lane")),
         item("rawdata_path_array", location_label(F.col("server_ip"), F.col("path")),
-             ordinal_key(F.col("rawdata_path_idx")), text=F.col("server_ip")),
+             F.col("rawdata_path_idx"), text=F.col("server_ip")),
     ]
 
 
 def _list_outputs(first_level: DataFrame, extra_aggs=()) -> DataFrame:
-    """Second level: each list's values sorted by (text key, numeric key,
-    value), each value kept at its first position."""
-    aggs = [F.collect_list(F.when(F.col("kind") == kind, F.struct("s", "k", "value"))).alias(kind)
+    """Second level: each list's values sorted by their smallest key, each
+    value kept at its first position."""
+    entry = F.struct("s", (F.lit(1) - F.col("nul")).alias("present"), "k", "n", "value")
+    aggs = [F.collect_list(F.when(F.col("kind") == kind, entry)).alias(kind)
             for kind in LIST_KINDS]
     lists = first_level.groupBy(*KEY).agg(*aggs, *extra_aggs)
     extra = [c for c in lists.columns if c not in KEY and c not in LIST_KINDS]
@@ -167,7 +175,8 @@ def _list_outputs(first_level: DataFrame, extra_aggs=()) -> DataFrame:
 
 
 def _first_level(items: DataFrame, measure_aggs=()) -> DataFrame:
-    return items.groupBy(*KEY, "kind", "value", "s").agg(F.min("k").alias("k"), *measure_aggs)
+    return items.groupBy(*KEY, "kind", "value", "s").agg(
+        F.min("k").alias("k"), F.min("n").alias("n"), F.max("nul").alias("nul"), *measure_aggs)
 
 
 def library_lists(facts: DataFrame) -> DataFrame:
@@ -193,32 +202,32 @@ def library_rollup(facts: DataFrame) -> DataFrame:
     f = _with_mate_bases(facts)
     measures = F.struct(
         *[_weighted(col).alias(name) for name, col in SUMMED.items()],
-        layout_key(F.col("run_group_idx"), F.col("read")).alias("layout_key"),
+        F.col("run_group_idx").alias("rg"), F.col("pe").alias("pe"),
         F.col("service_idx").alias("service_idx"),
     )
     no_measures = F.lit(None).cast(measures_type(f, measures))
     sum_item = F.struct(F.lit("sums").alias("kind"), F.lit(None).cast("string").alias("value"),
-                        F.lit(None).cast("string").alias("s"),
-                        F.lit(None).cast(INT38).alias("k"), measures.alias("m"))
-    list_items = [F.struct(i["kind"].alias("kind"), i["value"].alias("value"),
-                           i["s"].alias("s"), i["k"].alias("k"), no_measures.alias("m"))
+                        F.lit(None).cast("string").alias("s"), F.lit(None).cast("bigint").alias("k"),
+                        F.lit(None).cast("bigint").alias("n"), F.lit(0).alias("nul"),
+                        measures.alias("m"))
+    list_items = [F.struct(*[i[c].alias(c) for c in ("kind", "value", "s", "k", "n", "nul")],
+                           no_measures.alias("m"))
                   for i in _list_items(f)]
     items = f.select(*KEY, F.explode(F.array(sum_item, *list_items)).alias("it")) \
         .select(*KEY, "it.*") \
         .filter((F.col("kind") == "sums") | F.col("value").isNotNull())
     firsts = _first_level(items, [
         *[F.sum(F.col("m")[name]).alias(name) for name in SUMMED],
-        F.min(F.col("m")["layout_key"]).alias("layout_key"),
+        F.min_by(F.col("m")["pe"], F.col("m")["rg"]).alias("pe"),
         F.min(F.col("m")["service_idx"]).alias("service_idx"),
     ])
     is_sums = F.col("kind") == "sums"
     extra = [
         F.max(F.when(is_sums, F.col("service_idx"))).alias("service_idx"),
         *[_finish_sum(name, F.max(F.when(is_sums, F.col(name)))) for name in SUMMED],
-        F.max(F.when(is_sums, F.col("layout_key"))).alias("layout_key"),
+        F.max(F.when(is_sums, F.col("pe"))).alias("pe"),
     ]
-    return _list_outputs(firsts, extra).withColumn(
-        "paired", layout_is_paired(F.col("layout_key"))).drop("layout_key")
+    return _list_outputs(firsts, extra).withColumn("paired", F.col("pe") == 1).drop("pe")
 
 
 def measures_type(df: DataFrame, measures: Column):
