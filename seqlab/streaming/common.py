@@ -39,12 +39,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a Parquet table with its declared schema.  ``path`` is a folder
-    of files arriving over time or a single file."""
+    of files arriving over time (looked up recursively, folder names carrying
+    no columns) or a single file."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
-        return reader.parquet(path)
+        return reader.option("recursiveFileLookup", True).parquet(path)
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name).parquet(parent)
 
