@@ -192,6 +192,16 @@ def final_outputs(cat: Catalog) -> DataFrame:
     return rd.join(seq, "seq_idx").distinct()
 
 
+def final_output_keys(cat: Catalog) -> DataFrame:
+    """Distinct (run_idx, seq_idx, rawdata_path_idx) of final raw data whose
+    seq exists: the narrow form, so a job needing only keys reads only keys."""
+    rd = cat.rawdata.filter(F.col("rawdata_group.is_final") == 1).select(
+        F.col("fk_run_idx").alias("run_idx"), F.col("fk_seq_idx").alias("seq_idx"),
+        F.col("rawdata_path.idx").alias("rawdata_path_idx"))
+    seqs = cat.seq.select(F.col("idx").alias("seq_idx"))
+    return rd.join(seqs, "seq_idx", "left_semi").distinct()
+
+
 def library_dimension(cat: Catalog) -> DataFrame:
     """Library attributes used by the roll-ups, with its distinct starters
     (NULL counted as one) and their number as ``weight``."""
@@ -204,11 +214,15 @@ def library_dimension(cat: Catalog) -> DataFrame:
     ).filter(F.col("weight") > 0)
 
 
-def _fact_core(cat: Catalog) -> DataFrame:
+def _fact_core(cat: Catalog, attributes: bool = True) -> DataFrame:
+    outputs = final_outputs(cat) if attributes else final_output_keys(cat)
+    run_groups = eligible_run_groups(cat)
+    if not attributes:
+        run_groups = run_groups.select("run_idx", "run_group_idx")
     return (
         group_library_runs(cat)
-        .join(eligible_run_groups(cat), "run_idx")
-        .join(final_outputs(cat), "run_idx")
+        .join(run_groups, "run_idx")
+        .join(outputs, "run_idx")
     )
 
 
@@ -226,7 +240,7 @@ def weighted_facts(cat: Catalog) -> DataFrame:
 def run_facts(cat: Catalog) -> DataFrame:
     """One row per distinct (g, library, run group, run, seq, path, starter)."""
     starters = library_dimension(cat).select("library_idx", "starters")
-    return _fact_core(cat).join(starters, "library_idx").select(
+    return _fact_core(cat, attributes=False).join(starters, "library_idx").select(
         G, "library_idx", "run_group_idx", "run_idx", "seq_idx", "rawdata_path_idx",
         F.explode("starters").alias("started_by"),
     )

@@ -32,6 +32,18 @@ REPORT_COLUMNS = [
 ]
 
 
+def select_groups(cat: Catalog, groups) -> Catalog:
+    """The catalog restricted to some analysis groups, given as a list of ids
+    or a DataFrame with an ``analysis_group_idx`` column (semi-joined, so a
+    table of ids of any size works without reaching the driver)."""
+    if isinstance(groups, DataFrame):
+        wanted = groups.select(F.col(G).alias("idx"))
+        chosen = cat.analysis_group.join(wanted, "idx", "left_semi")
+    else:
+        chosen = cat.analysis_group.filter(F.col("idx").isin(list(groups)))
+    return cat.with_tables(analysis_group=chosen)
+
+
 def delivery_lines(cat: Catalog) -> DataFrame:
     """Every request line of each group's delivery group, repeats kept.
 
