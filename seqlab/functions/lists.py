@@ -9,50 +9,14 @@ per group holding only the distinct values.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seqlab.functions.numeric import INT38
-from seqlab.functions.text import is_paired_end
-
-# Below every BIGINT, so a NULL id sorts first.
-_NULL_ORDINAL = Decimal(-(10 ** 20))
-_LANE_SPAN = 10 ** 10
-_INT_OFFSET = 2 ** 31
-
-
-def ordinal_key(ident: Column) -> Column:
-    """A BIGINT id as DECIMAL(38, 0) with NULL below every value, so ``min``
-    gives the NULLs-first smallest id inside a hash aggregation."""
-    return F.coalesce(ident.cast(INT38), F.lit(_NULL_ORDINAL).cast(INT38))
-
 
-def pair_key(major: Column, minor: Column) -> Column:
-    """(BIGINT major, INT minor) packed into one DECIMAL(38, 0) that orders
-    like the pair; NULL when either part is NULL."""
-    return major.cast(INT38) * F.lit(_LANE_SPAN).cast(INT38) + \
-        (minor.cast("bigint") + F.lit(_INT_OFFSET)).cast(INT38)
 
 
-def layout_key(run_group_idx: Column, read: Column) -> Column:
-    """Run-group id and whether its layout is paired, as one orderable
-    number: the smallest key belongs to the lowest run group."""
-    flag = F.when(is_paired_end(read), F.lit(0)).otherwise(F.lit(1))
-    return run_group_idx.cast(INT38) * F.lit(2).cast(INT38) + flag.cast(INT38)
 
 
-def layout_is_paired(key: Column) -> Column:
-    """Decode :func:`layout_key`: True when the lowest run group is paired."""
-    return F.pmod(key, F.lit(2).cast(INT38)) == 0
-
-
-def nulls_first_key(col: Column) -> Column:
-    """A sort key that puts NULL first: (0, NULL) for NULL, else (1, value)."""
-    return F.struct(F.when(col.isNull(), F.lit(0)).otherwise(F.lit(1)).alias("present"),
-                    col.alias("value"))
-
 
 def join_sorted(entries: Column, sep: str = ",") -> Column:
     """Join the ``value`` fields of an array of (key, value) structs, sorted by
@@ -61,16 +25,9 @@ def join_sorted(entries: Column, sep: str = ",") -> Column:
     return F.when(F.size(entries) > 0, F.array_join(values, sep))
 
 
-def join_distinct_sorted(entries: Column, sep: str = ",") -> Column:
+def ordered_distinct_concat(entries: Column, sep: str = ",") -> Column:
     """Sort (s, k, value) structs, keep each value at its first position and
     join them; NULL for an empty array."""
     values = F.array_distinct(F.transform(F.array_sort(entries), lambda e: e["value"]))
     return F.when(F.size(entries) > 0, F.array_join(values, sep))
 
-
-def collect_entries(key: Column, value: Column, when: Column | None = None) -> Column:
-    """Aggregate: (key, value) structs of the rows where ``when`` holds."""
-    entry = F.struct(key.alias("key"), value.alias("value"))
-    if when is not None:
-        entry = F.when(when, entry)
-    return F.collect_list(entry)

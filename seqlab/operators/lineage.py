@@ -76,16 +76,11 @@ def analysis_routes(cat: Catalog) -> DataFrame:
     )
 
 
-def library_sample_pairs(cat: Catalog) -> DataFrame:
-    """(library_idx, sample_idx) for every sample a library was made from.
-
-    A library with is_pure 0 has the samples sharing one of its QC records; a
-    library with is_pure 1 has the existing sample its fk_sample_idx names.
-    Pairs are distinct.
-    """
-    lib = cat.library
-    via_qc = (
-        lib.filter(F.col("is_pure") == 0)
+def samples_via_qc(cat: Catalog) -> DataFrame:
+    """Distinct (library_idx, sample_idx) of libraries with is_pure 0 and the
+    samples sharing one of their QC records."""
+    return (
+        cat.library.filter(F.col("is_pure") == 0)
         .select(F.col("idx").alias("library_idx"),
                 F.explode(F.array_distinct("sample_qc_idxs")).alias("qc_idx"))
         .join(cat.sample.select(F.col("idx").alias("sample_idx"),
@@ -94,12 +89,22 @@ def library_sample_pairs(cat: Catalog) -> DataFrame:
         .select("library_idx", "sample_idx")
         .distinct()
     )
-    direct = (
-        lib.filter((F.col("is_pure") == 1) & F.col("fk_sample_idx").isNotNull())
+
+
+def samples_direct(cat: Catalog) -> DataFrame:
+    """(library_idx, sample_idx) of libraries with is_pure 1 and the existing
+    sample their fk_sample_idx names."""
+    return (
+        cat.library.filter((F.col("is_pure") == 1) & F.col("fk_sample_idx").isNotNull())
         .select(F.col("idx").alias("library_idx"), F.col("fk_sample_idx").alias("sample_idx"))
         .join(cat.sample.select(F.col("idx").alias("sample_idx")), "sample_idx", "left_semi")
     )
-    return via_qc.unionByName(direct)
+
+
+def library_sample_pairs(cat: Catalog) -> DataFrame:
+    """(library_idx, sample_idx) for every sample a library was made from,
+    through QC records or directly.  Pairs are distinct."""
+    return samples_via_qc(cat).unionByName(samples_direct(cat))
 
 
 def eligible_library_ids(cat: Catalog) -> DataFrame:
@@ -202,6 +207,14 @@ def final_output_keys(cat: Catalog) -> DataFrame:
     return rd.join(seqs, "seq_idx", "left_semi").distinct()
 
 
+def eligible_runs(cat: Catalog) -> DataFrame:
+    """Run outputs a report may count: (run_idx, run_group_idx, seq_idx,
+    rawdata_path_idx) for runs in use, on flow cells whose status is set and
+    not failed, with final raw data of an existing seq."""
+    return eligible_run_groups(cat).select("run_idx", "run_group_idx") \
+        .join(final_output_keys(cat), "run_idx")
+
+
 def library_dimension(cat: Catalog) -> DataFrame:
     """Library attributes used by the roll-ups, with its distinct starters
     (NULL counted as one) and their number as ``weight``."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from seqlab.functions.lists import join_distinct_sorted, join_sorted
+from seqlab.functions.lists import ordered_distinct_concat, join_sorted
 from seqlab.functions.numeric import (
     INT38,
     as_int38,
@@ -168,7 +168,7 @@ def _list_outputs(first_level: DataFrame, extra_aggs=()) -> DataFrame:
     lists = first_level.groupBy(*KEY).agg(*aggs, *extra_aggs)
     extra = [c for c in lists.columns if c not in KEY and c not in LIST_KINDS]
     return lists.select(
-        *KEY, *[join_distinct_sorted(F.col(k)).alias(k) for k in LIST_KINDS],
+        *KEY, *[ordered_distinct_concat(F.col(k)).alias(k) for k in LIST_KINDS],
         F.size(F.array_distinct(F.transform("rawdata_path_array", lambda e: e["value"])))
         .cast("bigint").alias("locations"),
         *extra)

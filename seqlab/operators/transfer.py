@@ -33,9 +33,10 @@ def manifest_records(records: DataFrame) -> DataFrame:
         F.col("data_cell").alias("locations"))
 
 
-def _pieces(df: DataFrame, cell: str) -> DataFrame:
-    """One row per newline-separated piece of ``cell``, numbered from 1, with
-    one trailing carriage return removed."""
+def explode_locations(df: DataFrame, cell: str) -> DataFrame:
+    """One row per newline-separated piece of a multi-line location ``cell``
+    (``position`` from 1, ``location`` with one trailing carriage return
+    removed), in order."""
     return df.select("*", F.posexplode(F.split(F.col(cell), "\n")).alias("_pos", "_raw")) \
         .withColumn("position", (F.col("_pos") + 1).cast("int")) \
         .withColumn("location", strip_carriage_return(F.col("_raw"))) \
@@ -52,7 +53,7 @@ def manifest_locations(records: DataFrame) -> DataFrame:
         "manifest", "record_no", F.lit(1).alias("position"), "sample_id",
         F.lit(None).cast("string").alias("location"), F.lit(None).cast("string").alias("path"),
         F.lit("empty cell").alias("status"))
-    lines = _pieces(recs.filter(~empty), "locations")
+    lines = explode_locations(recs.filter(~empty), "locations")
     has_colon = F.instr(F.col("location"), ":") > 0
     extra = F.size(F.split(F.col("location"), ":")) > 2
     status = F.when(~has_colon, F.lit("no colon")).when(extra, F.lit("extra colon")) \
@@ -77,7 +78,7 @@ def manifest_rejects(records: DataFrame) -> DataFrame:
     empty_cell = with_id.filter(empty).select(
         "manifest", "record_no", F.lit(None).cast("int").alias("position"),
         F.lit("empty cell").alias("reason"), F.col("target_info").alias("value"))
-    pieces = _pieces(with_id.filter(~empty), "data_cell")
+    pieces = explode_locations(with_id.filter(~empty), "data_cell")
     bad = pieces.filter(F.instr(F.col("location"), ":") == 0).select(
         "manifest", "record_no", "position",
         F.when(F.col("location") == "", F.lit("empty line")).otherwise(F.lit("no colon"))
@@ -101,7 +102,7 @@ def copy_lines(records: DataFrame) -> DataFrame:
     """Usable location lines of data records with an id: (manifest,
     source_record_no, position, sample_id, path)."""
     recs = manifest_records(records).filter(F.col("sample_id").isNotNull())
-    lines = _pieces(recs, "locations").filter(F.instr(F.col("location"), ":") > 0)
+    lines = explode_locations(recs, "locations").filter(F.instr(F.col("location"), ":") > 0)
     return lines.select("manifest", F.col("record_no").alias("source_record_no"), "position",
                         "sample_id", location_path(F.col("location")).alias("path"))
 

@@ -54,7 +54,7 @@ def read_manifests(spark: SparkSession, folder: str, prefix: str, columns: list[
         "target_info", "data_cell", F.lit(None).cast("string").alias("remark"))
 
 
-def manifest_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+def discover_manifests(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """Manifest files under ``folder`` whose names start with ``prefix``, with
     their sizes; an empty result means there is nothing to plan."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}*") \
