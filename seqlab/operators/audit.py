@@ -220,7 +220,9 @@ def pending_libraries(cat: Catalog) -> DataFrame:
     """Libraries past their expected completion (as of the latest seq load)
     with no eligible sequencing output in any group."""
     as_of = cat.seq.agg(F.max("created_at").alias("as_of")).scalar()
-    with_output = run_facts(cat).select("library_idx")
+    # Distinct first (combined map-side), so a library with many facts sends
+    # one row per task to the anti join instead of all of its facts.
+    with_output = run_facts(cat).select("library_idx").distinct()
     late = cat.library.filter(F.col("expected_completion_at").isNotNull()).select(
         F.col("idx").alias("library_idx"), "name", "expected_completion_at",
         as_of.alias("as_of")).filter(F.col("expected_completion_at") < F.col("as_of"))

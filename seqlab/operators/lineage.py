@@ -12,8 +12,8 @@ stored at two paths is counted twice; that double counting is intended and
 kept.
 
 The starter only multiplies rows, so the roll-ups use
-:func:`weighted_facts`, which carries the number of distinct starters of the
-library as a weight instead of exploding them.  Every input list is
+:func:`rollup_facts` and apply the library's number of distinct starters as a
+weight after aggregating, instead of exploding them.  Every input list is
 de-duplicated within its row (``array_distinct``) so no shuffle is spent on
 repeated list entries.
 """
@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seqlab.functions.text import FAILED_STATUS, resolve_kit
+from seqlab.functions.text import FAILED_STATUS
 from seqlab.sources.catalog import Catalog
 
 G = "analysis_group_idx"
@@ -108,9 +108,10 @@ def library_sample_pairs(cat: Catalog) -> DataFrame:
 
 
 def eligible_library_ids(cat: Catalog) -> DataFrame:
-    """Ids of libraries that reach at least one sample (may repeat; meant as
+    """Ids of libraries that can have facts: they reach at least one sample
+    and belong to at least one preparation batch (ids may repeat; meant as
     the right side of a semi join)."""
-    lib = cat.library
+    lib = cat.library.filter(F.size("library_groups") > 0)
     sample_qcs = cat.sample.select(F.explode("sample_qc_idxs").alias("qc_idx"))
     via_qc = (
         lib.filter(F.col("is_pure") == 0)
@@ -239,15 +240,28 @@ def _fact_core(cat: Catalog, attributes: bool = True) -> DataFrame:
     )
 
 
-def weighted_facts(cat: Catalog) -> DataFrame:
-    """Run facts without the starter column, each weighted by the number of
-    distinct starters of its library, with every attribute the roll-ups read.
+def rollup_facts(cat: Catalog) -> DataFrame:
+    """Run facts without the starter column, with every run, flow-cell, seq
+    and storage attribute the roll-ups read, and no library attribute.
 
-    Summing ``weight * x`` over these rows equals summing ``x`` over
-    :func:`run_facts`.
+    The starter only multiplies a library's facts by its number of distinct
+    starters, which :func:`library_attributes` gives as ``weight``; roll-ups
+    apply it after aggregating, per (group, library).  Keeping library
+    attributes out of the facts also keeps the facts from being shuffled by
+    library, so a library holding a large share of them is combined map-side.
     """
-    return _fact_core(cat).join(library_dimension(cat), "library_idx").withColumn(
-        "kit_resolved", resolve_kit(F.col("index_kit"), F.col("kit"), F.col("alias_kit")))
+    return _fact_core(cat)
+
+
+def library_attributes(cat: Catalog) -> DataFrame:
+    """Per library: the number of distinct starters (``weight``), the kit a
+    run without an index kit resolves to, and the attributes a report shows."""
+    starters = F.array_distinct(F.transform("library_groups", lambda e: e["started_by"]))
+    return cat.library.select(
+        F.col("idx").alias("library_idx"), F.size(starters).alias("weight"),
+        F.coalesce("kit", "alias_kit").alias("library_kit"),
+        F.col("name").alias("library_name"), "library_output", "request_library_size",
+        "library_size")
 
 
 def run_facts(cat: Catalog) -> DataFrame:

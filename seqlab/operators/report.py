@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlab.functions.numeric import format_fixed
-from seqlab.operators.lineage import G, sample_only_analyses, weighted_facts
+from seqlab.operators.lineage import G, sample_only_analyses
 from seqlab.operators.ordering import number_rows
 from seqlab.operators.summary import (
     library_summary,

@@ -35,7 +35,7 @@ from seqlab.functions.text import (
     location_label,
     top_customer_class,
 )
-from seqlab.operators.lineage import G, library_sample_pairs, weighted_facts
+from seqlab.operators.lineage import G, library_attributes, library_sample_pairs, rollup_facts
 from seqlab.sources.catalog import Catalog
 
 KEY = [G, "library_idx"]
@@ -62,27 +62,35 @@ SUMMED = {
 DECIMAL_SUMS = {"planned_output"}
 
 
-def _weighted(col: str) -> Column:
-    return F.col(col) * F.col("weight")
-
-
 def _finish_sum(name: str, summed: Column) -> Column:
+    """Apply the library's starter weight to a summed measure."""
+    weighted = summed * F.col("weight")
     if name in DECIMAL_SUMS:
-        return summed.cast(DecimalType(38, 4)).alias(name)
-    return summed.alias(name)
+        return weighted.cast(DecimalType(38, 4)).alias(name)
+    return weighted.alias(name)
+
+
+def _with_library(per_pair: DataFrame, libraries: DataFrame) -> DataFrame:
+    """Join the per-(group, library) result to its library's attributes."""
+    return per_pair.join(libraries, "library_idx")
 
 
-def library_sums(facts: DataFrame) -> DataFrame:
-    """Raw sums per (g, library) over weighted facts: bases, reads, planned
-    output, uncalled bases, good bases per mate, mate bases, and the layout of
-    the lowest run group."""
+def library_sums(facts: DataFrame, libraries: DataFrame) -> DataFrame:
+    """Sums per (g, library) over the facts, times the library's starter
+    weight: bases, reads, planned output, uncalled bases, good bases per mate
+    and mate bases (times 10**4), and whether the lowest run group's layout
+    is paired."""
     f = _with_mate_bases(facts)
     sums = f.groupBy(*KEY).agg(
         F.min("service_idx").alias("service_idx"),
-        *[_finish_sum(name, F.sum(_weighted(col))) for name, col in SUMMED.items()],
+        *[F.sum(col).alias(name) for name, col in SUMMED.items()],
         F.min_by("pe", "run_group_idx").alias("pe"),
     )
-    return sums.withColumn("paired", F.col("pe") == 1).drop("pe")
+    joined = _with_library(sums, libraries)
+    return joined.select(
+        *KEY, "service_idx", *[_finish_sum(name, F.col(name)) for name in SUMMED],
+        (F.col("pe") == 1).alias("paired"),
+        *[c for c in libraries.columns if c not in ("library_idx", "weight", "library_kit")])
 
 
 def _rate(num: str, den: Column) -> Column:
@@ -131,6 +139,7 @@ def yield_columns(sums: DataFrame) -> DataFrame:
 
 
 LIST_KINDS = ("kit_array", "readlength_array", "fastqc_array", "rawdata_path_array")
+LIBRARY_KIT = "library_kit"
 
 
 def _list_items(facts: DataFrame) -> list[Column]:
@@ -138,18 +147,23 @@ def _list_items(facts: DataFrame) -> list[Column]:
 
     A list sorts by (s, NULL-first k, k, n, value).  Every key part is a
     BIGINT or text, which a hash aggregation holds without per-row objects.
-    ``n`` (the lane of a lane label) is fixed by the label's own text.
+    ``n`` (the lane of a lane label) is fixed by the label's own text.  A run
+    without an index kit yields a ``library_kit`` item whose value is filled
+    in from the library after aggregating.
     """
     def item(kind, value, k, n=None, text=None):
         return F.struct(
-            F.lit(kind).alias("kind"), value.alias("value"),
+            kind.alias("kind") if isinstance(kind, Column) else F.lit(kind).alias("kind"),
+            value.alias("value"),
             (text if text is not None else F.lit(None).cast("string")).alias("s"),
             k.cast("bigint").alias("k"),
             (n.cast("bigint") if n is not None else F.lit(None).cast("bigint")).alias("n"),
             k.isNull().cast("int").alias("nul"))
 
+    kit_kind = F.when(F.col("index_kit").isNull(), F.lit(LIBRARY_KIT)) \
+        .otherwise(F.lit("kit_array"))
     return [
-        item("kit_array", F.col("kit_resolved"), F.col("library_index_idx")),
+        item(kit_kind, F.col("index_kit"), F.col("library_index_idx")),
         item("readlength_array", F.col("readlength"), F.col("seq_idx")),
         item("fastqc_array",
              lane_label(F.col("flow_cell_id"), F.col("lane"), F.col("r2_report_path")),
@@ -159,19 +173,31 @@ def _list_items(facts: DataFrame) -> list[Column]:
     ]
 
 
-def _list_outputs(first_level: DataFrame, extra_aggs=()) -> DataFrame:
+def _keep_item() -> Column:
+    return F.col("value").isNotNull() | (F.col("kind") == LIBRARY_KIT)
+
+
+def _list_outputs(first_level: DataFrame, libraries: DataFrame, extra_aggs=(),
+                  extra_out=()) -> DataFrame:
     """Second level: each list's values sorted by their smallest key, each
-    value kept at its first position."""
+    value kept at its first position; the library kit fills in for runs
+    without an index kit."""
     entry = F.struct("s", (F.lit(1) - F.col("nul")).alias("present"), "k", "n", "value")
     aggs = [F.collect_list(F.when(F.col("kind") == kind, entry)).alias(kind)
             for kind in LIST_KINDS]
-    lists = first_level.groupBy(*KEY).agg(*aggs, *extra_aggs)
-    extra = [c for c in lists.columns if c not in KEY and c not in LIST_KINDS]
+    aggs.append(F.collect_list(F.when(F.col("kind") == LIBRARY_KIT, entry)).alias("_kit_slots"))
+    lists = _with_library(first_level.groupBy(*KEY).agg(*aggs, *extra_aggs), libraries)
+    filled = F.transform(
+        F.filter(F.col("_kit_slots"), lambda e: F.col("library_kit").isNotNull()),
+        lambda e: e.withField("value", F.col("library_kit")))
+    kits = F.concat(F.col("kit_array"), filled)
     return lists.select(
-        *KEY, *[ordered_distinct_concat(F.col(k)).alias(k) for k in LIST_KINDS],
+        *KEY, ordered_distinct_concat(kits).alias("kit_array"),
+        *[ordered_distinct_concat(F.col(k)).alias(k) for k in LIST_KINDS if k != "kit_array"],
         F.size(F.array_distinct(F.transform("rawdata_path_array", lambda e: e["value"])))
         .cast("bigint").alias("locations"),
-        *extra)
+        *extra_out,
+        *[c for c in libraries.columns if c not in ("library_idx", "weight", "library_kit")])
 
 
 def _first_level(items: DataFrame, measure_aggs=()) -> DataFrame:
@@ -179,7 +205,7 @@ def _first_level(items: DataFrame, measure_aggs=()) -> DataFrame:
         F.min("k").alias("k"), F.min("n").alias("n"), F.max("nul").alias("nul"), *measure_aggs)
 
 
-def library_lists(facts: DataFrame) -> DataFrame:
+def library_lists(facts: DataFrame, libraries: DataFrame) -> DataFrame:
     """The four ordered, distinct, comma-joined lists per (g, library).
 
     Each fact yields four items; the first aggregation keeps each value's
@@ -187,21 +213,22 @@ def library_lists(facts: DataFrame) -> DataFrame:
     Empty lists are NULL.
     """
     items = facts.select(*KEY, F.explode(F.array(*_list_items(facts))).alias("it")) \
-        .select(*KEY, "it.*").filter(F.col("value").isNotNull())
-    return _list_outputs(_first_level(items))
+        .select(*KEY, "it.*").filter(_keep_item())
+    return _list_outputs(_first_level(items), libraries)
 
 
-def library_rollup(facts: DataFrame) -> DataFrame:
+def library_rollup(facts: DataFrame, libraries: DataFrame) -> DataFrame:
     """Sums and lists of every (g, library) from one pass over the facts.
 
-    Each fact emits one item carrying its weighted measures plus the four list
-    items; one aggregation on (g, library, kind, value) sums the measures and
-    keeps each list value's smallest key, a second on (g, library) assembles
-    the result.  The facts are therefore joined only once.
+    Each fact emits one item carrying its measures plus the four list items;
+    one aggregation on (g, library, kind, value) sums the measures and keeps
+    each list value's smallest key, a second on (g, library) assembles the
+    result, which then meets its library's attributes and starter weight.
+    The facts are joined once and never shuffled by library alone.
     """
     f = _with_mate_bases(facts)
     measures = F.struct(
-        *[_weighted(col).alias(name) for name, col in SUMMED.items()],
+        *[F.col(col).alias(name) for name, col in SUMMED.items()],
         F.col("run_group_idx").alias("rg"), F.col("pe").alias("pe"),
         F.col("service_idx").alias("service_idx"),
     )
@@ -215,7 +242,7 @@ def library_rollup(facts: DataFrame) -> DataFrame:
                   for i in _list_items(f)]
     items = f.select(*KEY, F.explode(F.array(sum_item, *list_items)).alias("it")) \
         .select(*KEY, "it.*") \
-        .filter((F.col("kind") == "sums") | F.col("value").isNotNull())
+        .filter((F.col("kind") == "sums") | _keep_item())
     firsts = _first_level(items, [
         *[F.sum(F.col("m")[name]).alias(name) for name in SUMMED],
         F.min_by(F.col("m")["pe"], F.col("m")["rg"]).alias("pe"),
@@ -224,10 +251,12 @@ def library_rollup(facts: DataFrame) -> DataFrame:
     is_sums = F.col("kind") == "sums"
     extra = [
         F.max(F.when(is_sums, F.col("service_idx"))).alias("service_idx"),
-        *[_finish_sum(name, F.max(F.when(is_sums, F.col(name)))) for name in SUMMED],
+        *[F.max(F.when(is_sums, F.col(name))).alias(name) for name in SUMMED],
         F.max(F.when(is_sums, F.col("pe"))).alias("pe"),
     ]
-    return _list_outputs(firsts, extra).withColumn("paired", F.col("pe") == 1).drop("pe")
+    extra_out = ["service_idx", *[_finish_sum(name, F.col(name)) for name in SUMMED],
+                 (F.col("pe") == 1).alias("paired")]
+    return _list_outputs(firsts, libraries, extra, extra_out)
 
 
 def measures_type(df: DataFrame, measures: Column):
@@ -290,13 +319,6 @@ def project_customer_classes(cat: Catalog) -> DataFrame:
 def library_summary(cat: Catalog, facts: DataFrame | None = None) -> DataFrame:
     """Everything the report shows per (g, library), plus planned output,
     total bases, service and the raw sums.  One row per pair with facts."""
-    facts = facts if facts is not None else weighted_facts(cat)
-    rolled = quality_columns(yield_columns(library_rollup(facts)))
-    lib = cat.library.select(F.col("idx").alias("library_idx"),
-                             F.col("name").alias("library_name"), "library_output",
-                             "request_library_size", "library_size")
-    return (
-        rolled
-        .join(lib, "library_idx")
-        .join(library_samples(cat), "library_idx", "left")
-    )
+    facts = facts if facts is not None else rollup_facts(cat)
+    rolled = quality_columns(yield_columns(library_rollup(facts, library_attributes(cat))))
+    return rolled.join(library_samples(cat), "library_idx", "left")

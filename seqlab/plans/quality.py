@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlab.operators import audit, graph, sequencing
-from seqlab.operators.lineage import G, weighted_facts
+from seqlab.operators.lineage import G, library_attributes, rollup_facts
 from seqlab.operators.summary import library_sums, quality_columns, yield_columns
 from seqlab.sources.catalog import load_catalog
 
@@ -73,7 +73,11 @@ def request_read_mismatch(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def _rolled(cat):
-    return quality_columns(yield_columns(library_sums(weighted_facts(cat))))
+    return quality_columns(yield_columns(_sums(cat)))
+
+
+def _sums(cat):
+    return library_sums(rollup_facts(cat), library_attributes(cat))
 
 
 def kit_qc_rates(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -87,7 +91,7 @@ def group_qc_overview(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def yield_shortfall(spark: SparkSession, catalog_dir: str) -> DataFrame:
     cat = load_catalog(spark, catalog_dir)
-    return audit.yield_shortfall(library_sums(weighted_facts(cat)).select(
+    return audit.yield_shortfall(_sums(cat).select(
         G, "library_idx", "totalbases"), cat)
 
 

@@ -36,7 +36,8 @@ def project_customer_classes(spark: SparkSession, catalog_dir: str) -> DataFrame
 
 
 def _sums(spark, catalog_dir):
-    return summary.library_sums(lineage.weighted_facts(load_catalog(spark, catalog_dir)))
+    cat = load_catalog(spark, catalog_dir)
+    return summary.library_sums(lineage.rollup_facts(cat), lineage.library_attributes(cat))
 
 
 def library_yield(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def library_quality_verdict(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def _lists(spark, catalog_dir):
-    return summary.library_lists(lineage.weighted_facts(load_catalog(spark, catalog_dir)))
+    cat = load_catalog(spark, catalog_dir)
+    return summary.library_lists(lineage.rollup_facts(cat), lineage.library_attributes(cat))
 
 
 def library_kit_and_lengths(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from seqlab.operators.lineage import G, group_library_runs, weighted_facts
+from seqlab.operators.lineage import G, group_library_runs, library_attributes, rollup_facts
 from seqlab.operators.summary import library_sums, yield_columns
 from seqlab.sources.catalog import Catalog
 from seqlab.sources.schemas import RAWDATA, SEQ
@@ -78,7 +78,8 @@ def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_di
         links_needed = links.join(needed_runs.withColumnRenamed("run_idx", "fk_run_idx"),
                                   "fk_run_idx", "left_semi")
         live = cat.with_tables(seq=seqs, rawdata=links_needed)
-        fresh = yield_columns(library_sums(weighted_facts(live))).join(pairs, KEY, "left_semi") \
+        sums = library_sums(rollup_facts(live), library_attributes(live))
+        fresh = yield_columns(sums).join(pairs, KEY, "left_semi") \
             .select(*KEY, "totalbases", "totalreads", "planned_output", "real_output") \
             .withColumn("bucket", _bucket())
         buckets = fresh.select("bucket").distinct()

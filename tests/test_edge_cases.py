@@ -38,7 +38,8 @@ def _dec(v):
 def test_rates_and_verdict(spark, case):
     read, tb, rl, q30, q20, q30_rates, q20_rates, verdict = case
     cat = one_library(spark, read=read, totalbases=tb, rl=rl, q30=q30, q20=q20)
-    row = summary.quality_columns(summary.library_sums(lineage.weighted_facts(cat))).collect()[0]
+    sums = summary.library_sums(lineage.rollup_facts(cat), lineage.library_attributes(cat))
+    row = summary.quality_columns(sums).collect()[0]
     assert (row.q30_more_bases_rate_r1, row.q30_more_bases_rate_r2) == tuple(map(_dec, q30_rates))
     assert (row.q20_more_bases_rate_r1, row.q20_more_bases_rate_r2) == tuple(map(_dec, q20_rates))
     assert row.qc_result == verdict
@@ -47,7 +48,8 @@ def test_rates_and_verdict(spark, case):
 def test_lowest_run_group_decides_layout(spark):
     # Run group 100 is single-end, run group 200 paired: the single-end rule applies.
     cat = one_library(spark, read="SE50", extra_runs=[(11, 200, "PE150")])
-    row = summary.library_sums(lineage.weighted_facts(cat)).collect()[0]
+    row = summary.library_sums(lineage.rollup_facts(cat), lineage.library_attributes(cat)) \
+        .collect()[0]
     assert row.paired is False
 
 
@@ -78,10 +80,12 @@ def test_top_customer_class(spark):
 
 
 def test_ordered_distinct_list(spark):
-    # Values ordered by another key, each at its smallest key, NULL key first.
+    # Values ordered by another key, each at its smallest key, NULL key first;
+    # a run without an index kit takes the library's kit ("a" here, at key 0).
     facts = spark.createDataFrame(
         [(1, 1, k, v) for k, v in [(1, "b"), (2, "a"), (3, "b"), (None, "n"), (0, None)]],
-        "analysis_group_idx long, library_idx long, library_index_idx long, kit_resolved string")
+        "analysis_group_idx long, library_idx long, library_index_idx long, index_kit string")
+    libraries = spark.createDataFrame([(1, 1, "a")], "library_idx long, weight int, library_kit string")
     facts = facts.select("*", F.lit(None).cast("string").alias("readlength"),
                          F.lit(1).cast("long").alias("seq_idx"),
                          F.lit(None).cast("string").alias("flow_cell_id"),
@@ -91,8 +95,8 @@ def test_ordered_distinct_list(spark):
                          F.lit(None).cast("string").alias("server_ip"),
                          F.lit(None).cast("string").alias("path"),
                          F.lit(1).cast("long").alias("rawdata_path_idx"))
-    row = summary.library_lists(facts).collect()[0]
-    assert row.kit_array == "n,b,a"
+    row = summary.library_lists(facts, libraries).collect()[0]
+    assert row.kit_array == "n,a,b"
     assert row.readlength_array is None
 
 

@@ -31,14 +31,17 @@ def _split(df, folder, parts, order):
 
 def test_transfer_plan_stream_in_batches_and_restart(spark, small_dir):
     cat = load_catalog(spark, small_dir)
-    src = _split(cat.manifest_record, tempfile.mkdtemp(prefix="run-src-"), 4,
-                 ["manifest", "record_no"])
+    staged = _split(cat.manifest_record, tempfile.mkdtemp(prefix="run-stage-"), 4,
+                    ["manifest", "record_no"])
+    src = tempfile.mkdtemp(prefix="run-src-")
     out = tempfile.mkdtemp(prefix="run-out-")
-    stream = read_stream(spark, src, MANIFEST_RECORD, max_files_per_trigger=1)
-    transfer_plan_stream.start(stream, out, "deliver", "xfer.example").awaitTermination()
-    # Restarting from the same checkpoint must neither lose nor repeat a line.
-    stream = read_stream(spark, src, MANIFEST_RECORD, max_files_per_trigger=1)
-    transfer_plan_stream.start(stream, out, "deliver", "xfer.example").awaitTermination()
+    # The first half arrives, the job stops; the rest arrives and the job is
+    # restarted from its checkpoint: no line may be lost or repeated.
+    for part in range(4):
+        spark.read.parquet(f"{staged}/chunk{part:03d}").write.parquet(f"{src}/chunk{part:03d}")
+        if part in (1, 3):
+            stream = read_stream(spark, src, MANIFEST_RECORD, max_files_per_trigger=1)
+            transfer_plan_stream.start(stream, out, "deliver", "xfer.example").awaitTermination()
     got = spark_rows(transfer_plan_stream.current_plan(spark, out))
     want = spark_rows(transfers.transfer_plan(spark, small_dir))
     assert got == want
