@@ -51,14 +51,27 @@ def catalog_snapshot_load(cat: Catalog, tables=None) -> DataFrame:
     return reduce(DataFrame.unionByName, [table_profile(n, cat.table(n)) for n in names])
 
 
+def repeated_keys(df: DataFrame) -> DataFrame:
+    """First-column values that occur on more than one row."""
+    first = df.columns[0]
+    return df.groupBy(first).agg(F.count(F.lit(1)).alias("_k")) \
+        .filter(F.col(first).isNotNull() & (F.col("_k") > 1)).select(first)
+
+
 def quarantine_rows(cat: Catalog, name: str) -> DataFrame:
     """Rows of an entity table whose key is NULL or repeated; other jobs
     should not trust them."""
     df = cat.table(name)
     first = df.columns[0]
-    counts = df.groupBy(first).agg(F.count(F.lit(1)).alias("_k"))
-    return df.join(counts, df[first].eqNullSafe(counts[first]), "inner") \
-        .filter(counts[first].isNull() | (F.col("_k") > 1)).select(df["*"])
+    return df.filter(F.col(first).isNull()).unionByName(
+        df.join(repeated_keys(df), first, "left_semi"))
+
+
+def trusted_rows(cat: Catalog, name: str) -> DataFrame:
+    """Rows of an entity table whose key is set and unique."""
+    df = cat.table(name)
+    first = df.columns[0]
+    return df.filter(F.col(first).isNotNull()).join(repeated_keys(df), first, "left_anti")
 
 
 # (reference name, target table, how to read the referring values)

@@ -226,10 +226,15 @@ def library_qc_summary(cat: Catalog, summary: DataFrame | None = None) -> DataFr
         G, F.lit(None).cast("bigint").alias("library_idx"),
         F.col("delivery_name").alias("delivery_name_array"), "service_idx")
     rows = libs.unionByName(samples, allowMissingColumns=True)
+    # Service attributes belong to library rows only; sample-only rows carry
+    # just their name, service and customer class.
+    has_library = F.col("library_idx").isNotNull()
     return (
         rows.join(conflicting_groups(cat).select(G), G, "left_anti")
         .join(classes, "service_idx", "left")
         .join(attrs, "service_idx", "left")
         .withColumn("customer_class", F.coalesce(F.col("customer_class"), F.lit("unknown")))
+        .withColumn("species", F.when(has_library, F.col("species")))
+        .withColumn("service_output", F.when(has_library, F.col("service_output")))
         .select(*QC_SUMMARY_COLUMNS)
     )

@@ -390,7 +390,9 @@ rows AS (
          NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
   FROM only_samples
 )
-SELECT rows.*, sc.customer_class, svc.species, svc.service_output
+SELECT rows.*, sc.customer_class,
+       CASE WHEN rows.library_idx IS NOT NULL THEN svc.species END AS species,
+       CASE WHEN rows.library_idx IS NOT NULL THEN svc.service_output END AS service_output
 FROM rows
 LEFT JOIN svc_class sc ON sc.service_idx = rows.service_idx
 LEFT JOIN svc ON svc.service_idx = rows.service_idx

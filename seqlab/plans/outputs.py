@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from seqlab.operators import report, transfer
+from seqlab.operators import audit, report, transfer
 from seqlab.sources.catalog import load_catalog
+from seqlab.sources.schemas import CATALOG_SCHEMAS, ENTITY_TABLES
 from seqlab.sources.manifests import read_manifests
 from seqlab.sources.sinks import write_reports, write_scripts, write_table
 
@@ -47,3 +48,22 @@ def write_transfer_scripts(spark: SparkSession, manifest_dir: str, prefix: str,
     write_scripts(plan, out["scripts"])
     write_table(transfer.manifest_rejects(records), out["rejects"])
     return out
+
+
+def write_catalog_snapshot(spark: SparkSession, catalog_dir: str, out_dir: str) -> dict[str, str]:
+    """Read every catalog table with its declared schema (a mismatch fails
+    the read) and write one snapshot for the other jobs: entity tables
+    without rows whose key is NULL or repeated, those rows under
+    ``quarantine/``, and the per-table profile under ``profile``."""
+    cat = load_catalog(spark, catalog_dir)
+    out = {"snapshot": f"{out_dir}/snapshot", "quarantine": f"{out_dir}/quarantine",
+           "profile": f"{out_dir}/profile"}
+    for name in CATALOG_SCHEMAS:
+        table = cat.table(name)
+        if name in ENTITY_TABLES:
+            audit.quarantine_rows(cat, name).write.mode("overwrite") \
+                .parquet(f"{out['quarantine']}/{name}.parquet")
+            table = audit.trusted_rows(cat, name)
+        table.write.mode("overwrite").parquet(f"{out['snapshot']}/{name}.parquet")
+    audit.catalog_snapshot_load(cat).coalesce(1).write.mode("overwrite").parquet(out["profile"])
+    return out

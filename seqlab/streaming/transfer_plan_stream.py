@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from seqlab.operators.transfer import STEP_COLUMNS, manifest_rejects, transfer_plan
 from seqlab.sources.schemas import MANIFEST_RECORD
+from seqlab.sources.sinks import write_scripts
 from seqlab.streaming.common import (
     read_partitioned,
     read_stream,
@@ -41,8 +42,9 @@ REJECT_SCHEMA = StructType([
 def start(records: DataFrame, out_dir: str, user: str, host: str, suffix: str = ".gz",
           trigger: dict | None = None) -> StreamingQuery:
     """Start maintaining ``<out_dir>/plan`` (partitioned by manifest, with
-    the shell command of each step) and ``<out_dir>/rejects`` from a stream
-    of manifest records."""
+    the shell command of each step), the shell scripts under
+    ``<out_dir>/scripts`` and ``<out_dir>/rejects`` from a stream of manifest
+    records; a batch rewrites only the manifests it touches."""
     spark = records.sparkSession
     state = f"{out_dir}/records"
 
@@ -51,9 +53,11 @@ def start(records: DataFrame, out_dir: str, user: str, host: str, suffix: str =
         touched = batch.select("manifest").distinct()
         known = stored_rows(spark, state, MANIFEST_RECORD).drop("batch_id") \
             .join(touched, "manifest", "left_semi")
-        plan = transfer_plan(known, user, host, suffix, with_commands=True)
+        plan = transfer_plan(known, user, host, suffix, with_commands=True) \
+            .checkpoint(eager=True)
         replace_partitions(plan.select(*[f.name for f in PLAN_SCHEMA.fields]),
                            f"{out_dir}/plan", ["manifest"])
+        write_scripts(plan, f"{out_dir}/scripts")
         rejects = manifest_rejects(known)
         replace_partitions(rejects.select(*[f.name for f in REJECT_SCHEMA.fields]),
                            f"{out_dir}/rejects", ["manifest"])

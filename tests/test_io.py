@@ -97,3 +97,32 @@ def test_report_csv_round_trip(spark, small_dir):
     labels = {r.fastqc_array for r in back.select("fastqc_array").collect() if r.fastqc_array}
     want = {r.fastqc_array for r in report.select("fastqc_array").collect() if r.fastqc_array}
     assert labels == want
+
+
+def test_reordered_header_fails(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="run-manifest-")
+    with open(os.path.join(folder, "delivery_e.csv"), "w", encoding="utf-8") as fh:
+        fh.write(f"{LOCATIONS_HEADER},{ID_HEADER},note\nh,h,h\nx:/p,S1,\n")
+    with pytest.raises(Exception):
+        read_manifests(spark, folder, "delivery", COLUMNS).collect()
+
+
+def test_catalog_snapshot_drops_bad_keys(spark):
+    from seqlab.plans.outputs import write_catalog_snapshot
+    from tests.builders import T0, catalog
+
+    cat = catalog(spark, sample=[dict(idx=1, sample_qc_idxs=[]), dict(idx=1, sample_qc_idxs=[]),
+                                 dict(idx=None, sample_qc_idxs=[]), dict(idx=2, sample_qc_idxs=[])],
+                  seq=[dict(idx=5, created_at=T0)])
+    src = tempfile.mkdtemp(prefix="run-catalog-")
+    for name in ("sample", "seq"):
+        cat.table(name).write.parquet(f"{src}/{name}.parquet")
+    for name, df in cat._tables.items():
+        if name not in ("sample", "seq"):
+            df.write.parquet(f"{src}/{name}.parquet")
+    out = write_catalog_snapshot(spark, src, tempfile.mkdtemp(prefix="run-snap-"))
+    clean = spark.read.parquet(f"{out['snapshot']}/sample.parquet")
+    assert [r.idx for r in clean.collect()] == [2]
+    assert spark.read.parquet(f"{out['quarantine']}/sample.parquet").count() == 3
