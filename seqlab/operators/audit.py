@@ -281,3 +281,53 @@ def approx_q30_quantiles_by_kit(cat: Catalog, accuracy: int = 10000) -> DataFram
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.percentile_approx("v", [0.5, 0.9], accuracy).alias("q"))
     return q.select("kit", "n", F.col("q")[0].alias("q30_p50"), F.col("q")[1].alias("q30_p90"))
+
+
+# Delivery-line statuses as stored: waiting, done, on hold, cancelled.
+LINE_STATUSES = {"waiting": "대기", "done": "완료", "on_hold": "보류", "cancelled": "취소"}
+
+
+def delivery_status_by_group(cat: Catalog) -> DataFrame:
+    """Per group with delivery lines: lines by status (exact text; anything
+    else, NULL included, is ``other_status``) and how many lines have metrics
+    because the group has run facts for the line's library."""
+    lines = delivery_lines(cat)
+    with_facts = _fact_pairs(cat).withColumn("_facts", F.lit(1))
+    joined = lines.join(with_facts, KEY, "left")
+    known = list(LINE_STATUSES.values())
+    counted = joined.groupBy(G).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(F.col("status") == text, 1)).alias(name)
+          for name, text in LINE_STATUSES.items()],
+        F.count(F.when(~F.coalesce(F.col("status").isin(known), F.lit(False)), 1))
+        .alias("other_status"),
+        F.count(F.col("_facts")).alias("with_metrics"))
+    return counted.select(
+        G, *[F.col(c).cast("bigint").alias(c) for c in
+             ("lines", *LINE_STATUSES, "other_status", "with_metrics")],
+        (F.col("with_metrics").cast("double") / F.col("lines").cast("double"))
+        .alias("metrics_share"))
+
+
+def delivery_name_collisions(cat: Catalog) -> DataFrame:
+    """Delivery names (exact text) shared by different samples of the
+    libraries requested in one delivery group, which would make delivered
+    folders or report rows ambiguous."""
+    from seqlab.operators.lineage import library_sample_pairs
+
+    requested = cat.auto_delivery_group_detail.filter(
+        F.col("fk_library_idx").isNotNull()).select(
+        F.col("fk_auto_delivery_group_idx").alias("delivery_group_idx"),
+        F.col("fk_library_idx").alias("library_idx")).distinct()
+    names = cat.sample.filter(F.col("delivery_name").isNotNull()).select(
+        F.col("idx").alias("sample_idx"), "delivery_name")
+    per_sample = requested.join(library_sample_pairs(cat), "library_idx") \
+        .join(names, "sample_idx") \
+        .groupBy("delivery_group_idx", "delivery_name", "sample_idx") \
+        .agg(F.count(F.lit(1)).alias("_libs"))
+    shared = per_sample.groupBy("delivery_group_idx", "delivery_name").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.array_sort(F.collect_list("sample_idx")).alias("sample_idxs"))
+    return shared.filter(F.col("samples") >= 2).select(
+        "delivery_group_idx", "delivery_name", F.col("samples").cast("bigint").alias("samples"),
+        "sample_idxs")

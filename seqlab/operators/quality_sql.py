@@ -357,3 +357,40 @@ SELECT c.library_idx, c.component_id, sl.n::BIGINT AS component_libraries,
        ss.n::BIGINT AS component_samples
 FROM comp c JOIN sizes_l sl USING (component_id) JOIN sizes_s ss USING (component_id)
 """
+
+DELIVERY_STATUS_BY_GROUP_SQL = "WITH " + FACT_CTES + """,
+have AS (SELECT DISTINCT analysis_group_idx, library_idx FROM facts),
+lines AS (
+  SELECT g.idx AS analysis_group_idx, d.fk_library_idx AS library_idx, d.status
+  FROM analysis_group g JOIN auto_delivery_group_detail d
+    ON d.fk_auto_delivery_group_idx = g.fk_auto_delivery_group_idx
+)
+SELECT l.analysis_group_idx, count(*)::BIGINT AS lines,
+       (count(*) FILTER (WHERE status = '대기'))::BIGINT AS waiting,
+       (count(*) FILTER (WHERE status = '완료'))::BIGINT AS done,
+       (count(*) FILTER (WHERE status = '보류'))::BIGINT AS on_hold,
+       (count(*) FILTER (WHERE status = '취소'))::BIGINT AS cancelled,
+       (count(*) FILTER (WHERE status IS NULL OR status NOT IN ('대기', '완료', '보류', '취소')))::BIGINT
+         AS other_status,
+       (count(*) FILTER (WHERE h.library_idx IS NOT NULL))::BIGINT AS with_metrics,
+       CAST(count(*) FILTER (WHERE h.library_idx IS NOT NULL) AS DOUBLE) / CAST(count(*) AS DOUBLE)
+         AS metrics_share
+FROM lines l LEFT JOIN have h
+  ON h.analysis_group_idx = l.analysis_group_idx AND h.library_idx = l.library_idx
+GROUP BY l.analysis_group_idx
+"""
+
+DELIVERY_NAME_COLLISIONS_SQL = "WITH " + FACT_CTES + """,
+req AS (
+  SELECT DISTINCT fk_auto_delivery_group_idx AS delivery_group_idx, fk_library_idx AS library_idx
+  FROM auto_delivery_group_detail WHERE fk_library_idx IS NOT NULL
+),
+named AS (
+  SELECT DISTINCT r.delivery_group_idx, s.delivery_name, s.idx AS sample_idx
+  FROM req r JOIN pairs p ON p.library_idx = r.library_idx
+  JOIN sample s ON s.idx = p.sample_idx WHERE s.delivery_name IS NOT NULL
+)
+SELECT delivery_group_idx, delivery_name, count(*)::BIGINT AS samples,
+       list_sort(list(sample_idx)) AS sample_idxs
+FROM named GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -124,3 +124,11 @@ def merge_group_closure(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def sample_pool_components(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return graph.sample_pool_components(load_catalog(spark, catalog_dir))
+
+
+def delivery_status_by_group(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return audit.delivery_status_by_group(load_catalog(spark, catalog_dir))
+
+
+def delivery_name_collisions(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return audit.delivery_name_collisions(load_catalog(spark, catalog_dir))

@@ -32,6 +32,8 @@ CASES = [
     ("library_completion_lag", J.library_completion_lag, Q.LIBRARY_COMPLETION_LAG_SQL),
     ("merge_group_closure", J.merge_group_closure, Q.MERGE_GROUP_CLOSURE_SQL),
     ("sample_pool_components", J.sample_pool_components, Q.SAMPLE_POOL_COMPONENTS_SQL),
+    ("delivery_status_by_group", J.delivery_status_by_group, Q.DELIVERY_STATUS_BY_GROUP_SQL),
+    ("delivery_name_collisions", J.delivery_name_collisions, Q.DELIVERY_NAME_COLLISIONS_SQL),
 ]
 
 
