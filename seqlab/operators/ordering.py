@@ -9,7 +9,9 @@ group.  The input is checkpointed before the range partitioning (whose
 sampling pass would otherwise run the upstream plan a second time), and the
 numbered rows are checkpointed again so the counts and the rows they are
 applied to come from the same materialised partitions even if a task is
-retried.
+retried.  (Without it, adaptive execution may group the range shuffle's
+partitions differently for each of the two readers, and the task ids would
+no longer match.)
 """
 
 from __future__ import annotations
