@@ -90,8 +90,9 @@ REFERENCES = [
 
 
 def dangling_references(cat: Catalog) -> DataFrame:
-    """Per reference between catalog tables: how many non-NULL values (list
-    elements counted one by one, repeats included) name no existing id."""
+    """Per reference between catalog tables, named ``table.column`` with its
+    target ``table.idx``: how many non-NULL values (list elements counted one
+    by one, repeats included) name no existing id."""
     parts = []
     for ref, target, source, column, is_list in REFERENCES:
         src = cat.table(source)
@@ -102,7 +103,7 @@ def dangling_references(cat: Catalog) -> DataFrame:
         parts.append(missing.agg(
             F.count(F.lit(1)).cast("bigint").alias("missing"),
             F.count_distinct("v").cast("bigint").alias("distinct_missing"),
-        ).select(F.lit(ref).alias("reference"), F.lit(target).alias("target"),
+        ).select(F.lit(ref).alias("reference"), F.lit(f"{target}.idx").alias("target"),
                  "missing", "distinct_missing"))
     return reduce(DataFrame.unionByName, parts)
 

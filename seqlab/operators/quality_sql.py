@@ -35,7 +35,7 @@ _REFS = [
 ]
 
 DANGLING_REFERENCES_SQL = "\nUNION ALL\n".join(
-    f"""SELECT '{ref}' AS reference, '{target}' AS target, count(v)::BIGINT AS missing,
+    f"""SELECT '{ref}' AS reference, '{target}.idx' AS target, count(v)::BIGINT AS missing,
   count(DISTINCT v)::BIGINT AS distinct_missing
 FROM ({values}) x WHERE v IS NOT NULL AND v NOT IN (SELECT idx FROM {target} WHERE idx IS NOT NULL)"""
     for ref, target, values in _REFS)
