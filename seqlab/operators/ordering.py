@@ -39,10 +39,12 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list, out: str = "r
     spark = df.sparkSession
     checkpoint_dir(spark)
     keys = [_sort_key(c) for c in group_cols] + [_sort_key(c) for c in order]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Range partitioning samples its input in a job of its own; materialising
-    # the input first keeps the upstream plan from running twice.
-    ranged = df.checkpoint(eager=True).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # the input first keeps the upstream plan from running twice.  Without an
+    # explicit count, adaptive execution sizes the range shuffle to the data.
+    base = df.checkpoint(eager=True)
+    ranged = (base.repartitionByRange(num_partitions, *keys) if num_partitions
+              else base.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
