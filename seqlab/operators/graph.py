@@ -1,6 +1,8 @@
 """Iterative graph jobs: nested merge lists and pooled material.
 
-Both iterate joins until nothing changes.  Each round's result is
+Both iterate joins until nothing changes; components use large-star and
+small-star rounds, whose number grows with the logarithm of a component's
+size, not its diameter.  Each round's result is
 checkpointed to the session's shared checkpoint folder, which cuts the lineage
 (so the plan does not grow with the number of rounds) and lets a lost
 executor recompute only the current round.  The only values the driver sees
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seqlab.functions.numeric import long_div
 from seqlab.operators.lineage import library_sample_pairs
 from seqlab.session import checkpoint_dir
 from seqlab.sources.catalog import Catalog
@@ -58,35 +61,79 @@ def merge_group_closure(cat: Catalog, max_rounds: int | None = None) -> DataFram
         F.col("depth").cast("int").alias("depth"))
 
 
-def sample_pool_components(cat: Catalog) -> DataFrame:
-    """Connected components of libraries and samples linked through shared
-    samples or QC records, labelled by the smallest library id in each.
+def _star_round(edges: DataFrame, large: bool) -> DataFrame:
+    """One large-star or small-star step over undirected edges (u, v).
 
-    Labels spread by alternating joins: each sample takes the smallest label
-    of its libraries, then each library the smallest label of its samples,
-    until no label changes.  Aggregations are combined map-side, so a
-    component holding a large share of the graph is never gathered in one
-    task."""
-    spark = cat.spark
+    Each node's smallest neighbourhood label m is taken over itself and its
+    neighbours (large star) or its smaller neighbours (small star); larger
+    neighbours (large) or the node and its smaller neighbours (small) are then
+    linked to m.  Components are unchanged and trees flatten quickly.
+    """
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
+                                                          F.col("u").alias("v")))
+    if large:
+        m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        out = both.join(m, "u").filter(F.col("v") > F.col("u")) \
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        smaller = both.filter(F.col("v") <= F.col("u"))
+        m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+        out = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+            .unionByName(m.select("u", F.col("m").alias("v")))
+    return out.filter(F.col("u") != F.col("v")).select(
+        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of an undirected graph (edges ``u``, ``v`` as BIGINT)
+    with the smallest node of its component: (node, label).
+
+    Alternates large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond") until the edge set stops changing;
+    rounds grow roughly with the logarithm of the component size rather than
+    its diameter, each round is checkpointed, and every aggregation is
+    combined map-side, so one component holding a third of the nodes is
+    never gathered in one task.
+    """
+    spark = edges.sparkSession
     checkpoint_dir(spark)
-    links = library_sample_pairs(cat).distinct().checkpoint(eager=True)
-    labels = links.select("library_idx").distinct() \
-        .withColumn("label", F.col("library_idx")).checkpoint(eager=True)
+    current = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")) \
+        .filter(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
     while True:
-        sample_labels = links.join(labels, "library_idx").groupBy("sample_idx").agg(
-            F.min("label").alias("label"))
-        new_labels = links.join(sample_labels, "sample_idx").groupBy("library_idx").agg(
-            F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "library_idx") \
-            .filter(F.col("label") != F.col("old"))
-        labels = new_labels
-        if changed.isEmpty():
+        nxt = _star_round(_star_round(current, large=True), large=False).checkpoint(eager=True)
+        changed = nxt.join(current, ["u", "v"], "left_anti")
+        if changed.isEmpty() and current.join(nxt, ["u", "v"], "left_anti").isEmpty():
             break
-    sample_labels = links.join(labels, "library_idx").groupBy("sample_idx").agg(
-        F.min("label").alias("label"))
-    sizes_l = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_libraries"))
-    sizes_s = sample_labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_samples"))
-    return labels.join(sizes_l, "label").join(sizes_s, "label").select(
-        "library_idx", F.col("label").alias("component_id"),
+        current = nxt
+    # After convergence every component is a star around its smallest node.
+    return current.select(F.col("v").alias("node"), F.col("u").alias("label")) \
+        .unionByName(current.select(F.col("u").alias("node"), F.col("u").alias("label"))) \
+        .groupBy("node").agg(F.min("label").alias("label"))
+
+
+def sample_pool_components(cat: Catalog) -> DataFrame:
+    """Connected components of libraries and samples linked through shared
+    samples or QC records, identified by the smallest library id in each.
+
+    Libraries and samples become nodes 2 * idx and 2 * idx + 1 of one graph
+    (ids beyond +-4.6e18 overflow and fail the job);
+    :func:`connected_components` labels them, and each component's smallest
+    library, library count and sample count come from one aggregation."""
+    links = library_sample_pairs(cat).distinct()
+    edges = links.select((F.col("library_idx") * 2).alias("u"),
+                         (F.col("sample_idx") * 2 + 1).alias("v"))
+    labels = connected_components(edges)
+    parity = F.pmod(F.col("node"), F.lit(2))
+    nodes = labels.select(
+        "label", parity.alias("is_sample"),
+        long_div(F.col("node") - parity, F.lit(2)).alias("idx"))
+    sizes = nodes.groupBy("label").agg(
+        F.min(F.when(F.col("is_sample") == 0, F.col("idx"))).alias("component_id"),
+        F.count(F.when(F.col("is_sample") == 0, 1)).alias("component_libraries"),
+        F.count(F.when(F.col("is_sample") == 1, 1)).alias("component_samples"))
+    libraries = nodes.filter(F.col("is_sample") == 0).select(F.col("idx").alias("library_idx"),
+                                                             "label")
+    return libraries.join(sizes, "label").select(
+        "library_idx", "component_id",
         F.col("component_libraries").cast("bigint").alias("component_libraries"),
         F.col("component_samples").cast("bigint").alias("component_samples"))

@@ -56,6 +56,9 @@ def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_di
     rows; the other catalog tables are read as they are."""
     spark = cat.spark
     seq_dir, rd_dir, out = f"{out_dir}/seq", f"{out_dir}/rawdata", f"{out_dir}/yield"
+    # Which runs feed which (group, library) depends on static tables only:
+    # materialise it once instead of in every micro-batch.
+    lineage_runs = group_library_runs(cat).checkpoint(eager=True)
     tagged = seq_stream.select(F.lit("seq").alias("_kind"), F.struct(*SEQ.fieldNames()).alias("s"),
                                F.lit(None).cast(RAWDATA).alias("r")) \
         .unionByName(rawdata_stream.select(F.lit("rawdata").alias("_kind"),
@@ -72,9 +75,9 @@ def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_di
             F.col("r.fk_run_idx").alias("run_idx")).unionByName(
             links.join(new_seq_ids, "fk_seq_idx", "left_semi").select(
                 F.col("fk_run_idx").alias("run_idx"))).distinct()
-        pairs = group_library_runs(cat).join(touched_runs, "run_idx", "left_semi") \
+        pairs = lineage_runs.join(touched_runs, "run_idx", "left_semi") \
             .select(*KEY).distinct()
-        needed_runs = group_library_runs(cat).join(pairs, KEY, "left_semi").select("run_idx")
+        needed_runs = lineage_runs.join(pairs, KEY, "left_semi").select("run_idx")
         links_needed = links.join(needed_runs.withColumnRenamed("run_idx", "fk_run_idx"),
                                   "fk_run_idx", "left_semi")
         live = cat.with_tables(seq=seqs, rawdata=links_needed)

@@ -40,7 +40,8 @@ def start(records: DataFrame, listing_stream: DataFrame, out_dir: str, suffix: s
     """Start maintaining ``<out_dir>/selection`` (partitioned by manifest)."""
     spark = listing_stream.sparkSession
     state = f"{out_dir}/listing"
-    steps = copy_steps(records)
+    # The manifests are static: materialise their copy steps once.
+    steps = copy_steps(records).checkpoint(eager=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         store_batch(batch, state, batch_id)

@@ -115,3 +115,14 @@ def test_merge_list_expansion(spark):
     assert rows[(3, 3)] == ("11", 11, "repeat")
     assert rows[(4, 2)] == ("x", None, "bad")
     assert rows[(12, 1)] == ("99", None, "unknown")
+
+
+def test_connected_components_long_chain(spark):
+    from seqlab.operators.graph import connected_components
+
+    # A chain 0-1-2-...-199 plus a separate pair: two components.
+    edges = [(i, i + 1) for i in range(199)] + [(1000, 1001)]
+    df = spark.createDataFrame(edges, "u long, v long")
+    labels = {r.node: r.label for r in connected_components(df).collect()}
+    assert {labels[i] for i in range(200)} == {0}
+    assert labels[1000] == labels[1001] == 1000
