@@ -126,3 +126,21 @@ def test_connected_components_long_chain(spark):
     labels = {r.node: r.label for r in connected_components(df).collect()}
     assert {labels[i] for i in range(200)} == {0}
     assert labels[1000] == labels[1001] == 1000
+
+
+def test_merged_reports_and_skipped_requests(spark):
+    # Group 1 lists itself, a group without lines, an unknown id and junk.
+    groups = [dict(idx=1, fk_service_idx=1, fk_auto_delivery_group_idx=5, analysis_idxs=[],
+                   created_at=T0, merge_analysis_group_indexes="1, 2,77,x9"),
+              dict(idx=2, fk_service_idx=1, fk_auto_delivery_group_idx=None, analysis_idxs=[],
+                   created_at=T0)]
+    cat = catalog(spark, analysis_group=groups,
+                  service=[dict(idx=1, fk_project_idx=1, descriptors=[])],
+                  auto_delivery_group_detail=[dict(fk_auto_delivery_group_idx=5, fk_library_idx=9,
+                                                   status="대기")])
+    reports, skipped = report.merged_delivery_reports(cat)
+    assert [(r.requested_idx, r.analysis_group_idx, r.row_no, r.status)
+            for r in reports.collect()] == [(1, 1, 1, "대기")]
+    got = sorted((r.requested_idx, r.token, r.status) for r in skipped.collect())
+    assert got == [(1, "2", "empty"), (1, "77", "unknown"), (1, "x9", "bad"),
+                   (2, None, "empty")]

@@ -126,3 +126,16 @@ def test_catalog_snapshot_drops_bad_keys(spark):
     clean = spark.read.parquet(f"{out['snapshot']}/sample.parquet")
     assert [r.idx for r in clean.collect()] == [2]
     assert spark.read.parquet(f"{out['quarantine']}/sample.parquet").count() == 3
+
+
+def test_write_delivery_reports_job(spark, small_dir):
+    from seqlab.plans.outputs import write_delivery_reports
+
+    out = write_delivery_reports(spark, small_dir, tempfile.mkdtemp(prefix="run-job-"))
+    written = {int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{out['reports']}/analysis_group_idx=*")}
+    served = {r.analysis_group_idx for r in
+              reporting.merged_delivery_reports(spark, small_dir).select("analysis_group_idx")
+              .distinct().collect()}
+    assert written == served
+    skipped = spark.read.option("header", True).csv(out["skipped"])
+    assert set(skipped.columns) >= {"requested_idx", "status"}
