@@ -139,3 +139,17 @@ def test_write_delivery_reports_job(spark, small_dir):
     assert written == served
     skipped = spark.read.option("header", True).csv(out["skipped"])
     assert set(skipped.columns) >= {"requested_idx", "status"}
+
+
+def test_declared_schema_mismatch_fails(spark):
+    import pytest
+
+    from seqlab.sources.catalog import load_catalog
+
+    folder = tempfile.mkdtemp(prefix="run-catalog-")
+    # A made-up person_project table whose project key is stored as text.
+    spark.createDataFrame([("p1", "고객", "A")],
+                          "fk_project_idx string, relation_customer string, customer_class string") \
+        .write.parquet(f"{folder}/person_project.parquet")
+    with pytest.raises(Exception):
+        load_catalog(spark, folder).person_project.collect()
