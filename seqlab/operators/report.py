@@ -89,8 +89,7 @@ def report_rows(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
     the library summary attached where the group has facts for the library."""
     summary = summary if summary is not None else library_summary(cat)
     metrics = summary.select(
-        *[c for c in summary.columns if c in (G, "library_idx")],
-        "library_name", "delivery_name_array", "kit_array", "request_library_size",
+        G, "library_idx", "library_name", "delivery_name_array", "kit_array", "request_library_size",
         "library_size",
         format_fixed(F.col("library_output")).alias("library_output"),
         "real_output", "totalreads", "readlength_array", "n_rate",
@@ -103,11 +102,14 @@ def report_rows(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
         lines.join(metrics, [G, "library_idx"], "left")
         .join(_group_attributes(cat), G, "left")
     )
-    has = F.col("_has_facts").isNotNull()
+    # Species and service output come from the group, but like every other
+    # non-line column they are shown only when the library has metrics.
+    has_metrics = F.col("_has_facts").isNotNull()
+    group_level = ("species", "service_output")
     return joined.select(
         G, "library_idx",
-        *[F.col(c) if c in LINE_COLUMNS or c not in ("species", "service_output")
-          else F.when(has, F.col(c)).alias(c) for c in REPORT_COLUMNS],
+        *[F.when(has_metrics, F.col(c)).alias(c) if c in group_level else F.col(c)
+          for c in REPORT_COLUMNS],
     )
 
 

@@ -2,11 +2,13 @@
 the delivery report attaches to them.
 
 All sums, rates, the verdict and the ordered lists of one (group, library)
-come from one pass over the weighted facts and two aggregations: the first on
+come from one pass over the run facts and two aggregations: the first on
 (group, library, kind, value), the second on (group, library).  Both are
 partial aggregations, so a library holding a large share of the facts is
 combined map-side before anything is shuffled, and the second holds only the
-few distinct values of each list.
+few distinct values of each list.  Library attributes, and the number of
+starters that multiplies a library's sums, are joined to the per-pair result
+only.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from seqlab.functions.lists import ordered_distinct_concat, join_sorted
+from seqlab.functions.lists import join_sorted, ordered_distinct_concat
 from seqlab.functions.numeric import (
     INT38,
     as_int38,
@@ -39,7 +41,6 @@ from seqlab.operators.lineage import G, library_attributes, library_sample_pairs
 from seqlab.sources.catalog import Catalog
 
 KEY = [G, "library_idx"]
-RATE = DecimalType(20, 1)
 Q30_MIN = Decimal("0.80")
 Q20_MIN = Decimal("0.90")
 
@@ -53,7 +54,7 @@ def _with_mate_bases(facts: DataFrame) -> DataFrame:
                 .withColumn("pe", is_paired_end(F.col("read")).cast("int"))
 
 
-# Summed measure -> fact column; each fact contributes ``weight`` times its value.
+# Summed measure -> fact column; the sum is then multiplied by the library's weight.
 SUMMED = {
     "totalbases": "totalbases", "totalreads": "totalreads", "planned_output": "planned_output",
     "n_count": "n_count", "q30_r1": "q30_more_bases_R1", "q30_r2": "q30_more_bases_R2",
@@ -114,7 +115,8 @@ def quality_columns(sums: DataFrame) -> DataFrame:
     den2 = F.when(paired, F.col("b2")).otherwise(F.col("b1"))
     rated = sums.select(
         "*",
-        format_fixed(ratio(F.col("n_count") * F.lit(100), F.col("totalbases"), 2, "half_up"))
+        format_fixed(ratio(as_int38(F.col("n_count")) * F.lit(100).cast(INT38),
+                           F.col("totalbases"), 2, "half_up"))
         .alias("n_rate"),
         _rate("q30_r1", F.col("b1")).alias("q30_more_bases_rate_r1"),
         _rate("q30_r2", den2).alias("q30_more_bases_rate_r2"),
