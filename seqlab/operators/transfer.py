@@ -185,7 +185,10 @@ def transfer_file_selection(records: DataFrame, listing: DataFrame,
                             suffix: str = ".gz") -> DataFrame:
     """Stored files each manifest's copy steps fetch, with their target name
     and whether another directory delivers the same target in that manifest."""
-    matched = match_files(copy_steps(records), listed_files(listing), suffix).distinct()
+    # Repeated listing rows are copies, so de-duplicating the (far fewer)
+    # matches replaces a shuffle of the whole listing.
+    files = listing.select("directory", "name", "size")
+    matched = match_files(copy_steps(records), files, suffix).distinct()
     with_target = matched.withColumn(
         "target_file", F.concat(F.lit("./"), F.col("sample_id"), F.lit("/"), F.col("name")))
     w = Window.partitionBy("manifest", "target_file")
@@ -199,7 +202,7 @@ def missing_rawdata_files(records: DataFrame, listing: DataFrame,
     """Copy steps matching no stored file; ``directory_known`` tells whether
     the folder is listed at all."""
     steps = copy_steps(records)
-    files = listed_files(listing)
+    files = listing.select("directory", "name", "size")
     matched = match_files(steps, files, suffix).select(
         "manifest", "sample_id", F.col("directory").alias("path")).distinct()
     known = files.select(F.col("directory").alias("path")).distinct() \
