@@ -153,11 +153,6 @@ def copy_steps(records: DataFrame) -> DataFrame:
     return copy_lines(records).select("manifest", "sample_id", "path").distinct()
 
 
-def listed_files(listing: DataFrame) -> DataFrame:
-    """Distinct stored files (directory, name, size); repeated listing rows
-    are copies of one file."""
-    return listing.select("directory", "name", "size").distinct()
-
 
 def match_files(steps: DataFrame, files: DataFrame, suffix: str = ".gz") -> DataFrame:
     """Files a copy step fetches: same directory as the step's path, name
