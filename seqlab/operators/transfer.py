@@ -107,14 +107,21 @@ def copy_lines(records: DataFrame) -> DataFrame:
                         "sample_id", location_path(F.col("location")).alias("path"))
 
 
-def transfer_steps(records: DataFrame, user: str, host: str, suffix: str = ".gz") -> DataFrame:
+def transfer_steps(records: DataFrame, user: str, host: str, suffix: str = ".gz",
+                   distinct_ids: bool = False) -> DataFrame:
     """Unnumbered plan steps with their order keys and shell command.
 
     The command quotes a value only when it holds shell-unsafe characters and
     keeps the ``*`` of a copy source outside the quotes so the shell expands
     it: ``mkdir <id>`` or ``rsync -PLrvh --progress --partial <source> ./<id>``.
+    By default an id on k records repeats its steps k times; ``distinct_ids``
+    plans each id once.
     """
     recs = manifest_records(records).filter(F.col("sample_id").isNotNull())
+    if distinct_ids:
+        # Each id once, at its first record; its copies still come from all
+        # of its records.
+        recs = recs.groupBy("manifest", "sample_id").agg(F.min("record_no").alias("record_no"))
     target = F.concat(F.lit("./"), F.col("sample_id"))
     dirs = recs.select(
         "manifest", "record_no", F.lit(0).alias("step_kind"),
@@ -137,11 +144,11 @@ def transfer_steps(records: DataFrame, user: str, host: str, suffix: str = ".gz"
 
 
 def transfer_plan(records: DataFrame, user: str, host: str, suffix: str = ".gz",
-                  with_commands: bool = False) -> DataFrame:
+                  with_commands: bool = False, distinct_ids: bool = False) -> DataFrame:
     """The ordered plan of every manifest: ``line_no`` counts a manifest's
     steps from 1 in record order, each record's directory step first and then
     the copies of all records with its id, by source record and line."""
-    steps = transfer_steps(records, user, host, suffix)
+    steps = transfer_steps(records, user, host, suffix, distinct_ids)
     numbered = number_rows(steps, ["manifest"],
                            ["record_no", "step_kind", "source_record_no", "position"],
                            out="line_no")

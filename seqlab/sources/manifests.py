@@ -61,3 +61,19 @@ def discover_manifests(spark: SparkSession, folder: str, prefix: str) -> DataFra
         .load(folder)
     return listing.select(F.element_at(F.split("path", "/"), -1).alias("manifest"),
                           "path", "length")
+
+
+def list_storage_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """A storage listing in the shape the transfer jobs take: (directory,
+    name, size, modified_at) for every file under ``root`` whose name matches
+    ``pattern``.  File contents are never read.  Spark's file listing skips
+    empty files, so a listing that must count them should come from the
+    storage system's own inventory instead."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True) \
+        .option("pathGlobFilter", pattern).load(root)
+    path = F.regexp_replace("path", "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    return files.select(
+        F.regexp_replace(path, "/[^/]*$", "").alias("directory"),
+        F.regexp_extract(path, "([^/]*)$", 1).alias("name"),
+        F.col("length").alias("size"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))

@@ -72,6 +72,30 @@ def test_repeated_id_repeats_steps(spark):
     records = read_manifests(spark, folder, "delivery", COLUMNS)
     plan = transfer.transfer_plan(records, "u", "h", ".gz")
     assert plan.count() == 6
+    once = transfer.transfer_plan(records, "u", "h", ".gz", distinct_ids=True)
+    assert [(r.line_no, r.kind, r.source) for r in once.orderBy("line_no").collect()] == [
+        (1, "directory", None), (2, "copy", "u@h:/p1/S1*.gz"), (3, "copy", "u@h:/p2/S1*.gz")]
+
+
+def test_storage_listing_matches_files(spark):
+    from seqlab.sources.manifests import list_storage_files
+
+    root = tempfile.mkdtemp(prefix="run-store-")
+    os.makedirs(f"{root}/vol1/runA")
+    # Made-up raw files: two of S1, one of S10 (also a prefix match), an md5.
+    for name in ("S1_L001_R1_001.fastq.gz", "S1_L001_R2_001.fastq.gz", "S10_L001_R1.fastq.gz",
+                 "S1.md5"):
+        with open(f"{root}/vol1/runA/{name}", "w") as fh:
+            fh.write("x")
+    listing = list_storage_files(spark, root)
+    assert {r.name for r in listing.collect()} == {
+        "S1_L001_R1_001.fastq.gz", "S1_L001_R2_001.fastq.gz", "S10_L001_R1.fastq.gz", "S1.md5"}
+    assert {r.directory for r in listing.collect()} == {f"{root}/vol1/runA"}
+    steps = spark.createDataFrame([("m", "S1", f"{root}/vol1/runA")],
+                                  "manifest string, sample_id string, path string")
+    matched = {r.name for r in transfer.match_files(steps, listing).collect()}
+    assert matched == {"S1_L001_R1_001.fastq.gz", "S1_L001_R2_001.fastq.gz",
+                       "S10_L001_R1.fastq.gz"}
 
 
 def test_unsafe_id_is_quoted(spark):
