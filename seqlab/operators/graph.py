@@ -84,12 +84,24 @@ def _star_round(edges: DataFrame, large: bool) -> DataFrame:
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star around its smallest node: each
+    node is the larger end of at most one edge, and no node is the smaller
+    end of one edge and the larger end of another.  This is the fixed point
+    of the star rounds, so reaching it ends the iteration."""
+    two_parents = edges.groupBy("v").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    if not two_parents.isEmpty():
+        return False
+    middle = edges.select("u").join(edges.select(F.col("v").alias("u")), "u", "left_semi")
+    return middle.isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph (edges ``u``, ``v`` as BIGINT)
     with the smallest node of its component: (node, label).
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
-    Components in MapReduce and Beyond") until the edge set stops changing;
+    Components in MapReduce and Beyond") until every component is a star;
     rounds grow roughly with the logarithm of the component size rather than
     its diameter, each round is checkpointed, and every aggregation is
     combined map-side, so one component holding a third of the nodes is
@@ -99,12 +111,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     current = edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")) \
         .filter(F.col("u") != F.col("v")).distinct().checkpoint(eager=True)
-    while True:
-        nxt = _star_round(_star_round(current, large=True), large=False).checkpoint(eager=True)
-        changed = nxt.join(current, ["u", "v"], "left_anti")
-        if changed.isEmpty() and current.join(nxt, ["u", "v"], "left_anti").isEmpty():
-            break
-        current = nxt
+    while not _is_star_forest(current):
+        current = _star_round(_star_round(current, large=True), large=False) \
+            .checkpoint(eager=True)
     # After convergence every component is a star around its smallest node.
     return current.select(F.col("v").alias("node"), F.col("u").alias("label")) \
         .unionByName(current.select(F.col("u").alias("node"), F.col("u").alias("label"))) \
