@@ -160,7 +160,6 @@ def copy_steps(records: DataFrame) -> DataFrame:
     return copy_lines(records).select("manifest", "sample_id", "path").distinct()
 
 
-
 def match_files(steps: DataFrame, files: DataFrame, suffix: str = ".gz") -> DataFrame:
     """Files a copy step fetches: same directory as the step's path, name
     starting with the sample id and ending with ``suffix`` (case matters).
