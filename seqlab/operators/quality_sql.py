@@ -394,3 +394,25 @@ SELECT delivery_group_idx, delivery_name, count(*)::BIGINT AS samples,
        list_sort(list(sample_idx)) AS sample_idxs
 FROM named GROUP BY ALL HAVING count(*) >= 2
 """
+
+INDEX_KIT_USAGE_SQL = """
+WITH r AS (SELECT idx, library_index.kit AS kit, run_groups FROM run),
+mm AS (""" + BARCODE_MISMATCHES_SQL + """),
+cells AS (
+  SELECT kit, count(DISTINCT rg) AS flow_cells FROM (
+    SELECT kit, unnest(list_transform(run_groups, lambda e: e.idx)) AS rg FROM r) GROUP BY kit
+),
+libs AS (
+  SELECT r.kit, count(DISTINCT x.library_idx) AS libraries FROM (
+    SELECT fk_library_idx AS library_idx, unnest(run_idxs) AS run_idx FROM analysis
+    WHERE fk_library_idx IS NOT NULL) x JOIN r ON r.idx = x.run_idx GROUP BY r.kit
+)
+SELECT r.kit, count(*)::BIGINT AS runs,
+       coalesce(any_value(c.flow_cells), 0)::BIGINT AS flow_cells,
+       coalesce(any_value(l.libraries), 0)::BIGINT AS libraries,
+       count(mm.run_idx)::BIGINT AS mismatch_runs
+FROM r LEFT JOIN mm ON mm.run_idx = r.idx
+LEFT JOIN cells c ON c.kit IS NOT DISTINCT FROM r.kit
+LEFT JOIN libs l ON l.kit IS NOT DISTINCT FROM r.kit
+GROUP BY r.kit
+"""

@@ -247,3 +247,33 @@ def run_index_kits(cat: Catalog) -> DataFrame:
     return pairs.join(lib, "library_idx").join(run, "run_idx").select(
         "run_idx", "library_idx", "library_index_idx",
         resolve_kit(F.col("index_kit"), F.col("kit"), F.col("alias_kit")).alias("kit"))
+
+
+def index_kit_usage(cat: Catalog) -> DataFrame:
+    """Per barcode-index kit (as stored; runs without an index or with a NULL
+    kit form the NULL kit): runs, distinct flow cells, distinct libraries whose
+    analyses list those runs, and runs whose used barcodes differ from their
+    index's."""
+    runs = cat.run.select(F.col("idx").alias("run_idx"),
+                          F.col("library_index.kit").alias("kit"), "run_groups")
+    mismatched = barcode_mismatches(cat).select("run_idx").withColumn("mismatch", F.lit(1))
+    per_kit = runs.join(mismatched, "run_idx", "left").groupBy("kit").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count("mismatch").alias("mismatch_runs"))
+    cells = runs.select("kit", F.explode(F.transform("run_groups", lambda e: e["idx"]))
+                        .alias("run_group_idx")).groupBy("kit").agg(
+        F.count_distinct("run_group_idx").alias("flow_cells"))
+    libraries = cat.analysis.filter(F.col("fk_library_idx").isNotNull()).select(
+        F.col("fk_library_idx").alias("library_idx"),
+        F.explode(F.array_distinct("run_idxs")).alias("run_idx")) \
+        .join(runs.select("run_idx", "kit"), "run_idx") \
+        .groupBy("kit").agg(F.count_distinct("library_idx").alias("libraries"))
+    # NULL is a kit of its own, so the per-kit results meet null-safely.
+    cells = cells.withColumnRenamed("kit", "cells_kit")
+    libraries = libraries.withColumnRenamed("kit", "libraries_kit")
+    return per_kit.join(cells, F.col("kit").eqNullSafe(F.col("cells_kit")), "left") \
+        .join(libraries, F.col("kit").eqNullSafe(F.col("libraries_kit")), "left").select(
+        "kit", F.col("runs").cast("bigint").alias("runs"),
+        F.coalesce("flow_cells", F.lit(0)).cast("bigint").alias("flow_cells"),
+        F.coalesce("libraries", F.lit(0)).cast("bigint").alias("libraries"),
+        F.col("mismatch_runs").cast("bigint").alias("mismatch_runs"))

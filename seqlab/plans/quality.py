@@ -132,3 +132,7 @@ def delivery_status_by_group(spark: SparkSession, catalog_dir: str) -> DataFrame
 
 def delivery_name_collisions(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return audit.delivery_name_collisions(load_catalog(spark, catalog_dir))
+
+
+def index_kit_usage(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return sequencing.index_kit_usage(load_catalog(spark, catalog_dir))

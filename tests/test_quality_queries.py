@@ -34,6 +34,7 @@ CASES = [
     ("sample_pool_components", J.sample_pool_components, Q.SAMPLE_POOL_COMPONENTS_SQL),
     ("delivery_status_by_group", J.delivery_status_by_group, Q.DELIVERY_STATUS_BY_GROUP_SQL),
     ("delivery_name_collisions", J.delivery_name_collisions, Q.DELIVERY_NAME_COLLISIONS_SQL),
+    ("index_kit_usage", J.index_kit_usage, Q.INDEX_KIT_USAGE_SQL),
 ]
 
 
