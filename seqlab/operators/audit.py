@@ -332,3 +332,51 @@ def delivery_name_collisions(cat: Catalog) -> DataFrame:
     return shared.filter(F.col("samples") >= 2).select(
         "delivery_group_idx", "delivery_name", F.col("samples").cast("bigint").alias("samples"),
         "sample_idxs")
+
+
+# Service-output units as written on orders (case and blanks ignored):
+# gigabases ("Gb", "G"), millions of reads ("M reads"), coverage ("X").
+OUTPUT_UNITS = {"GB": "gigabases", "G": "gigabases", "MREADS": "reads", "X": "coverage"}
+
+
+def service_output_shortfall(cat: Catalog) -> DataFrame:
+    """Per analysis group with run facts, the ordered service output parsed
+    into an amount and unit and compared exactly with what the group's
+    libraries delivered (gigabases or reads, fan-out counting kept).
+
+    ``shortfall`` is ordered minus delivered (negative when more was
+    delivered) and ``met`` says whether the order is covered; both are NULL
+    when the unit is coverage or unreadable, which cannot be compared without
+    a genome size.  Groups whose service gives an attribute twice are left
+    out, as in the report.
+    """
+    from seqlab.operators.lineage import library_attributes, rollup_facts
+    from seqlab.operators.summary import library_sums, service_attributes
+
+    attrs = service_attributes(cat).filter(~F.col("conflict")).select(
+        "service_idx", "service_output")
+    sums = library_sums(rollup_facts(cat), library_attributes(cat)).groupBy(G).agg(
+        F.min("service_idx").alias("service_idx"),
+        F.sum("totalbases").alias("totalbases"), F.sum("totalreads").alias("totalreads"))
+    text = F.trim(F.col("service_output"))
+    pattern = r"^([0-9]+(?:\.[0-9]+)?)\s*([A-Za-z ]*)$"
+    number = F.regexp_extract(text, pattern, 1)
+    unit_key = F.upper(F.regexp_replace(F.regexp_extract(text, pattern, 2), r"\s", ""))
+    unit = F.when(F.col("service_output").isNull() | (number == ""), F.lit("unknown"))
+    for key, name in OUTPUT_UNITS.items():
+        unit = unit.when(unit_key == key, F.lit(name))
+    unit = unit.otherwise(F.lit("unknown"))
+    amount = number.try_cast(DecimalType(20, 4))
+    ordered = F.when(F.col("unit") == "gigabases", amount) \
+        .when(F.col("unit") == "reads", amount * F.lit(1_000_000))
+    delivered = F.when(F.col("unit") == "gigabases", gigabases(F.col("totalbases"))) \
+        .when(F.col("unit") == "reads", F.col("totalreads").cast(DecimalType(38, 9)))
+    joined = sums.join(attrs, "service_idx").withColumn("unit", unit) \
+        .withColumn("ordered", ordered.cast(DecimalType(28, 9))) \
+        .withColumn("delivered", delivered.cast(DecimalType(28, 9)))
+    return joined.select(
+        G, "service_idx", "service_output", "unit",
+        F.col("ordered").cast(DecimalType(38, 9)).alias("ordered"),
+        F.col("delivered").cast(DecimalType(38, 9)).alias("delivered"),
+        (F.col("ordered") - F.col("delivered")).cast(DecimalType(38, 9)).alias("shortfall"),
+        (F.col("delivered") >= F.col("ordered")).alias("met"))

@@ -416,3 +416,44 @@ LEFT JOIN cells c ON c.kit IS NOT DISTINCT FROM r.kit
 LEFT JOIN libs l ON l.kit IS NOT DISTINCT FROM r.kit
 GROUP BY r.kit
 """
+
+SERVICE_OUTPUT_SHORTFALL_SQL = "WITH " + FACT_CTES + """,
+svc AS (
+  SELECT service_idx, CASE WHEN len(so) = 1 THEN so[1].value END AS service_output,
+         len(sp) > 1 OR len(so) > 1 AS conflict
+  FROM (SELECT idx AS service_idx,
+               list_filter(descriptors, lambda x: x.domain = 'Species') AS sp,
+               list_filter(descriptors, lambda x: x.domain = 'Service_output') AS so FROM service)
+),
+per_group AS (
+  SELECT s.analysis_group_idx, any_value(eg.service_idx) AS service_idx,
+         sum(y.totalbases) AS tb, sum(y.totalreads) AS tr
+  FROM sums s JOIN yld y USING (analysis_group_idx, library_idx)
+  JOIN eg ON eg.g = s.analysis_group_idx GROUP BY 1
+),
+parsed AS (
+  SELECT p.*, v.service_output,
+         regexp_extract(trim(v.service_output), '^([0-9]+(\\.[0-9]+)?)\\s*([A-Za-z ]*)$', 1) AS num,
+         upper(replace(regexp_extract(trim(v.service_output), '^([0-9]+(\\.[0-9]+)?)\\s*([A-Za-z ]*)$', 3), ' ', '')) AS u
+  FROM per_group p JOIN svc v ON v.service_idx = p.service_idx WHERE NOT v.conflict
+),
+typed AS (
+  SELECT *, CASE WHEN service_output IS NULL OR num = '' THEN 'unknown'
+                 WHEN u IN ('GB', 'G') THEN 'gigabases' WHEN u = 'MREADS' THEN 'reads'
+                 WHEN u = 'X' THEN 'coverage' ELSE 'unknown' END AS unit
+  FROM parsed
+),
+amounts AS (
+  SELECT *,
+    CASE WHEN unit = 'gigabases' THEN TRY_CAST(num AS DECIMAL(20,4))
+         WHEN unit = 'reads' THEN TRY_CAST(num AS DECIMAL(20,4)) * 1000000 END AS ord,
+    CASE WHEN unit = 'gigabases' THEN CAST(CAST(tb AS DECIMAL(29,0)) * 0.000000001 AS DECIMAL(38,9))
+         WHEN unit = 'reads' THEN CAST(tr AS DECIMAL(38,9)) END AS dlv
+  FROM typed
+)
+SELECT analysis_group_idx, service_idx, service_output, unit,
+       CAST(ord AS DECIMAL(38,9)) AS ordered, CAST(dlv AS DECIMAL(38,9)) AS delivered,
+       CAST(CAST(ord AS DECIMAL(28,9)) - CAST(dlv AS DECIMAL(28,9)) AS DECIMAL(38,9)) AS shortfall,
+       dlv >= ord AS met
+FROM amounts
+"""

@@ -136,3 +136,7 @@ def delivery_name_collisions(spark: SparkSession, catalog_dir: str) -> DataFrame
 
 def index_kit_usage(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return sequencing.index_kit_usage(load_catalog(spark, catalog_dir))
+
+
+def service_output_shortfall(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return audit.service_output_shortfall(load_catalog(spark, catalog_dir))

@@ -35,6 +35,7 @@ CASES = [
     ("delivery_status_by_group", J.delivery_status_by_group, Q.DELIVERY_STATUS_BY_GROUP_SQL),
     ("delivery_name_collisions", J.delivery_name_collisions, Q.DELIVERY_NAME_COLLISIONS_SQL),
     ("index_kit_usage", J.index_kit_usage, Q.INDEX_KIT_USAGE_SQL),
+    ("service_output_shortfall", J.service_output_shortfall, Q.SERVICE_OUTPUT_SHORTFALL_SQL),
 ]
 
 
