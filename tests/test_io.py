@@ -177,3 +177,18 @@ def test_declared_schema_mismatch_fails(spark):
         .write.parquet(f"{folder}/person_project.parquet")
     with pytest.raises(Exception):
         load_catalog(spark, folder).person_project.collect()
+
+
+def test_write_reports_per_group_without_merging(spark, small_dir):
+    from seqlab.plans.outputs import write_delivery_reports
+
+    out = write_delivery_reports(spark, small_dir, tempfile.mkdtemp(prefix="run-job-"),
+                                 merged=False)
+    written = {int(p.rsplit("=", 1)[1]) for p in glob.glob(f"{out['reports']}/analysis_group_idx=*")}
+    groups = {r.analysis_group_idx for r in
+              reporting.delivery_report(spark, small_dir).select("analysis_group_idx")
+              .distinct().collect()}
+    assert written == groups
+    skipped = {int(r.analysis_group_idx) for r in
+               spark.read.option("header", True).csv(out["skipped"]).collect()}
+    assert not (skipped & written)

@@ -62,3 +62,15 @@ def test_partition_count_changes_nothing(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_plan_ignores_input_order(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from seqlab.operators import transfer
+
+    records = load_catalog(spark, small_dir).manifest_record
+    shuffled = records.orderBy(F.rand(5)).repartition(5)
+    a = transfer.transfer_plan(records, "u", "h", ".gz")
+    b = transfer.transfer_plan(shuffled, "u", "h", ".gz")
+    assert spark_rows(a) == spark_rows(b)
