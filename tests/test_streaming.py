@@ -74,3 +74,20 @@ def test_file_arrivals_stream(spark, small_dir):
     got = spark_rows(rawdata_file_arrivals_stream.current_selection(spark, out))
     want = spark_rows(transfer.transfer_file_selection(cat.manifest_record, cat.rawdata_file))
     assert got == want
+
+
+def test_library_yield_stream_repeated_links_add_once(spark, small_dir):
+    cat = load_catalog(spark, small_dir)
+    seq_src = _split(cat.seq, tempfile.mkdtemp(prefix="run-seq-"), 2, ["created_at", "idx"])
+    rd_src = _split(cat.rawdata, tempfile.mkdtemp(prefix="run-rd-"), 2,
+                    ["created_at", "fk_seq_idx"])
+    # The first chunk of links arrives a second time, as a file of its own.
+    spark.read.parquet(f"{rd_src}/chunk000").write.parquet(f"{rd_src}/chunk002")
+    out = tempfile.mkdtemp(prefix="run-out-")
+    q = library_yield_stream.start(
+        cat, read_stream(spark, seq_src, SEQ, max_files_per_trigger=1),
+        read_stream(spark, rd_src, RAWDATA, max_files_per_trigger=1), out)
+    q.awaitTermination()
+    got = spark_rows(library_yield_stream.current_yield(spark, out))
+    want = spark_rows(reporting.library_yield(spark, small_dir))
+    assert got == want
