@@ -457,3 +457,16 @@ SELECT analysis_group_idx, service_idx, service_output, unit,
        dlv >= ord AS met
 FROM amounts
 """
+
+LATE_RAWDATA_LINKS_SQL = """
+WITH l AS (
+  SELECT CASE WHEN starts_with(r.rawdata_path.path, '/') THEN string_split(r.rawdata_path.path, '/')[2]
+              ELSE r.rawdata_path.path END AS volume,
+         CAST(date_trunc('month', CAST(r.created_at AS DATE)) AS DATE) AS month,
+         CAST(epoch_us(r.created_at) - epoch_us(s.created_at) AS DOUBLE) / 86400000000.0 AS lag_days
+  FROM rawdata r JOIN seq s ON s.idx = r.fk_seq_idx
+)
+SELECT volume, month, count(*)::BIGINT AS links,
+       (count(*) FILTER (WHERE lag_days > 1))::BIGINT AS late_links, max(lag_days) AS max_lag_days
+FROM l GROUP BY volume, month
+"""

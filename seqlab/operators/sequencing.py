@@ -277,3 +277,25 @@ def index_kit_usage(cat: Catalog) -> DataFrame:
         F.coalesce("flow_cells", F.lit(0)).cast("bigint").alias("flow_cells"),
         F.coalesce("libraries", F.lit(0)).cast("bigint").alias("libraries"),
         F.col("mismatch_runs").cast("bigint").alias("mismatch_runs"))
+
+
+def late_rawdata_links(cat: Catalog, late_after_days: int = 1) -> DataFrame:
+    """Per storage volume and month of linking: raw-data links, the links
+    made more than ``late_after_days`` after their seq was loaded, and the
+    longest lag in days.  Links to missing seqs are left out; repeated link
+    rows count each time, as they were each made."""
+    from seqlab.functions.text import storage_volume
+
+    seq = cat.seq.select(F.col("idx").alias("fk_seq_idx"), F.col("created_at").alias("loaded_at"))
+    links = cat.rawdata.select("fk_seq_idx", F.col("created_at").alias("linked_at"),
+                               F.col("rawdata_path.path").alias("path")).join(seq, "fk_seq_idx")
+    lag_days = F.timestamp_diff("MICROSECOND", F.col("loaded_at"), F.col("linked_at")) \
+        .cast("double") / F.lit(86_400_000_000.0)
+    return links.select(
+        storage_volume(F.col("path")).alias("volume"),
+        F.trunc(F.to_date("linked_at"), "month").alias("month"),
+        lag_days.alias("lag_days"),
+    ).groupBy("volume", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("links"),
+        F.count(F.when(F.col("lag_days") > late_after_days, 1)).cast("bigint").alias("late_links"),
+        F.max("lag_days").alias("max_lag_days"))

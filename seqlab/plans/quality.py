@@ -140,3 +140,7 @@ def index_kit_usage(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def service_output_shortfall(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return audit.service_output_shortfall(load_catalog(spark, catalog_dir))
+
+
+def late_rawdata_links(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return sequencing.late_rawdata_links(load_catalog(spark, catalog_dir))

@@ -36,6 +36,7 @@ CASES = [
     ("delivery_name_collisions", J.delivery_name_collisions, Q.DELIVERY_NAME_COLLISIONS_SQL),
     ("index_kit_usage", J.index_kit_usage, Q.INDEX_KIT_USAGE_SQL),
     ("service_output_shortfall", J.service_output_shortfall, Q.SERVICE_OUTPUT_SHORTFALL_SQL),
+    ("late_rawdata_links", J.late_rawdata_links, Q.LATE_RAWDATA_LINKS_SQL),
 ]
 
 
