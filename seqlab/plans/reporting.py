@@ -12,26 +12,32 @@ from seqlab.sources.catalog import load_catalog
 
 
 def run_facts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each eligible (group, library, flow cell, run, seq, path, starter) combination."""
     return lineage.run_facts(load_catalog(spark, catalog_dir))
 
 
 def analysis_routes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The route by which each analysis reaches its sample."""
     return lineage.analysis_routes(load_catalog(spark, catalog_dir))
 
 
 def sample_only_analyses(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per group, samples analysed without a library."""
     return lineage.sample_only_analyses(load_catalog(spark, catalog_dir))
 
 
 def library_samples(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per library, its samples and their delivery names in sample order."""
     return summary.library_samples(load_catalog(spark, catalog_dir))
 
 
 def service_attributes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per service, its species and service output, flagging repeated attributes."""
     return summary.service_attributes(load_catalog(spark, catalog_dir))
 
 
 def project_customer_classes(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per project, its customers' classes and the top priority class."""
     return summary.project_customer_classes(load_catalog(spark, catalog_dir))
 
 
@@ -61,38 +67,47 @@ def _lists(spark, catalog_dir):
 
 
 def library_kit_and_lengths(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per group and library, the ordered distinct kits and read lengths."""
     return _lists(spark, catalog_dir).select(G, "library_idx", "kit_array", "readlength_array")
 
 
 def library_lane_labels(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per group and library, the ordered distinct flow-cell lane labels."""
     return _lists(spark, catalog_dir).select(G, "library_idx", "fastqc_array")
 
 
 def library_rawdata_locations(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per group and library, the ordered distinct storage locations."""
     return _lists(spark, catalog_dir).select(
         G, "library_idx", "rawdata_path_array", F.col("locations").cast("bigint").alias("locations"))
 
 
 def delivery_lines(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every delivery request line of each group's delivery group."""
     return report.delivery_lines(load_catalog(spark, catalog_dir))
 
 
 def empty_groups(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Groups whose report would have no rows, with the reason."""
     return report.empty_groups(load_catalog(spark, catalog_dir))
 
 
 def delivery_report(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The delivery QC report of every group, numbered per group."""
     return report.delivery_report(load_catalog(spark, catalog_dir))
 
 
 def expand_merged_groups(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every group as a request, expanded one level through its merge list."""
     return report.expand_merged_groups(load_catalog(spark, catalog_dir))
 
 
 def merged_delivery_reports(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each request's reports after merge-list expansion."""
     reports, _skipped = report.merged_delivery_reports(load_catalog(spark, catalog_dir))
     return reports
 
 
 def library_qc_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per group, the library summary behind the report plus sample-only rows."""
     return report.library_qc_summary(load_catalog(spark, catalog_dir))

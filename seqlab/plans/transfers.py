@@ -26,22 +26,27 @@ def _listing(spark, catalog_dir):
 
 
 def manifest_records(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every manifest's data records after its sub-header record."""
     return transfer.manifest_records(_records(spark, catalog_dir))
 
 
 def manifest_locations(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Each location line of each record with its path and status."""
     return transfer.manifest_locations(_records(spark, catalog_dir))
 
 
 def manifest_rejects(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Records and location lines a transfer plan cannot use, with reasons."""
     return transfer.manifest_rejects(_records(spark, catalog_dir))
 
 
 def locations_by_sample(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """For each record, the location cells of all records with its id."""
     return transfer.locations_by_sample(_records(spark, catalog_dir))
 
 
 def manifest_duplicate_samples(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Ids repeated on several records of one manifest."""
     return transfer.manifest_duplicate_samples(_records(spark, catalog_dir))
 
 
@@ -57,23 +62,28 @@ def transfer_plan_any_suffix(spark: SparkSession, catalog_dir: str) -> DataFrame
 
 
 def transfer_file_selection(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Stored files each copy step fetches, flagging colliding targets."""
     return transfer.transfer_file_selection(_records(spark, catalog_dir),
                                             _listing(spark, catalog_dir), RAW_SUFFIX)
 
 
 def missing_rawdata_files(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Copy steps that match no stored file."""
     return transfer.missing_rawdata_files(_records(spark, catalog_dir),
                                           _listing(spark, catalog_dir), RAW_SUFFIX)
 
 
 def transfer_volume_per_manifest(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per manifest, samples, files, bytes and colliding files to move."""
     return transfer.transfer_volume_per_manifest(_records(spark, catalog_dir),
                                                  _listing(spark, catalog_dir), RAW_SUFFIX)
 
 
 def storage_usage_by_volume(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per storage volume, directories, files, bytes and empty files."""
     return storage.storage_usage_by_volume(_listing(spark, catalog_dir))
 
 
 def top_storage_directories(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The twenty directories holding the most bytes."""
     return storage.top_storage_directories(_listing(spark, catalog_dir))
