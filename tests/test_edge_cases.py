@@ -144,3 +144,14 @@ def test_merged_reports_and_skipped_requests(spark):
     got = sorted((r.requested_idx, r.token, r.status) for r in skipped.collect())
     assert got == [(1, "2", "empty"), (1, "77", "unknown"), (1, "x9", "bad"),
                    (2, None, "empty")]
+
+
+def test_storage_volume_and_location_path(spark):
+    from seqlab.functions.text import location_path, storage_volume
+
+    dirs = spark.createDataFrame([("/vol1/a/b",), ("/vol2",), ("relative/x",), ("/",)], "d string")
+    assert [r[0] for r in dirs.select(storage_volume(F.col("d"))).collect()] == \
+        ["vol1", "vol2", "relative/x", ""]
+    locs = spark.createDataFrame([("h:/a:b",), ("nocolon",), ("h:",), ("h:/p\r",)], "l string")
+    assert [r[0] for r in locs.select(location_path(F.col("l"))).collect()] == \
+        ["/a", None, "", "/p\r"]
