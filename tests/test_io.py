@@ -192,3 +192,13 @@ def test_write_reports_per_group_without_merging(spark, small_dir):
     skipped = {int(r.analysis_group_idx) for r in
                spark.read.option("header", True).csv(out["skipped"]).collect()}
     assert not (skipped & written)
+
+
+def test_discover_manifests_lists_every_match(spark):
+    from seqlab.sources.manifests import discover_manifests
+
+    folder = tempfile.mkdtemp(prefix="run-manifest-")
+    for name in ("delivery_1.csv", "delivery_2.xlsx", "other.csv"):
+        _write_manifest(folder, name, [["h", "h", "h"]])
+    found = {r.manifest for r in discover_manifests(spark, folder, "delivery").collect()}
+    assert found == {"delivery_1.csv", "delivery_2.xlsx"}
