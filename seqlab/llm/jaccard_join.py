@@ -5,10 +5,11 @@ threshold; links make components.  The work runs in steps:
 
 1. Documents with the same set count once.
 2. Two linked sets share at least one of their rarest shingles (prefix
-   filtering), so every such shingle makes a bucket.  All members of a bucket
-   join the group of its smallest document; members of many common buckets meet
-   in one group, and no pairs are written out.  Frequent shingles are known from a
-   count over all documents and come last; any fixed order gives the same links.
+   filtering), so every such shingle makes a bucket.  A document with too many
+   shingles of its own can't link and drops out.  The members of a bucket join the
+   group of its smallest set; members of many common buckets meet in one group,
+   and no pairs are written out.  Frequent shingles are known from a count over all
+   documents and come last; any fixed order gives the same links.
 3. Each group is joined with a signature tree.  Its nodes hold OR-combined token
    bitmaps and size ranges; a dual traversal drops node pairs whose largest
    possible overlap cannot make a link, and pairs already connected.
@@ -90,7 +91,7 @@ def _frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
 
 
 def _sketches(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> DataFrame:
-    """Per document the size and a digest of its set, and its rarest shingles, of which linked sets share one."""
+    """Per document the size and a digest of its set, and its rarest shingles; linked sets share one up to ``edge``."""
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def _sketches(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], siz
         maybe = np.zeros(1 << 20, bool)
         maybe[known >> np.uint64(44)] = True
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, edges = [], [], [], []
             for own in shingle_sets(batch.column(1), size):
                 sizes.append(len(own))
                 digests.append(blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
@@ -108,36 +109,70 @@ def _sketches(documents: DataFrame, frequent: tuple[np.ndarray, np.ndarray], siz
                     place = np.minimum(np.searchsorted(known, own[at]), len(known) - 1)
                     hit = known[place] == own[at]
                     rank[at[hit]] |= weights[place[hit]] << np.uint64(58)
-                needed = -(-percent * len(own) // 100)
-                count = len(own) - needed + 1 if len(own) else 0
-                prefixes.append(np.partition(rank, count - 1)[:count] if count else rank)
+                #: Linked sets share one of ``needed``; a quarter more tells which documents can't link.
+                needed = len(own) - -(-percent * len(own) // 100) + 1
+                count = min(len(own), 5 * needed // 4 + 2)
+                prefixes.append(np.partition(rank, [needed - 1, count - 1])[:count] if count else rank)
+                edges.append(int(prefixes[-1][needed - 1]) if count else None)
             bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
             keys = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                              pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys))], names=["doc_id", "n_shingles", "digest", "keys"])
-
-    return documents.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>")
-
-
-def _group_members(sketches: DataFrame) -> DataFrame:
-    """Distinct (``leader``, ``doc_id``) of the documents that share a rare shingle with a smaller document."""
-    postings = sketches.where(F.col("doc_id").isNotNull()).select(F.explode("keys").alias("key"), "doc_id")
+                                              pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys)), pa.array(edges, pa.int64())],
+                                             names=["doc_id", "n_shingles", "digest", "keys", "edge"])
+
+    return documents.mapInArrow(run, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, edge bigint")
+
+
+def _short_list(ids: DataFrame) -> DataFrame:
+    """Marks distinct ids for broadcasting if they are few enough; else joins shuffle."""
+    return F.broadcast(ids) if ids.count() <= _SMALL_LIST else ids
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key those whose key comes again; the last row of a batch waits for the next."""
+    keys, docs, follows = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+    for batch in batches:
+        keys, docs = np.concatenate([keys, batch.column(0).to_numpy()]), np.concatenate([docs, batch.column(1).to_numpy()])
+        if len(keys) < 2:
+            continue
+        same = np.concatenate([[follows], keys[1:] == keys[:-1]])
+        kept = same[:-1] | same[1:]
+        yield pa.RecordBatch.from_arrays([pa.array(keys[:-1][kept]), pa.array(docs[:-1][kept])], names=["key", "doc_id"])
+        keys, docs, follows = keys[-1:], docs[-1:], bool(same[-1])
+    if follows:
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(docs)], names=["key", "doc_id"])
+
+
+def _group_members(sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Groups, named by their ``leader``, with ``doc_id`` and ``n_shingles`` of all members; linked documents share one."""
+    single = sketches.join(_short_list(sets.select(F.col("first_id").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    postings = single.select(F.explode("keys").alias("key"), "doc_id")
+    shared = postings.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated, "key bigint, doc_id bigint").checkpoint()
+    #: A linked set has this many shingles in common with another; those of its own leave too few.
+    own = F.max(F.size("keys")) - F.max("repeated")
+    spare = F.max(F.col("n_shingles") - F.floor((percent * F.col("n_shingles") + 99) / 100))
+    counts = shared.groupBy("doc_id").agg(F.count("*").alias("repeated"))
+    able = single.join(counts, "doc_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.max("edge").alias("edge"), own.alias("own"), spare.alias("spare")).where("own <= spare")
+    able = able.select("doc_id", "n_shingles", "edge").checkpoint()
 
     def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = leader = None
+        last = None  # key, size and leader of the row before
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys, docs = (batch.column(k).to_numpy() for k in range(2))
-            new = np.concatenate([[last_key is None or keys[0] != last_key], keys[1:] != keys[:-1]])
-            first = np.where(new, np.arange(len(keys)), -1)
-            first = np.maximum.accumulate(first)
-            lead = np.where(first >= 0, docs[first], 0 if leader is None else leader)
-            last_key, leader = keys[-1], lead[-1]
+            keys, sizes, docs = (batch.column(k).to_numpy() for k in range(3))
+            #: No link reaches over a gap in sizes.
+            new = np.concatenate([[last is None or keys[0] != last[0] or 100 * last[1] < percent * sizes[0]],
+                                  (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])])
+            first = np.maximum.accumulate(np.where(new, np.arange(len(keys)), -1))
+            lead = np.where(first >= 0, docs[first], last[2] if last else 0)
+            last = keys[-1], sizes[-1], lead[-1]
             pairs = np.unique(np.stack([lead, docs], 1)[lead != docs], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["leader", "doc_id"])
 
-    return postings.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(leaders, "leader bigint, doc_id bigint").distinct()
+    pairs = shared.join(able, "doc_id").where("key <= edge").select("key", "n_shingles", "doc_id").repartition("key").sortWithinPartitions(
+        "key", "n_shingles", "doc_id").mapInArrow(leaders, "leader bigint, doc_id bigint").distinct().checkpoint()
+    return pairs.unionByName(pairs.select("leader", F.col("leader").alias("doc_id")).distinct()).join(able.drop("edge"), "doc_id").checkpoint()
 
 
 class _Joined:
@@ -256,39 +291,41 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
     by_hash: list[Callable] = [lambda k=k: F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"] for k in range(4)]
     #: Very long documents fill a block sooner.
     groups = members.groupBy("leader").agg(
-        F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum(F.octet_length("shingles")) / (block_rows * 500_000))).cast("int").alias("blocks"),
+        F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum("n_shingles") / (block_rows * 50_000))).cast("int").alias("blocks"),
         F.array(F.first("leader"), *(f() for f in by_hash)).alias("anchors"))
     return members.join(groups, "leader").withColumns({
         "block": F.pmod(F.xxhash64("doc_id", F.lit(99)), F.col("blocks")).cast("int"), "anchor": F.array_contains("anchors", F.col("doc_id"))}).drop("anchors")
 
 
-def _links(documents: DataFrame, sketches: DataFrame, sets: DataFrame, size: int, percent: int, block_rows: int) -> DataFrame:
-    """Enough links (``u``, ``v``) between documents of different sets to connect all that are linked."""
-    pairs = _group_members(sketches).join(sets.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").checkpoint()
-    pairs = pairs.unionByName(pairs.select("leader", F.col("leader").alias("doc_id")).distinct())
-    wanted = pairs.select("doc_id").distinct()
-    if wanted.count() <= _SMALL_LIST:
-        wanted = F.broadcast(wanted)  # else the texts are shuffled
-
+def _with_sets(rows: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """``rows`` with the shingles of their documents.  Few rows are broadcast, so that no sets are shuffled for it."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), size)], pa.binary())], names=["doc_id", "shingles"])
 
-    found = documents.join(wanted, "doc_id", "left_semi").mapInArrow(hashed, "doc_id bigint, shingles binary").where(F.octet_length("shingles") > 0)
-    members = _in_blocks(pairs.join(found, "doc_id").checkpoint(), block_rows)
+    rows = rows.checkpoint()
+    wanted = documents.join(_short_list(rows.select("doc_id").distinct()), "doc_id", "left_semi")
+    return wanted.mapInArrow(hashed, "doc_id bigint, shingles binary").where(F.octet_length("shingles") > 0).join(_short_list(rows), "doc_id")
+
+
+def _links(documents: DataFrame, sketches: DataFrame, sets: DataFrame, size: int, percent: int, block_rows: int) -> DataFrame:
+    """Enough links (``u``, ``v``) between documents of different sets to connect all that are linked."""
+    members = _in_blocks(_group_members(sketches, sets, percent), block_rows).checkpoint()
     everywhere = F.when(F.col("anchor"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    links = _join_blocks(members.withColumns({"block": F.explode(everywhere), "label": F.col("doc_id"), "probe": F.lit(None).cast("boolean")}), percent).checkpoint()
+    placed = members.withColumns({"block": F.explode(everywhere), "label": F.col("doc_id"), "probe": F.lit(None).cast("boolean")})
+    links = _join_blocks(_with_sets(placed, documents, size), percent).checkpoint()
 
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return links
-    labels = connected_components(links).withColumnRenamed("node", "doc_id")
-    crowded = crowded.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labels = connected_components(links).withColumnRenamed("node", "doc_id").checkpoint()
+    crowded = crowded.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")).checkpoint()
     main = crowded.groupBy("leader", "label").count().groupBy("leader").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     crowded = crowded.join(main, "leader")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: k != F.col("block"))
     probes = crowded.where("label <> main").withColumns({"block": F.explode(others), "probe": F.lit(True)})
-    return links.unionByName(_join_blocks(crowded.withColumn("probe", F.lit(False)).unionByName(probes), percent))
+    known = labels.select(F.col("label").alias("u"), F.col("doc_id").alias("v"))
+    return known.unionByName(_join_blocks(_with_sets(crowded.withColumn("probe", F.lit(False)).unionByName(probes), documents, size), percent))
 
 
 def near_duplicate_components(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS, block_rows: int = BLOCK_ROWS,
@@ -301,7 +338,7 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT, size
     checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = _sketches(texts, _frequent_shingles(texts.select("text"), size), size, percent).checkpoint()
-    rows = sketches.drop("keys")
+    rows = sketches.drop("keys", "edge")
     sets = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     labels = connected_components(_links(texts, sketches, sets, size, percent, block_rows))
     classes = sets.join(labels, F.col("first_id") == F.col("node"), "left").select("digest", F.coalesce("label", "first_id").alias("component_id"))
