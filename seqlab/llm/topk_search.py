@@ -25,8 +25,10 @@ class SortedLists:
         order = np.argsort(ids, kind="stable")  # of equal scores the smaller id comes first
         self.ids, self.vectors = ids[order], vectors[order]
         self.largest = float(np.abs(vectors.astype(np.float64)).max(initial=0)) * vectors.shape[1]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(self.vectors, self.lists, axis=0)
+        lists = np.argsort(self.vectors.T, axis=1, kind="stable").astype(np.int32)
+        #: First the ascending lists and then the descending ones, each with a row for every dimension.
+        self.lists = np.stack([lists, lists[:, ::-1]])
+        self.values = self.vectors[self.lists, np.arange(self.vectors.shape[1])[:, None]]
         self.kinds = {kind: self.vectors.astype(kind) for kind in (np.float32,) if self.largest < 2**24}
 
     def _scorer(self, query: np.ndarray) -> np.ndarray:
@@ -43,26 +45,29 @@ class SortedLists:
         vectors = self._scorer(query)
         typed = query.astype(vectors.dtype)
         used = np.flatnonzero(query)
-        up = query[used] > 0
+        way = (query[used] > 0).astype(int)
         scores = np.zeros(rows, np.int64)
         seen = np.zeros(rows, bool)
-        depth, step = 0, max(k, 32)
+        depth, step = 0, max(k, rows // 32)
         kth = None
         while depth < rows and len(used):
             upto = min(rows, depth + step)
-            ahead = np.where(up[None, :], self.lists[rows - upto:rows - depth, used][::-1], self.lists[depth:upto, used])
+            ahead = self.lists[way, used, depth:upto]
             fresh = np.zeros(rows, bool)
             fresh[ahead.ravel()] = True
             fresh &= ~seen
             new = np.flatnonzero(fresh)
-            scores[new] = vectors[new] @ typed
+            if 4 * len(new) < rows:
+                scores[new] = vectors[new] @ typed
+            else:  # one product over all rows is faster than picking most of them
+                scores[fresh] = (vectors @ typed)[fresh]
             seen |= fresh
-            depth, step = upto, step * 2
+            depth, step = rows if seen.all() else upto, step * 4
             met = scores[seen & (self.ids != own_id)]
             if len(met) >= k:
                 kth = np.partition(met, len(met) - k)[len(met) - k]
                 if depth < rows:
-                    edge = np.where(up, self.values[rows - depth - 1, used], self.values[depth, used])
+                    edge = self.values[way, used, depth]
                     if int(edge @ query[used]) < kth:  # an equal score could still have a smaller id
                         break
         if not len(used):
