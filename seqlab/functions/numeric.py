@@ -122,36 +122,33 @@ def long_div(num: Column, den: Column) -> Column:
     return F.call_function("div", num, den)
 
 
-# Below these bounds a mate split fits BIGINT arithmetic exactly.
-_FAST_BASES = 90_000_000_000_000
-_FAST_LENGTH = 99_999
+def _mate_parts(totalbases: Column, own_length: Column, other_length: Column) -> tuple[Column, Column]:
+    """Whole bases of one mate and the rest in ten thousandths, rounded half up.
+
+    The bases are divided by the summed length before the own length comes
+    in, so no product exceeds the bases themselves by more than the lengths.
+    """
+    tb, own, other = (c.cast("bigint") for c in (totalbases, own_length, other_length))
+    total = F.when(own + other != 0, own + other)
+    each = long_div(tb, total)
+    left = (tb - each * total) * own
+    rest = left - long_div(left, total) * total
+    half = F.when(rest < 0, -total).otherwise(total)
+    return each * own + long_div(left, total), long_div(rest * F.lit(20_000) + half, total * F.lit(2))
 
 
 def mate_bases_scaled(totalbases: Column, own_length: Column, other_length: Column) -> Column:
     """One mate's share of the bases, ``totalbases * own / (own + other)``,
     rounded half away from zero to 4 decimals and returned times 10**4 as a
     BIGINT.  NULL when the bases or a length is NULL or the lengths sum to 0.
-
-    Usual values take a BIGINT path (quotient and remainder, no decimal
-    object per row); others fall back to exact DECIMAL(38, 0) arithmetic, and
-    a share too large for BIGINT fails the job rather than being wrong.
-    """
-    tb = totalbases.cast("bigint")
-    own = own_length.cast("bigint")
-    other = other_length.cast("bigint")
-    total = own + other
-    product = tb * own
-    whole = long_div(product, total)
-    rest = product - whole * total
-    fast = whole * F.lit(10_000) + long_div(rest * F.lit(20_000) + total, total * F.lit(2))
-    slow = rounded_quotient(as_int38(totalbases) * as_int38(own_length)
-                            * F.lit(10_000).cast(INT38), total).cast("bigint")
-    safe = (tb >= 0) & (tb < F.lit(_FAST_BASES)) & own.between(0, _FAST_LENGTH) \
-        & other.between(0, _FAST_LENGTH)
-    return F.when(total != 0, F.when(safe, fast).otherwise(slow))
+    A share above 9.2e14 bases does not fit and fails the job; see
+    :func:`mate_bases` for one that does."""
+    whole, rest = _mate_parts(totalbases, own_length, other_length)
+    return whole * F.lit(10_000) + rest
 
 
 def mate_bases(totalbases: Column, own_length: Column, other_length: Column) -> Column:
-    """One mate's share of the bases as DECIMAL(38, 4); see
-    :func:`mate_bases_scaled`."""
-    return place_decimal(mate_bases_scaled(totalbases, own_length, other_length), 4)
+    """One mate's share of the bases as an exact DECIMAL(38, 4), for any BIGINT
+    number of bases; NULL as for :func:`mate_bases_scaled`."""
+    whole, rest = _mate_parts(totalbases, own_length, other_length)
+    return place_decimal(as_int38(whole) * F.lit(10_000).cast(INT38) + as_int38(rest), 4)

@@ -66,7 +66,7 @@ def top_customer_class(classes: Column, priority=CLASS_PRIORITY,
 
 def strip_carriage_return(piece: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(piece, "\r$", "")
+    return F.regexp_replace(piece, r"\r\z", "")
 
 
 def location_path(location: Column) -> Column:
@@ -75,7 +75,7 @@ def location_path(location: Column) -> Column:
     return F.when(F.instr(location, ":") > 0, F.get(F.split(location, ":"), 1))
 
 
-SHELL_SAFE = r"^[A-Za-z0-9_@%+=:,./*-]+$"
+SHELL_SAFE = r"^[A-Za-z0-9_@%+=:,./-]+\z"
 
 
 def shell_word(value: Column) -> Column:

@@ -26,13 +26,13 @@ def merge_children(cat: Catalog) -> DataFrame:
     ag = cat.analysis_group
     tokens = ag.select(F.col("idx").alias("parent"),
                        F.explode(F.split("merge_analysis_group_indexes", ",")).alias("t")) \
-        .select("parent", F.trim("t").alias("t")).filter(F.col("t").rlike("^[0-9]+$"))
+        .select("parent", F.trim("t").alias("t")).filter(F.col("t").rlike(r"^[0-9]+\z"))
     existing = ag.select(F.col("idx").alias("child"))
     return tokens.select("parent", F.col("t").try_cast("bigint").alias("child")) \
         .join(existing, "child").select("parent", "child").distinct()
 
 
-def merge_group_closure(cat: Catalog, max_rounds: int | None = None) -> DataFrame:
+def merge_group_closure(cat: Catalog) -> DataFrame:
     """For every group with children, the groups finally reported on: leaves
     (groups without children) reachable in one or more steps, with the fewest
     steps.  Cycles are followed once, so the search always ends."""
@@ -43,18 +43,16 @@ def merge_group_closure(cat: Catalog, max_rounds: int | None = None) -> DataFram
                             F.col("child").alias("node"), F.lit(1).alias("depth")) \
         .checkpoint(eager=True)
     reached = frontier
-    rounds = 1
     while True:
         step = frontier.join(edges.withColumnRenamed("parent", "node"), "node") \
             .select("requested_idx", F.col("child").alias("node"),
                     (F.col("depth") + 1).alias("depth")).distinct()
         fresh = step.join(reached.select("requested_idx", "node"), ["requested_idx", "node"],
                           "left_anti").checkpoint(eager=True)
-        if fresh.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if fresh.isEmpty():
             break
         reached = reached.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh
-        rounds += 1
     parents = edges.select(F.col("parent").alias("node")).distinct()
     return reached.join(parents, "node", "left_anti").select(
         "requested_idx", F.col("node").alias("analysis_group_idx"),

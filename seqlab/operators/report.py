@@ -123,9 +123,12 @@ def delivery_report(cat: Catalog, summary: DataFrame | None = None) -> DataFrame
     return numbered.select(G, "row_no", *REPORT_COLUMNS)
 
 
-def expand_merged_groups(cat: Catalog) -> DataFrame:
-    """Every group as a report request, expanded one level into the groups
-    to report on.
+def expand_merged_groups(cat: Catalog, requests=None) -> DataFrame:
+    """Report requests expanded one level into the groups to report on.
+
+    ``requests`` are group ids, as a list or a DataFrame with an
+    ``analysis_group_idx`` column; by default every group is a request.  A
+    requested id that names no group is ``unknown``.
 
     A blank or NULL merge list reports the group itself (``self``).  Otherwise
     each trimmed token is a ``child`` when it is digits naming an existing
@@ -134,12 +137,21 @@ def expand_merged_groups(cat: Catalog) -> DataFrame:
     """
     ag = cat.analysis_group.select(F.col("idx").alias("requested_idx"),
                                    F.col("merge_analysis_group_indexes").alias("m"))
+    missing = None
+    if requests is not None:
+        if not isinstance(requests, DataFrame):
+            requests = cat.spark.createDataFrame([(int(i),) for i in requests], f"{G} bigint")
+        wanted = requests.select(F.col(G).alias("requested_idx")).distinct()
+        missing = wanted.join(ag, "requested_idx", "left_anti").select(
+            "requested_idx", F.lit(0).alias("position"), F.col("requested_idx").cast("string").alias("token"),
+            F.lit(None).cast("bigint").alias(G), F.lit("unknown").alias("status"))
+        ag = ag.join(wanted, "requested_idx", "left_semi")
     blank = F.col("m").isNull() | (F.trim(F.col("m")) == "")
     selfs = ag.filter(blank).select(
         "requested_idx", F.lit(0).alias("position"), F.lit(None).cast("string").alias("token"),
         F.col("requested_idx").alias("analysis_group_idx"), F.lit("self").alias("status"))
     tokens = F.transform(F.split(F.col("m"), ","), lambda t: F.trim(t))
-    ids = F.transform(tokens, lambda t: F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint")))
+    ids = F.transform(tokens, lambda t: F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint")))
     exploded = ag.filter(~blank).select(
         "requested_idx", ids.alias("ids"), F.posexplode(tokens).alias("pos", "token"))
     this_id = F.col("ids")[F.col("pos")]
@@ -148,7 +160,7 @@ def expand_merged_groups(cat: Catalog) -> DataFrame:
     toks = exploded.select(
         "requested_idx", (F.col("pos") + 1).cast("int").alias("position"), "token",
         this_id.alias("id"), seen_before.alias("seen"),
-        F.col("token").rlike("^[0-9]+$").alias("digits"))
+        F.col("token").rlike(r"^[0-9]+\z").alias("digits"))
     existing = cat.analysis_group.select(F.col("idx").alias("id"), F.lit(True).alias("exists"))
     status = (
         F.when(~F.col("digits"), F.lit("bad"))
@@ -160,10 +172,11 @@ def expand_merged_groups(cat: Catalog) -> DataFrame:
         "requested_idx", "position", "token",
         F.when(status.isin("child", "repeat"), F.col("id")).alias("analysis_group_idx"),
         status.alias("status"))
-    return selfs.unionByName(children)
+    found = selfs.unionByName(children)
+    return found if missing is None else found.unionByName(missing)
 
 
-def merged_delivery_reports(cat: Catalog, report: DataFrame | None = None):
+def merged_delivery_reports(cat: Catalog, report: DataFrame | None = None, requests=None):
     """Reports for every request after merge expansion, and the requests that
     cannot be served.
 
@@ -171,10 +184,13 @@ def merged_delivery_reports(cat: Catalog, report: DataFrame | None = None):
     (``self``) or listed child's (``child``) report rows under the request id;
     a child repeated in one list appears once.  ``skipped`` lists tokens that
     are ``unknown`` or ``bad`` and groups whose report would be empty.
+    ``requests`` limits the work to some group ids and the groups they list.
     """
-    report = report if report is not None else delivery_report(cat)
-    expansion = expand_merged_groups(cat)
+    expansion = expand_merged_groups(cat, requests)
     served = expansion.filter(F.col("status").isin("self", "child"))
+    if requests is not None:
+        cat = select_groups(cat, served.select(G))
+    report = report if report is not None else delivery_report(cat)
     reports = served.select("requested_idx", G).join(report, G).select(
         "requested_idx", G, "row_no", *REPORT_COLUMNS)
     bad_tokens = expansion.filter(F.col("status").isin("unknown", "bad")).select(

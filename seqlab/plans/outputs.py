@@ -13,24 +13,25 @@ from seqlab.sources.sinks import write_reports, write_scripts, write_table
 
 
 def write_delivery_reports(spark: SparkSession, catalog_dir: str, out_dir: str,
-                           merged: bool = True) -> dict[str, str]:
+                           merged: bool = True, requests=None) -> dict[str, str]:
     """Write one CSV per reported group, plus the requests that could not be
     served (unknown or bad merge tokens, groups without lines, groups whose
     service gives an attribute twice).
 
     With ``merged`` every group is a request expanded through its merge list;
-    otherwise each group reports on itself.
+    otherwise each group reports on itself.  ``requests`` names the groups to
+    report on, as ids or a DataFrame with an ``analysis_group_idx`` column.
     """
     cat = load_catalog(spark, catalog_dir)
-    rep = report.delivery_report(cat)
     out = {"reports": f"{out_dir}/reports", "skipped": f"{out_dir}/skipped"}
     if merged:
-        reports, skipped = report.merged_delivery_reports(cat, rep)
+        reports, skipped = report.merged_delivery_reports(cat, requests=requests)
         served = reports.drop("requested_idx").dropDuplicates([report.G, "row_no"])
         write_reports(served, out["reports"])
         write_table(skipped, out["skipped"])
     else:
-        write_reports(rep, out["reports"])
+        cat = cat if requests is None else report.select_groups(cat, requests)
+        write_reports(report.delivery_report(cat), out["reports"])
         empty = report.empty_groups(cat)
         failed = report.conflicting_groups(cat)
         write_table(empty.unionByName(failed), out["skipped"])

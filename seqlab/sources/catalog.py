@@ -34,7 +34,7 @@ class Catalog:
     def path(self, name: str) -> str:
         if self.location is None:
             raise KeyError(f"table {name} was not given and the catalog has no location")
-        suffix = "" if self.fmt in ("delta", "jdbc") else f".{self.fmt}"
+        suffix = "" if self.fmt == "delta" else f".{self.fmt}"
         return f"{self.location}/{name}{suffix}"
 
     def table(self, name: str) -> DataFrame:
@@ -42,6 +42,11 @@ class Catalog:
             schema = CATALOG_SCHEMAS[name]
             reader = self.spark.read.format(self.fmt).schema(schema).options(**self.options)
             df = reader.load(self.path(name))
+            if self.fmt in ("parquet", "orc", "delta"):
+                # Such files would give NULLs for a column they do not hold.
+                stored = self.spark.read.format(self.fmt).options(**self.options).load(self.path(name)).columns
+                if missing := [f.name for f in schema.fields if f.name not in stored]:
+                    raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
             # Keep the declared column order even if the files store another.
             self._tables[name] = df.select(*[F.col(f.name) for f in schema.fields])
         return self._tables[name]

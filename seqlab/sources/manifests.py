@@ -42,13 +42,16 @@ def read_manifests(spark: SparkSession, folder: str, prefix: str, columns: list[
         .option("pathGlobFilter", f"{prefix}*")
         .csv(folder)
     )
+    # Files of different folders may have the same name, so they keep their folder's.
+    several = any(c in folder for c in "*?[{")
     # Tag rows right after the scan, before anything can reorder them: the
     # id grows with the row's position inside its (unsplit) file.
     tagged = raw.select(
-        F.col("_metadata.file_name").alias("manifest"),
+        (F.substring_index("_metadata.file_path", "/", -2) if several else F.col("_metadata.file_name")).alias("manifest"),
+        F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col(id_column).alias("target_info"), F.col(locations_column).alias("data_cell"))
-    in_file = Window.partitionBy("manifest").orderBy("_pos")
+    in_file = Window.partitionBy("_path").orderBy("_pos")
     return tagged.select(
         "manifest", (F.row_number().over(in_file) - 1).cast("int").alias("record_no"),
         "target_info", "data_cell", F.lit(None).cast("string").alias("remark"))
@@ -56,9 +59,11 @@ def read_manifests(spark: SparkSession, folder: str, prefix: str, columns: list[
 
 def discover_manifests(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """Manifest files under ``folder`` whose names start with ``prefix``, with
-    their sizes; an empty result means there is nothing to plan."""
+    their sizes.  None at all is an error."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}*") \
         .load(folder)
+    if listing.select("path").isEmpty():
+        raise FileNotFoundError(f"no manifest {prefix}* in {folder}")
     return listing.select(F.element_at(F.split("path", "/"), -1).alias("manifest"),
                           "path", "length")
 

@@ -28,23 +28,26 @@ CSV_OPTIONS = {
 def write_reports(report: DataFrame, out_dir: str, order_col: str = "row_no",
                   key: str = G) -> None:
     """One CSV per group under ``<out_dir>/<key>=<id>/``, header first and
-    rows in ``order_col`` order; the key and order columns are not written."""
+    rows in ``order_col`` order; the key and order columns are not written.
+    The whole folder is replaced, so a group without rows keeps no old file."""
     columns = [c for c in report.columns if c not in (key, order_col)]
     (report.repartition(key).sortWithinPartitions(key, order_col)
      .select(key, *columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .options(**CSV_OPTIONS).partitionBy(key).csv(out_dir))
 
 
 def write_table(df: DataFrame, out_dir: str) -> None:
-    """A side table (skipped requests, empty groups, rejects) as one CSV."""
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(out_dir)
+    """A side table (skipped requests, empty groups, rejects) as CSV, in
+    as many parts as the tasks that make it."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(out_dir)
 
 
-def write_scripts(plan: DataFrame, out_dir: str) -> None:
+def write_scripts(plan: DataFrame, out_dir: str, keep_others: bool = False) -> None:
     """One shell script per manifest under ``<out_dir>/manifest=<name>/``:
-    its ``command`` lines in ``line_no`` order."""
+    its ``command`` lines in ``line_no`` order.  The whole folder is replaced,
+    or with ``keep_others`` only the scripts of the plan's own manifests."""
     (plan.repartition("manifest").sortWithinPartitions("manifest", "line_no")
      .select("manifest", F.col("command").alias("value"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
      .partitionBy("manifest").text(out_dir))

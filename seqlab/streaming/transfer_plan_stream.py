@@ -57,7 +57,7 @@ def start(records: DataFrame, out_dir: str, user: str, host: str, suffix: str =
             .checkpoint(eager=True)
         replace_partitions(plan.select(*[f.name for f in PLAN_SCHEMA.fields]),
                            f"{out_dir}/plan", ["manifest"])
-        write_scripts(plan, f"{out_dir}/scripts")
+        write_scripts(plan, f"{out_dir}/scripts", keep_others=True)
         rejects = manifest_rejects(known)
         replace_partitions(rejects.select(*[f.name for f in REJECT_SCHEMA.fields]),
                            f"{out_dir}/rejects", ["manifest"])

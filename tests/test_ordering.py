@@ -17,7 +17,13 @@ def test_hot_group_numbered_across_tasks(spark):
     rnd.shuffle(rows)
     df = spark.createDataFrame(rows, "g long, k long, v string").repartition(7)
     numbered = number_rows(df, ["g"], ["k", "v"], out="n", num_partitions=8)
-    assert numbered.filter(F.col("g") == 1).select(F.spark_partition_id()).distinct().count() >= 1
+    # Small tasks would be merged otherwise.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = number_rows(df, ["g"], ["k", "v"], out="n", num_partitions=8)
+        assert spread.filter(F.col("g") == 1).select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got = sorted((r.g, r.n, r.k, r.v) for r in numbered.collect())
     want = []
     by_group = {}
