@@ -300,7 +300,7 @@ def _in_blocks(members: DataFrame, block_rows: int) -> DataFrame:
 def _with_sets(rows: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """``rows`` with the shingles of their documents.  Few rows are broadcast, so that no sets are shuffled for it."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):  # sets take more room than texts
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), size)], pa.binary())], names=["doc_id", "shingles"])
 
     rows = rows.checkpoint()

@@ -29,7 +29,7 @@ from seqlab.llm.textarrays import slices, utf8
 
 SPACE = "▁"
 _LONG_WORD = 48
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 150_000
 _NONE = np.int64(2**62)
 
 codecs.register_error("one_mark_per_byte", lambda e: ("�" * (e.end - e.start), e.end))

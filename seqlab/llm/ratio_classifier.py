@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -137,18 +138,17 @@ def train(documents: DataFrame, labels: DataFrame, features: Features, label_col
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
-            own = []
             for a, b in slices(offsets):
                 hashed, first = features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                own += [distinct(hashed[:, i:j]).tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.binary())], names=["label", "features"])
+                own = [distinct(hashed[:, i:j]).tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(own, pa.binary())], names=["label", "features"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, marks = [], []
         for batch in batches:
-            texts += [np.frombuffer(x, "<u4") for x in batch.column(1).to_pylist()]
+            texts += [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
             marks += batch.column(0).to_pylist()
-        order = sorted(range(len(texts)), key=lambda i: (marks[i], texts[i].tobytes()))  # whatever order the rows came in
+        order = sorted(range(len(texts)), key=lambda i: (marks[i], len(texts[i]), blake2b(texts[i], digest_size=8).digest()))  # whatever order the rows came in
         model = fit_ratio_model([texts[i] for i in order], np.array(marks, int)[order])
         at = np.flatnonzero(model.weights)
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (at.astype("<u4").tobytes(), model.weights[at].tobytes(), model.bias, model.slope, model.shift)],
