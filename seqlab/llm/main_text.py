@@ -12,7 +12,7 @@ comments and the like never take part.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -31,11 +31,12 @@ _ASIDE = frozenset("head title script style noscript template nav footer aside f
                    "object svg canvas audio video menu".split())
 _MAIN = frozenset(("article", "main"))
 _REGION = frozenset("article main section div body td".split())
-#: Words of class, id and role that mark such elements.
+#: Words of class, id and role that mark such elements; "no-sidebar" and the like describe the page instead.
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|form|header|masthead|menu|"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|form|header|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_OPEN_TAG = re.compile("</?[A-Za-z]")
 _CLOSED_BY_BLOCK = frozenset(("p",))
 _CLOSED_BY_SAME = frozenset("li dt dd tr td th option p".split())
 
@@ -53,13 +54,19 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # name, unwanted, region
+        self.open: list[tuple[str, bool, int, bool]] = []  # name, unwanted, region, inside main content
+        self.names: Counter[str] = Counter()  # of open elements
         self.text: list[str] = []
         self.tags = 0
         self.regions = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return (self.open[-1][1], self.open[-1][2]) if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
+
+    def _close(self) -> str:
+        name = self.open.pop()[0]
+        self.names[name] -= 1
+        return name
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -76,28 +83,26 @@ class _Lines(HTMLParser):
                 return
         self.end_line()
         if self.open and (self.open[-1][0] in _CLOSED_BY_BLOCK or tag == self.open[-1][0] and tag in _CLOSED_BY_SAME):
-            self.open.pop()
+            self._close()
         if tag in _VOID:
             return
-        unwanted, region = self._state()
+        unwanted, region, inside = self._state()
         if tag not in ("html", "body"):
-            inside = any(name in _MAIN for name, *_ in self.open)
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             unwanted = unwanted or tag in _ASIDE or tag == "header" and not inside or tag not in _MAIN and bool(_ASIDE_NAMES.search(names)) \
                 or tag in _MAIN and inside and bool(_ASIDE_NAMES.search(names)) or any(k == "hidden" for k, _ in attrs)
             if tag in _REGION and not inside:
                 self.regions += 1
                 region = self.regions
-        self.open.append((tag, unwanted, region))
+        self.open.append((tag, unwanted, region, inside or tag in _MAIN))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE and tag != "label":
             return
         self.end_line()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
+        while self.names[tag] and self._close() != tag:
+            pass
 
     def handle_data(self, data: str) -> None:
         if not self._state()[0]:
@@ -117,6 +122,10 @@ def extract(html: str) -> str:
     """The content lines of one page in order, joined by line ends."""
     parser = _Lines()
     parser.feed(html)
+    if html.rfind("<!--") > html.rfind("-->"):
+        parser.feed("<!---->")  # a comment left open reaches to the end of the page
+    if _OPEN_TAG.match(parser.rawdata):
+        parser.reset()  # the page ends inside a tag, which is no text
     parser.close()
     parser.end_line()
     if not parser.lines:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import pytest
 
@@ -30,6 +31,15 @@ def test_main_text_leaves_out_the_rest():
     assert main_text.extract(page) == "A & B\nFirst long paragraph of the article with many words.\nNo.\none\ntwo\nLast paragraph, also of some length."
     assert main_text.extract("") == main_text.extract("<nav>x</nav>") == ""
     assert main_text.extract("plain words") == "plain words"
+    assert main_text.extract("<div class='content no-sidebar'><p>Main words.</div><div class='right-sidebar'>Other</div>") == "Main words."
+    assert main_text.extract("<p>Main words.<script><!-- x</script>") == main_text.extract("<p>Main words.<!-- left open <p>x") == main_text.extract("<p>Main words.<a href='x") == "Main words."
+
+
+@pytest.mark.parametrize("piece", ["<div>x ", "</section><div>", "<ul><li>x", "<!--", "<", "<a b='"])
+def test_broken_pages_take_time_in_proportion(piece):
+    started = time.process_time()
+    main_text.extract(piece * 50_000)
+    assert time.process_time() - started < 20
 
 
 def test_seeds_equal_plain_patterns():
