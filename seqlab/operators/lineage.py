@@ -178,24 +178,15 @@ SEQ_MEASURES = (
 )
 
 
-def final_outputs(cat: Catalog) -> DataFrame:
-    """Distinct (run_idx, seq_idx, rawdata_path_idx) of final raw data whose
-    seq exists, with the storage location and the seq's counters.
-
-    The seq join comes first; its shuffle on seq_idx already clusters the
-    de-duplication that follows, so the two share one exchange.  Locations and
-    counters are functions of their path and seq ids, so de-duplicating whole
-    rows keeps one row per (run, seq, path).
-    """
-    rd = cat.rawdata.filter(F.col("rawdata_group.is_final") == 1).select(
+def final_rawdata(cat: Catalog) -> DataFrame:
+    """(run_idx, seq_idx, rawdata_path_idx) of final raw data with the storage
+    location; rows may repeat."""
+    return cat.rawdata.filter(F.col("rawdata_group.is_final") == 1).select(
         F.col("fk_run_idx").alias("run_idx"), F.col("fk_seq_idx").alias("seq_idx"),
         F.col("rawdata_path.idx").alias("rawdata_path_idx"),
         F.col("rawdata_path.server_ip").alias("server_ip"),
         F.col("rawdata_path.path").alias("path"),
     )
-    seq = cat.seq.select(F.col("idx").alias("seq_idx"), *SEQ_MEASURES,
-                         F.col("created_at").alias("seq_created_at"))
-    return rd.join(seq, "seq_idx").distinct()
 
 
 def final_output_keys(cat: Catalog) -> DataFrame:
@@ -208,14 +199,6 @@ def final_output_keys(cat: Catalog) -> DataFrame:
     return rd.join(seqs, "seq_idx", "left_semi").distinct()
 
 
-def eligible_runs(cat: Catalog) -> DataFrame:
-    """Run outputs a report may count: (run_idx, run_group_idx, seq_idx,
-    rawdata_path_idx) for runs in use, on flow cells whose status is set and
-    not failed, with final raw data of an existing seq."""
-    return eligible_run_groups(cat).select("run_idx", "run_group_idx") \
-        .join(final_output_keys(cat), "run_idx")
-
-
 def library_dimension(cat: Catalog) -> DataFrame:
     """Library attributes used by the roll-ups, with its distinct starters
     (NULL counted as one) and their number as ``weight``."""
@@ -228,16 +211,18 @@ def library_dimension(cat: Catalog) -> DataFrame:
     ).filter(F.col("weight") > 0)
 
 
-def _fact_core(cat: Catalog, attributes: bool = True) -> DataFrame:
-    outputs = final_outputs(cat) if attributes else final_output_keys(cat)
-    run_groups = eligible_run_groups(cat)
-    if not attributes:
-        run_groups = run_groups.select("run_idx", "run_group_idx")
-    return (
-        group_library_runs(cat)
-        .join(run_groups, "run_idx")
-        .join(outputs, "run_idx")
-    )
+def _fact_core(cat: Catalog) -> DataFrame:
+    """The facts before their starters, with every attribute a roll-up may read.
+
+    Raw data meets the groups' runs first, so only outputs of those runs are
+    looked up among all seqs.  Locations and counters are functions of their
+    path and seq ids, so de-duplicating whole rows keeps one row per (group,
+    library, run, seq, path); the seq join's shuffle already clusters them.
+    """
+    seq = cat.seq.select(F.col("idx").alias("seq_idx"), *SEQ_MEASURES,
+                         F.col("created_at").alias("seq_created_at"))
+    outputs = group_library_runs(cat).join(final_rawdata(cat), "run_idx").join(seq, "seq_idx")
+    return outputs.distinct().join(eligible_run_groups(cat), "run_idx")
 
 
 def rollup_facts(cat: Catalog) -> DataFrame:
@@ -267,7 +252,10 @@ def library_attributes(cat: Catalog) -> DataFrame:
 def run_facts(cat: Catalog) -> DataFrame:
     """One row per distinct (g, library, run group, run, seq, path, starter)."""
     starters = library_dimension(cat).select("library_idx", "starters")
-    return _fact_core(cat, attributes=False).join(starters, "library_idx").select(
+    keys = group_library_runs(cat) \
+        .join(eligible_run_groups(cat).select("run_idx", "run_group_idx"), "run_idx") \
+        .join(final_output_keys(cat), "run_idx")
+    return keys.join(starters, "library_idx").select(
         G, "library_idx", "run_group_idx", "run_idx", "seq_idx", "rawdata_path_idx",
         F.explode("starters").alias("started_by"),
     )

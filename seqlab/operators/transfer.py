@@ -22,6 +22,8 @@ from seqlab.functions.text import location_path, shell_word, strip_carriage_retu
 from seqlab.operators.ordering import number_rows
 
 STEP_COLUMNS = ["manifest", "line_no", "kind", "sample_id", "source", "target"]
+#: Parts into which the files of a folder are dealt by name, so that a folder holding most files is many join keys.
+FOLDER_PARTS = 64
 RSYNC = "rsync -PLrvh --progress --partial"
 
 
@@ -165,12 +167,15 @@ def match_files(steps: DataFrame, files: DataFrame, suffix: str = ".gz") -> Data
     starting with the sample id and ending with ``suffix`` (case matters).
 
     The prefix test becomes an equi-join: every file is cut to each id length
-    that occurs among the steps of its directory.
+    that occurs among the steps of its directory.  Those lengths are few; they
+    are repeated for each part of the folder's files.
     """
     id_lengths = steps.groupBy(F.col("path").alias("directory")).agg(
-        F.collect_set(F.length("sample_id")).alias("lengths"))
+        F.collect_set(F.length("sample_id")).alias("lengths")) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FOLDER_PARTS - 1))))
     candidates = files.filter(F.col("name").endswith(suffix)) \
-        .join(id_lengths, "directory") \
+        .withColumn("part", F.pmod(F.hash("name"), F.lit(FOLDER_PARTS))) \
+        .join(id_lengths, ["directory", "part"]) \
         .select("directory", "name", "size", F.explode("lengths").alias("len")) \
         .filter(F.length("name") >= F.col("len")) \
         .withColumn("prefix", F.col("name").substr(F.lit(1), F.col("len")))

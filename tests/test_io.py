@@ -202,3 +202,15 @@ def test_discover_manifests_lists_every_match(spark):
         _write_manifest(folder, name, [["h", "h", "h"]])
     found = {r.manifest for r in discover_manifests(spark, folder, "delivery").collect()}
     assert found == {"delivery_1.csv", "delivery_2.xlsx"}
+
+
+def test_files_of_one_large_folder_match_in_parts(spark):
+    """A folder that holds nearly all files is joined by several keys and loses no match."""
+    files = [("/backlog", f"S{i}_{lane}.fastq.gz", i) for i in range(300) for lane in (1, 2)] + [("/other", "S7_1.fastq.gz", 1)]
+    steps = spark.createDataFrame([("m", "S7", "/backlog"), ("m", "S29_", "/backlog"), ("m", "S7", "/other"), ("m", "T", "/none")],
+                                  "manifest string, sample_id string, path string")
+    matched = transfer.match_files(steps, spark.createDataFrame(files, "directory string, name string, size long"))
+    expected = sorted((s, d, n) for s, p in (("S7", "/backlog"), ("S29_", "/backlog"), ("S7", "/other")) for d, n, _ in files if d == p and n.startswith(s))
+    assert sorted((r.sample_id, r.directory, r.name) for r in matched.collect()) == expected
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert any("Join Inner" in line and "part#" in line for line in plan.splitlines())
