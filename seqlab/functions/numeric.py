@@ -97,11 +97,6 @@ def ratio(num: Column, den: Column, scale: int, mode: str = "truncate",
     return place_decimal(q, scale, precision)
 
 
-def round_half_up(col: Column, scale: int) -> Column:
-    """Round a decimal half away from zero (Spark's decimal ``round``)."""
-    return F.round(col, scale)
-
-
 def format_fixed(col: Column, places: int = 2) -> Column:
     """Text with comma thousands and exactly ``places`` decimals, halves away
     from zero: 1234.505 -> '1,234.51', 0.125 -> '0.13', 0 -> '0.00'.

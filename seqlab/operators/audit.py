@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from seqlab.functions.numeric import gigabases
 from seqlab.functions.text import FAIL, PASS, normalise_layout
-from seqlab.operators.lineage import G, run_facts
+from seqlab.operators.lineage import G, eligible_run_groups, final_rawdata, group_library_runs, run_facts
 from seqlab.operators.report import delivery_lines
 from seqlab.sources.catalog import Catalog
-from seqlab.sources.schemas import CATALOG_SCHEMAS
+from seqlab.sources.schemas import CATALOG_SCHEMAS, ENTITY_TABLES
 
 KEY = [G, "library_idx"]
 MICROS_PER_DAY = 86_400_000_000
@@ -28,12 +28,22 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     """One row for a table: rows, rows with a NULL first column, rows whose
     first-column value repeats (all of them), and rows equal to an earlier row.
 
-    Whole rows are grouped once (map-side combined, so repeated rows shrink
-    before the shuffle); the key counts come from that smaller result, and a
-    final global aggregation always yields one row, an empty table included."""
+    Entity tables are counted by key alone, and whole rows are compared only
+    where a key repeats.  In link tables keys repeat as a rule, so there whole
+    rows are grouped once, combined map-side, and the key counts come from
+    that smaller result.  A final global aggregation always yields one row, an
+    empty table included."""
     first = df.columns[0]
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    keys = rows.groupBy(first).agg(F.sum("_n").alias("_k"), F.sum(F.col("_n") - 1).alias("_rep"))
+    if name in ENTITY_TABLES:
+        keys = df.groupBy(first).agg(F.count(F.lit(1)).alias("_k"))
+        again = keys.filter(F.col("_k") > 1).select(F.col(first).alias("_again"))
+        rows = df.join(again, F.col(first).eqNullSafe(F.col("_again")), "left_semi") \
+            .groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("_rep"))
+        keys = keys.withColumn("_rep", F.lit(0)).unionByName(
+            rows.select(first, F.lit(0).alias("_k"), "_rep"))
+    else:
+        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        keys = rows.groupBy(first).agg(F.sum("_n").alias("_k"), F.sum(F.col("_n") - 1).alias("_rep"))
     return keys.agg(
         F.sum("_k").alias("row_count"),
         F.sum(F.when(F.col(first).isNull(), F.col("_k"))).alias("null_key_rows"),
@@ -113,9 +123,10 @@ def double_counted_seq(cat: Catalog) -> DataFrame:
     facts = run_facts(cat)
     counted = facts.groupBy(G, "library_idx", "seq_idx").agg(
         F.count(F.lit(1)).alias("facts"),
-        F.count_distinct("rawdata_path_idx").alias("paths"),
-        F.count_distinct("run_group_idx").alias("flow_cells"),
-        (F.count_distinct("started_by")
+        # A seq has few of each; several distinct counts would copy every fact.
+        F.size(F.collect_set("rawdata_path_idx")).alias("paths"),
+        F.size(F.collect_set("run_group_idx")).alias("flow_cells"),
+        (F.size(F.collect_set("started_by"))
          + F.max(F.col("started_by").isNull().cast("int"))).alias("starters"),
     ).filter(F.col("facts") > 1)
     seq = cat.seq.select(F.col("idx").alias("seq_idx"), "totalbases")
@@ -201,33 +212,32 @@ def group_qc_overview(rolled: DataFrame) -> DataFrame:
         (F.col("passed").cast("double") / F.col("libraries").cast("double")).alias("pass_share"))
 
 
-def yield_shortfall(yields: DataFrame, cat: Catalog) -> DataFrame:
+def _shortfall(ordered: Column, real: Column) -> Column:
+    """Gigabases ordered but not delivered; NULL if there are none or either is unknown."""
+    # DECIMAL(28, 9) on both sides keeps the difference exact; wider
+    # operands would make Spark drop a digit of scale.
+    return F.when(ordered > real, (ordered.cast(DecimalType(28, 9)) - real.cast(DecimalType(28, 9)))
+                  .cast(DecimalType(38, 9)))
+
+
+def yield_shortfall(sums: DataFrame) -> DataFrame:
     """(group, library) whose ordered output exceeds the gigabases delivered,
     with the exact shortfall."""
-    lib = cat.library.select(F.col("idx").alias("library_idx"), "library_output")
-    real = gigabases(F.col("totalbases"))
-    out = yields.join(lib, "library_idx").select(
-        G, "library_idx", "library_output", real.alias("real_gigabases"))
-    return out.filter(F.col("real_gigabases").isNotNull() & F.col("library_output").isNotNull()
-                      & (F.col("library_output") > F.col("real_gigabases"))).select(
-        G, "library_idx", "library_output", "real_gigabases",
-        # DECIMAL(28, 9) on both sides keeps the difference exact; wider
-        # operands would make Spark drop a digit of scale.
-        (F.col("library_output").cast(DecimalType(28, 9))
-         - F.col("real_gigabases").cast(DecimalType(28, 9))).cast(DecimalType(38, 9))
-        .alias("shortfall"))
-
-
-def resequencing_candidates(verdicts: DataFrame, shortfalls: DataFrame) -> DataFrame:
-    """(group, library) that failed QC or fall short of the ordered output."""
-    failed = verdicts.filter(F.col("qc_result") == FAIL).select(
-        *KEY, F.lit(True).alias("failed_qc"))
-    short = shortfalls.select(*KEY, "shortfall")
-    both = failed.join(short, KEY, "full")
-    failed_qc = F.coalesce(F.col("failed_qc"), F.lit(False))
-    reason = F.when(failed_qc & F.col("shortfall").isNotNull(), F.lit("both")) \
-        .when(failed_qc, F.lit("quality")).otherwise(F.lit("yield"))
-    return both.select(*KEY, failed_qc.alias("failed_qc"), "shortfall", reason.alias("reason"))
+    out = sums.select(*KEY, "library_output", gigabases(F.col("totalbases")).alias("real_gigabases"))
+    return out.withColumn("shortfall", _shortfall(F.col("library_output"), F.col("real_gigabases"))) \
+        .filter(F.col("shortfall").isNotNull())
+
+
+def resequencing_candidates(rolled: DataFrame) -> DataFrame:
+    """(group, library) that failed QC or fall short of the ordered output,
+    both read from the same row of the roll-up."""
+    flagged = rolled.select(
+        *KEY, F.coalesce(F.col("qc_result") == FAIL, F.lit(False)).alias("failed_qc"),
+        _shortfall(F.col("library_output"), gigabases(F.col("totalbases"))).alias("shortfall"))
+    reason = F.when(F.col("failed_qc") & F.col("shortfall").isNotNull(), F.lit("both")) \
+        .when(F.col("failed_qc"), F.lit("quality")).otherwise(F.lit("yield"))
+    return flagged.filter(F.col("failed_qc") | F.col("shortfall").isNotNull()).select(
+        *KEY, "failed_qc", "shortfall", reason.alias("reason"))
 
 
 def pending_libraries(cat: Catalog) -> DataFrame:
@@ -263,8 +273,12 @@ def library_completion_lag(cat: Catalog) -> DataFrame:
 
 def approx_distinct_libraries_per_flow_cell(cat: Catalog, rsd: float = 0.01) -> DataFrame:
     """Per flow cell, an estimate of the distinct libraries with facts on it
-    (HyperLogLog++, combined map-side)."""
-    return run_facts(cat).groupBy("run_group_idx").agg(
+    (HyperLogLog++, combined map-side).  Repeats do not change it, so a run
+    only has to have some final output."""
+    seqs = cat.seq.select(F.col("idx").alias("seq_idx"))
+    with_output = final_rawdata(cat).select("run_idx", "seq_idx").join(seqs, "seq_idx", "left_semi")
+    runs = group_library_runs(cat).select("library_idx", "run_idx").join(with_output, "run_idx", "left_semi")
+    return runs.join(eligible_run_groups(cat).select("run_idx", "run_group_idx"), "run_idx").groupBy("run_group_idx").agg(
         F.approx_count_distinct("library_idx", rsd).cast("bigint").alias("libraries_estimate"))
 
 

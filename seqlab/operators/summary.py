@@ -207,14 +207,17 @@ def _first_level(items: DataFrame, measure_aggs=()) -> DataFrame:
         F.min("k").alias("k"), F.min("n").alias("n"), F.max("nul").alias("nul"), *measure_aggs)
 
 
-def library_lists(facts: DataFrame, libraries: DataFrame) -> DataFrame:
-    """The four ordered, distinct, comma-joined lists per (g, library).
+def library_lists(facts: DataFrame, libraries: DataFrame, kinds=LIST_KINDS) -> DataFrame:
+    """The ordered, distinct, comma-joined lists per (g, library).
 
-    Each fact yields four items; the first aggregation keeps each value's
-    smallest key, the second sorts the few distinct values of each list.
-    Empty lists are NULL.
+    Each fact yields one item for each of ``kinds``; the first aggregation
+    keeps each value's smallest key, the second sorts the few distinct values
+    of each list.  Empty lists, and those of other kinds, are NULL.
     """
-    items = facts.select(*KEY, F.explode(F.array(*_list_items(facts))).alias("it")) \
+    # The kit item is there for every fact, so it also keeps pairs whose other lists are empty.
+    wanted = [item for kind, item in zip(LIST_KINDS, _list_items(facts), strict=True)
+              if kind in kinds or kind == "kit_array"]
+    items = facts.select(*KEY, F.explode(F.array(*wanted)).alias("it")) \
         .select(*KEY, "it.*").filter(_keep_item())
     return _list_outputs(_first_level(items), libraries)
 

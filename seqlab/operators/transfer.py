@@ -191,11 +191,15 @@ def transfer_file_selection(records: DataFrame, listing: DataFrame,
                             suffix: str = ".gz") -> DataFrame:
     """Stored files each manifest's copy steps fetch, with their target name
     and whether another directory delivers the same target in that manifest."""
+    files = listing.select("directory", "name", "size")
+    return name_targets(match_files(copy_steps(records), files, suffix))
+
+
+def name_targets(matched: DataFrame) -> DataFrame:
+    """The file selection made of matched files, which may repeat."""
     # Repeated listing rows are copies, so de-duplicating the (far fewer)
     # matches replaces a shuffle of the whole listing.
-    files = listing.select("directory", "name", "size")
-    matched = match_files(copy_steps(records), files, suffix).distinct()
-    with_target = matched.withColumn(
+    with_target = matched.distinct().withColumn(
         "target_file", F.concat(F.lit("./"), F.col("sample_id"), F.lit("/"), F.col("name")))
     w = Window.partitionBy("manifest", "target_file")
     return with_target.withColumn(

@@ -1,13 +1,13 @@
 """Sequencing, catalog-health and QC-analytics jobs over a catalog location:
-each takes ``(spark, catalog_dir)`` and returns the job's DataFrame without
-running it."""
+each takes ``(spark, catalog_dir)`` and returns the job's DataFrame.  The two
+graph jobs run their rounds while it is built; the others run nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seqlab.operators import audit, graph, sequencing
-from seqlab.operators.lineage import G, library_attributes, rollup_facts
+from seqlab.operators.lineage import library_attributes, rollup_facts
 from seqlab.operators.summary import library_sums, quality_columns, yield_columns
 from seqlab.sources.catalog import load_catalog
 
@@ -108,17 +108,12 @@ def group_qc_overview(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def yield_shortfall(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Group-library pairs delivered less than the ordered output."""
-    cat = load_catalog(spark, catalog_dir)
-    return audit.yield_shortfall(_sums(cat).select(
-        G, "library_idx", "totalbases"), cat)
+    return audit.yield_shortfall(_sums(load_catalog(spark, catalog_dir)))
 
 
 def resequencing_candidates(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Group-library pairs that failed QC or fall short of the order."""
-    cat = load_catalog(spark, catalog_dir)
-    rolled = _rolled(cat)
-    shortfalls = audit.yield_shortfall(rolled.select(G, "library_idx", "totalbases"), cat)
-    return audit.resequencing_candidates(rolled, shortfalls)
+    return audit.resequencing_candidates(_rolled(load_catalog(spark, catalog_dir)))
 
 
 def pending_libraries(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Report jobs over a catalog location: each takes ``(spark, catalog_dir)``
-and returns the job's DataFrame without running it."""
+and returns the job's DataFrame.  Reports with row numbers run part of their
+work while it is built; the others run nothing."""
 
 from __future__ import annotations
 
@@ -61,24 +62,25 @@ def library_quality_verdict(spark: SparkSession, catalog_dir: str) -> DataFrame:
                     "q20_more_bases_rate_r2", "qc_result")
 
 
-def _lists(spark, catalog_dir):
+def _lists(spark, catalog_dir, *kinds):
     cat = load_catalog(spark, catalog_dir)
-    return summary.library_lists(lineage.rollup_facts(cat), lineage.library_attributes(cat))
+    return summary.library_lists(lineage.rollup_facts(cat), lineage.library_attributes(cat), kinds)
 
 
 def library_kit_and_lengths(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per group and library, the ordered distinct kits and read lengths."""
-    return _lists(spark, catalog_dir).select(G, "library_idx", "kit_array", "readlength_array")
+    return _lists(spark, catalog_dir, "kit_array", "readlength_array").select(
+        G, "library_idx", "kit_array", "readlength_array")
 
 
 def library_lane_labels(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per group and library, the ordered distinct flow-cell lane labels."""
-    return _lists(spark, catalog_dir).select(G, "library_idx", "fastqc_array")
+    return _lists(spark, catalog_dir, "fastqc_array").select(G, "library_idx", "fastqc_array")
 
 
 def library_rawdata_locations(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per group and library, the ordered distinct storage locations."""
-    return _lists(spark, catalog_dir).select(
+    return _lists(spark, catalog_dir, "rawdata_path_array").select(
         G, "library_idx", "rawdata_path_array", F.col("locations").cast("bigint").alias("locations"))
 
 

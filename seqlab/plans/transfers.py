@@ -1,5 +1,6 @@
 """Transfer-plan and storage jobs over a catalog location: each takes
-``(spark, catalog_dir)`` and returns the job's DataFrame without running it.
+``(spark, catalog_dir)`` and returns the job's DataFrame.  Transfer plans, whose
+lines are numbered, run part of their work while it is built.
 
 The plan parameters (login, transfer host and file suffix) are arguments of
 the operators; these jobs use the lab's defaults.

@@ -1,15 +1,10 @@
 """Shared pieces of the streaming jobs.
 
-Every streaming job here follows one pattern inside ``foreachBatch``:
-
-1. the micro-batch's rows are stored under ``<state>/<name>/batch_id=<id>``
-   with an overwrite of exactly that folder, so a batch replayed after a
-   restart replaces its own rows instead of adding them twice;
-2. the output partitions the batch touches (a manifest, or a bucket of group
-   and library keys) are recomputed from everything stored so far, using the
-   same batch operators as the one-shot jobs;
-3. those partitions are replaced with a dynamic partition overwrite, so other
-   partitions are untouched and a rerun replaces whole partitions.
+Inside ``foreachBatch`` a streaming job stores what a micro-batch adds (file
+matches, partial sums, manifest records) in folders named for the batch, with
+an overwrite of exactly those folders, so a batch replayed after a restart
+replaces its own rows instead of adding them twice.  Results are put together
+from the stored parts with the same operators as the one-shot jobs.
 
 The streaming query's own checkpoint records which input files were
 processed, so a restart neither skips nor repeats input.  State and output
@@ -62,9 +57,8 @@ def store_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def stored_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All rows stored so far by :func:`store_batch`, with their batch id."""
-    full = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())])
-    return spark.read.schema(full).parquet(folder)
+    """All rows stored so far, with their batch id; none if no batch has run."""
+    return read_partitioned(spark, folder, StructType(schema.fields + [StructField(BATCH_COLUMN, LongType())]))
 
 
 def replace_partitions(df: DataFrame, folder: str, partition_cols: list[str]) -> None:

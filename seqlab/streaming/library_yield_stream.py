@@ -2,11 +2,14 @@
 arrive as streams.
 
 A raw-data link and its seq may arrive in either order and days apart, so no
-row is ever dropped as too late: both streams are stored whole, and each
-micro-batch recomputes the totals of the (group, library) pairs whose runs
-the batch touches, from all rows stored so far.  The output table is
-partitioned by a hash bucket of the key, and only the buckets holding changed
-keys are rewritten, which is an upsert by key.
+row is ever dropped as too late: links and seqs are de-duplicated and joined
+as streams without a watermark, whose state Spark keeps between batches.  Each
+batch then costs what arrives: the outputs it completes are summed per group
+and library and stored under the batch's id, and reading the yield adds the
+partial sums up.
+
+The state grows with the links and seqs seen.  For long-running jobs choose
+the RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
@@ -14,100 +17,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DecimalType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
-from seqlab.operators.lineage import G, group_library_runs, library_attributes, rollup_facts
-from seqlab.operators.summary import library_sums, yield_columns
+from seqlab.operators.lineage import (
+    SEQ_MEASURES,
+    G,
+    eligible_run_groups,
+    final_rawdata,
+    group_library_runs,
+    library_attributes,
+)
+from seqlab.operators.summary import yield_columns
 from seqlab.sources.catalog import Catalog
 from seqlab.sources.schemas import RAWDATA, SEQ
-from seqlab.streaming.common import (
-    read_partitioned,
-    read_stream,
-    replace_partitions,
-    scratch_folder,
-    store_batch,
-    stored_rows,
-)
+from seqlab.streaming.common import read_stream, scratch_folder, store_batch, stored_rows
 
 KEY = [G, "library_idx"]
-BUCKETS = 64
-YIELD_SCHEMA = StructType([
+SUMS = ["totalbases", "totalreads", "planned_output"]
+PARTIAL_SCHEMA = StructType([
     StructField(G, LongType()), StructField("library_idx", LongType()),
     StructField("totalbases", LongType()), StructField("totalreads", LongType()),
-    StructField("planned_output", DecimalType(38, 4)), StructField("real_output", StringType()),
-    StructField("bucket", IntegerType()),
+    StructField("planned_output", DecimalType(38, 4)),
 ])
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("int")
-
-
 def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_dir: str,
           trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining ``<out_dir>/yield`` from streams of seq and rawdata
-    rows; the other catalog tables are read as they are."""
-    spark = cat.spark
-    seq_dir, rd_dir, out = f"{out_dir}/seq", f"{out_dir}/rawdata", f"{out_dir}/yield"
-    # Which runs feed which (group, library) depends on static tables only:
-    # materialise it once instead of in every micro-batch.
-    lineage_runs = group_library_runs(cat).checkpoint(eager=True)
-    tagged = seq_stream.select(F.lit("seq").alias("_kind"), F.struct(*SEQ.fieldNames()).alias("s"),
-                               F.lit(None).cast(RAWDATA).alias("r")) \
-        .unionByName(rawdata_stream.select(F.lit("rawdata").alias("_kind"),
-                                           F.lit(None).cast(SEQ).alias("s"),
-                                           F.struct(*RAWDATA.fieldNames()).alias("r")))
+    """Start keeping partial sums under ``<out_dir>/sums`` from streams of seq
+    and rawdata rows; the other catalog tables are read as they are at the start."""
+    # Which runs count for which (group, library) depends on static tables
+    # only: materialise it once instead of in every micro-batch.
+    runs = group_library_runs(cat).join(
+        eligible_run_groups(cat).select("run_idx", "run_group_idx", "planned_output"), "run_idx") \
+        .select(*KEY, "run_idx", "planned_output").checkpoint(eager=True)
+    links = final_rawdata(cat.with_tables(rawdata=rawdata_stream)).dropDuplicates()
+    # A seq loaded again with other counters is another output, as in the batch jobs.
+    seqs = seq_stream.select("idx", "created_at", *SEQ_MEASURES).dropDuplicates() \
+        .select(F.col("idx").alias("seq_idx"), "totalbases", "totalreads")
+    outputs = links.select("run_idx", "seq_idx").join(seqs, "seq_idx").drop("seq_idx")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch.filter(F.col("_kind") == "seq").select("s.*"), seq_dir, batch_id)
-        store_batch(batch.filter(F.col("_kind") == "rawdata").select("r.*"), rd_dir, batch_id)
-        seqs = stored_rows(spark, seq_dir, SEQ).drop("batch_id")
-        links = stored_rows(spark, rd_dir, RAWDATA).drop("batch_id")
-        new_seq_ids = batch.filter(F.col("_kind") == "seq").select(F.col("s.idx").alias("fk_seq_idx"))
-        touched_runs = batch.filter(F.col("_kind") == "rawdata").select(
-            F.col("r.fk_run_idx").alias("run_idx")).unionByName(
-            links.join(new_seq_ids, "fk_seq_idx", "left_semi").select(
-                F.col("fk_run_idx").alias("run_idx"))).distinct()
-        pairs = lineage_runs.join(touched_runs, "run_idx", "left_semi") \
-            .select(*KEY).distinct()
-        needed_runs = lineage_runs.join(pairs, KEY, "left_semi").select("run_idx")
-        links_needed = links.join(needed_runs.withColumnRenamed("run_idx", "fk_run_idx"),
-                                  "fk_run_idx", "left_semi")
-        live = cat.with_tables(seq=seqs, rawdata=links_needed)
-        sums = library_sums(rollup_facts(live), library_attributes(live))
-        fresh = yield_columns(sums).join(pairs, KEY, "left_semi") \
-            .select(*KEY, "totalbases", "totalreads", "planned_output", "real_output") \
-            .withColumn("bucket", _bucket())
-        buckets = fresh.select("bucket").distinct()
-        kept = read_partitioned(spark, out, YIELD_SCHEMA).join(buckets, "bucket", "left_semi") \
-            .join(fresh.select(*KEY), KEY, "left_anti")
-        merged = kept.unionByName(fresh.select(*[f.name for f in YIELD_SCHEMA.fields])) \
-            .checkpoint(eager=True)
-        replace_partitions(merged, out, ["bucket"])
+        sums = batch.join(runs, "run_idx").groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS])
+        store_batch(sums.select(*[F.col(f.name).cast(f.dataType) for f in PARTIAL_SCHEMA]),
+                    f"{out_dir}/sums", batch_id)
 
-    writer = tagged.writeStream.foreachBatch(update) \
+    writer = outputs.writeStream.foreachBatch(update) \
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def current_yield(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitioned(spark, f"{out_dir}/yield", YIELD_SCHEMA).drop("bucket")
+def current_yield(cat: Catalog, out_dir: str) -> DataFrame:
+    """The yield of every (group, library) from all partial sums so far, each
+    multiplied by the number of people who started the library."""
+    sums = stored_rows(cat.spark, f"{out_dir}/sums", PARTIAL_SCHEMA).groupBy(*KEY).agg(
+        *[F.sum(c).alias(c) for c in SUMS])
+    weights = library_attributes(cat).select("library_idx", "weight")
+    weighted = sums.join(weights, "library_idx").select(
+        *KEY, *[(F.col(c) * F.col("weight")).cast(PARTIAL_SCHEMA[c].dataType).alias(c) for c in SUMS])
+    return yield_columns(weighted)
 
 
 def run_from_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Stream the catalog's seq and rawdata tables through to the end and
-    return the maintained yield table."""
+    return the yield kept."""
     base = catalog_dir.rstrip("/")
     cat = Catalog(spark, base)
     out_dir = scratch_folder(spark, "library_yield_stream")
     query = start(cat, read_stream(spark, f"{base}/seq.parquet", SEQ),
                   read_stream(spark, f"{base}/rawdata.parquet", RAWDATA), out_dir)
     query.awaitTermination()
-    return current_yield(spark, out_dir)
+    return current_yield(cat, out_dir)

@@ -1,57 +1,39 @@
-"""Storage files matched against the current transfer plans while the
-storage listing arrives as a stream.
+"""Storage files matched against the transfer plans while the storage
+listing arrives as a stream.
 
-A new file can collide on a target name with a file matched earlier, so each
-micro-batch rebuilds the whole file selection of every manifest with a copy
-step into a directory the batch touches, from all listing rows so far, and
-replaces those manifests' partitions of the selection table.
+Each micro-batch matches only the files that arrive and stores the matches
+under the batch's id.  A new file can collide on a target name with one
+matched earlier, so collisions are worked out when the selection is read,
+from the matches alone; the listing itself is never read again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from seqlab.operators.transfer import copy_steps, transfer_file_selection
+from seqlab.operators.transfer import copy_steps, match_files, name_targets
 from seqlab.sources.catalog import Catalog
 from seqlab.sources.schemas import RAWDATA_FILE
-from seqlab.streaming.common import (
-    read_partitioned,
-    read_stream,
-    replace_partitions,
-    scratch_folder,
-    store_batch,
-    stored_rows,
-)
+from seqlab.streaming.common import read_stream, scratch_folder, store_batch, stored_rows
 
-SELECTION_SCHEMA = StructType([
-    StructField("sample_id", StringType()), StructField("directory", StringType()),
-    StructField("name", StringType()), StructField("target_file", StringType()),
-    StructField("size", LongType()), StructField("collides", BooleanType()),
-    StructField("manifest", StringType()),
+MATCH_SCHEMA = StructType([
+    StructField("manifest", StringType()), StructField("sample_id", StringType()),
+    StructField("directory", StringType()), StructField("name", StringType()),
+    StructField("size", LongType()),
 ])
-COLUMNS = ["manifest", "sample_id", "directory", "name", "target_file", "size", "collides"]
 
 
 def start(records: DataFrame, listing_stream: DataFrame, out_dir: str, suffix: str = ".gz",
           trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining ``<out_dir>/selection`` (partitioned by manifest)."""
-    spark = listing_stream.sparkSession
-    state = f"{out_dir}/listing"
+    """Start keeping the matches of listed files under ``<out_dir>/matches``."""
     # The manifests are static: materialise their copy steps once.
     steps = copy_steps(records).checkpoint(eager=True)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, state, batch_id)
-        touched_dirs = batch.select(F.col("directory").alias("path")).distinct()
-        manifests = steps.join(touched_dirs, "path", "left_semi").select("manifest").distinct()
-        listing = stored_rows(spark, state, RAWDATA_FILE).drop("batch_id")
-        mine = records.join(manifests, "manifest", "left_semi")
-        selection = transfer_file_selection(mine, listing, suffix)
-        replace_partitions(selection.select(*[f.name for f in SELECTION_SCHEMA.fields]),
-                           f"{out_dir}/selection", ["manifest"])
+        matched = match_files(steps, batch.select("directory", "name", "size"), suffix)
+        store_batch(matched.distinct(), f"{out_dir}/matches", batch_id)
 
     writer = listing_stream.writeStream.foreachBatch(update) \
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -59,12 +41,13 @@ def start(records: DataFrame, listing_stream: DataFrame, out_dir: str, suffix: s
 
 
 def current_selection(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitioned(spark, f"{out_dir}/selection", SELECTION_SCHEMA).select(*COLUMNS)
+    """The files to fetch so far, with their target names and collisions."""
+    return name_targets(stored_rows(spark, f"{out_dir}/matches", MATCH_SCHEMA).drop("batch_id"))
 
 
 def run_from_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Stream the catalog's storage listing through to the end against its
-    manifests and return the maintained selection."""
+    manifests and return the selection."""
     base = catalog_dir.rstrip("/")
     cat = Catalog(spark, base)
     out_dir = scratch_folder(spark, "rawdata_file_arrivals_stream")

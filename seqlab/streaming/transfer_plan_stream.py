@@ -5,12 +5,14 @@ directory steps of that id, so a manifest's line numbers are final only once
 all its records are in.  Each micro-batch therefore rebuilds the plans of the
 manifests it touches from all their records so far and replaces those
 manifests' partitions of the plan table; rejects go to a side table the same
-way.
+way.  Records are stored by manifest, so a batch reads only the folders of
+the manifests it touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -18,11 +20,11 @@ from seqlab.operators.transfer import STEP_COLUMNS, manifest_rejects, transfer_p
 from seqlab.sources.schemas import MANIFEST_RECORD
 from seqlab.sources.sinks import write_scripts
 from seqlab.streaming.common import (
+    BATCH_COLUMN,
     read_partitioned,
     read_stream,
     replace_partitions,
     scratch_folder,
-    store_batch,
     stored_rows,
 )
 
@@ -49,9 +51,12 @@ def start(records: DataFrame, out_dir: str, user: str, host: str, suffix: str =
     state = f"{out_dir}/records"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, state, batch_id)
-        touched = batch.select("manifest").distinct()
-        known = stored_rows(spark, state, MANIFEST_RECORD).drop("batch_id") \
+        # A replay of the same batch overwrites its own part of each manifest.
+        replace_partitions(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), state, ["manifest", BATCH_COLUMN])
+        # A record without a number is in no plan.  Being a filter, this also lets Spark
+        # skip the folders of other manifests.
+        touched = batch.filter(F.col("record_no") >= 0).select("manifest").distinct()
+        known = stored_rows(spark, state, MANIFEST_RECORD).drop(BATCH_COLUMN) \
             .join(touched, "manifest", "left_semi")
         plan = transfer_plan(known, user, host, suffix, with_commands=True) \
             .checkpoint(eager=True)

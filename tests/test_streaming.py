@@ -3,6 +3,7 @@ result exactly once."""
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
 from pyspark.sql import Window
@@ -29,6 +30,14 @@ def _split(df, folder, parts, order):
     return folder
 
 
+def _forget_last_batch(out):
+    """Make the next start run the last batch again, as after a crash between its output and its commit."""
+    commits = pathlib.Path(out, "_checkpoint", "commits")
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for path in (commits / str(last), commits / f".{last}.crc"):
+        path.unlink(missing_ok=True)
+
+
 def test_transfer_plan_stream_in_batches_and_restart(spark, small_dir):
     cat = load_catalog(spark, small_dir)
     staged = _split(cat.manifest_record, tempfile.mkdtemp(prefix="run-stage-"), 4,
@@ -53,12 +62,19 @@ def test_library_yield_stream_late_rows(spark, small_dir):
     # Raw-data links arrive in reverse order, so many come before their seq.
     rd_src = _split(cat.rawdata, tempfile.mkdtemp(prefix="run-rd-"), 3,
                     ["created_at", "fk_seq_idx"])
+    src = tempfile.mkdtemp(prefix="run-src-")
     out = tempfile.mkdtemp(prefix="run-out-")
-    q = library_yield_stream.start(
-        cat, read_stream(spark, seq_src, SEQ, max_files_per_trigger=1),
-        read_stream(spark, rd_src, RAWDATA, max_files_per_trigger=1), out)
-    q.awaitTermination()
-    got = spark_rows(library_yield_stream.current_yield(spark, out))
+    # The job stops after two of three parts and starts again, running its last batch twice.
+    for seq_part, rd_part in ((0, 2), (1, 1), (2, 0)):
+        spark.read.parquet(f"{seq_src}/chunk{seq_part:03d}").write.parquet(f"{src}/seq/chunk{seq_part:03d}")
+        spark.read.parquet(f"{rd_src}/chunk{rd_part:03d}").write.parquet(f"{src}/rd/chunk{rd_part:03d}")
+        if seq_part:
+            library_yield_stream.start(
+                cat, read_stream(spark, f"{src}/seq", SEQ, max_files_per_trigger=1),
+                read_stream(spark, f"{src}/rd", RAWDATA, max_files_per_trigger=1), out).awaitTermination()
+        if seq_part == 1:
+            _forget_last_batch(out)
+    got = spark_rows(library_yield_stream.current_yield(cat, out))
     want = spark_rows(reporting.library_yield(spark, small_dir))
     assert got == want
 
@@ -68,9 +84,10 @@ def test_file_arrivals_stream(spark, small_dir):
     src = _split(cat.rawdata_file, tempfile.mkdtemp(prefix="run-files-"), 3,
                  ["modified_at", "directory", "name"])
     out = tempfile.mkdtemp(prefix="run-out-")
-    q = rawdata_file_arrivals_stream.start(
-        cat.manifest_record, read_stream(spark, src, RAWDATA_FILE, max_files_per_trigger=1), out)
-    q.awaitTermination()
+    for _ in range(2):  # the second start runs the last batch again
+        rawdata_file_arrivals_stream.start(
+            cat.manifest_record, read_stream(spark, src, RAWDATA_FILE, max_files_per_trigger=1), out).awaitTermination()
+        _forget_last_batch(out)
     got = spark_rows(rawdata_file_arrivals_stream.current_selection(spark, out))
     want = spark_rows(transfer.transfer_file_selection(cat.manifest_record, cat.rawdata_file))
     assert got == want
@@ -88,6 +105,6 @@ def test_library_yield_stream_repeated_links_add_once(spark, small_dir):
         cat, read_stream(spark, seq_src, SEQ, max_files_per_trigger=1),
         read_stream(spark, rd_src, RAWDATA, max_files_per_trigger=1), out)
     q.awaitTermination()
-    got = spark_rows(library_yield_stream.current_yield(spark, out))
+    got = spark_rows(library_yield_stream.current_yield(cat, out))
     want = spark_rows(reporting.library_yield(spark, small_dir))
     assert got == want
