@@ -57,6 +57,10 @@ class Catalog:
         merged.update(tables)
         return Catalog(self.spark, self.location, self.fmt, self.options, merged)
 
+    def given(self) -> list[str]:
+        """Names of the tables opened or given so far."""
+        return list(self._tables)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in CATALOG_SCHEMAS:
             return self.table(name)

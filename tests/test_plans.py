@@ -26,12 +26,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything checkpointed during a test: a plan after a
+    checkpoint no longer shows what came before it."""
+    seen = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def recorded(df, *args, **kwargs):
+        seen.append(_plan(df))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return seen
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
-def test_no_udf_no_cartesian(spark, small_dir, job):
-    plan = _plan(job(spark, small_dir))
+def test_no_udf_no_cartesian(spark, small_dir, plans, job):
+    plans.append(_plan(job(spark, small_dir)))
+    assert any("FileScan parquet" in plan for plan in plans)
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython", "PythonUDF"):
-        assert bad not in plan, bad
+        assert not any(bad in plan for plan in plans), bad
 
 
 def test_filters_reach_the_scans(spark, small_dir):
