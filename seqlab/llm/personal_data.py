@@ -23,8 +23,10 @@ from seqlab.session import checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone", "id")
 CONFIDENCE = 0.8
-#: A pattern needs this many occurrences before identifiers, and this share of all of them; that bounds how many there can be.
-LEAST_SUPPORT, SUPPORT_SHARE = 5, 1e-3
+#: A pattern needs this many occurrences before identifiers.
+LEAST_SUPPORT = 5
+#: So many patterns are counted in one reading of the texts; more take further readings.
+COUNTED_AT_ONCE = 1_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: Possessive repeats and look-behinds keep every search linear; they match the same as the plain forms.
@@ -118,25 +120,32 @@ def _edges(texts: DataFrame) -> DataFrame:
     return found.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
 
 
-def _pattern_key(pattern: str) -> int:
-    """The hash that ``_occurrences`` gives to the same words."""
-    data = np.frombuffer(pattern.encode(), np.uint8)
-    starts, ends, _ = word_bounds(data, np.array([0, len(data)]), NOT_ALPHANUMERIC)
-    return int(run_hashes(word_hashes(data, starts, ends), len(starts))[0])
+def _pattern_keys(patterns: pa.ChunkedArray) -> np.ndarray:
+    """The hashes that ``_occurrences`` gives to the same one or two words."""
+    data, offsets = utf8(patterns)
+    keys = [np.zeros(0, np.uint64)]
+    for a, b in slices(offsets):
+        part = data[offsets[a]:offsets[b]]
+        starts, ends, first = word_bounds(part, offsets[a:b + 1] - offsets[a], NOT_ALPHANUMERIC)
+        words = word_hashes(part, starts, ends)
+        single, double = run_hashes(words, 1), np.append(run_hashes(words, 2), np.uint64(0))
+        keys.append(np.where(np.diff(first) == 1, single[first[:-1]], double[first[:-1]]))
+    return np.concatenate(keys)
 
 
-def _occurrences(texts: DataFrame, patterns: list[str]) -> DataFrame:
-    """How often the words of each pattern occur at all."""
-    keys = np.array([_pattern_key(p) for p in patterns], np.uint64)
+def _occurrences(texts: DataFrame, patterns: pa.ChunkedArray) -> DataFrame:
+    """How often the words of each pattern occur at all; patterns that never do are left out."""
+    keys = _pattern_keys(patterns)
     order = np.argsort(keys)
-    shared = texts.sparkSession.sparkContext.broadcast((keys[order], [patterns[k] for k in order]))
+    shared = texts.sparkSession.sparkContext.broadcast((keys[order], patterns.combine_chunks().take(pa.array(order))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, names = shared.value
-        counts = np.zeros(len(keys) + 1, np.int64)
+        counts = np.zeros(len(keys), np.int64)
         #: Most words are no pattern; their low bits already tell.
-        maybe = np.zeros(1 << 16, bool)
-        maybe[keys & np.uint64(0xFFFF)] = True
+        low = np.uint64((1 << max(16, (8 * len(keys)).bit_length())) - 1)
+        maybe = np.zeros(int(low) + 1, bool)
+        maybe[keys & low] = True
         for batch in batches:
             data, offsets = utf8(batch.column(0))
             for a, b in slices(offsets):
@@ -145,29 +154,40 @@ def _occurrences(texts: DataFrame, patterns: list[str]) -> DataFrame:
                 words = word_hashes(part, starts, ends)
                 for length in (1, 2):
                     runs = run_hashes(words, length)
-                    runs = runs[maybe[runs & np.uint64(0xFFFF)]]
+                    runs = runs[maybe[runs & low]]
                     at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
-                    counts += np.bincount(at[keys[at] == runs], minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(counts[:-1])], names=["pattern", "occurrences"])
-
-    return texts.mapInArrow(run, "pattern string, occurrences bigint").groupBy("pattern").agg(F.sum("occurrences").alias("occurrences"))
-
-
-def learn_patterns(documents: DataFrame, text_col: str = "text", turns: int = 3, confidence: float = CONFIDENCE) -> list[str]:
+                    found, times = np.unique(at[keys[at] == runs], return_counts=True)
+                    counts[found] += times
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([names.take(pa.array(found)).cast(pa.string()), pa.array(counts[found])], names=["pattern", "occurrences"])
+
+    counted = texts.mapInArrow(run, "pattern string, occurrences bigint").groupBy("pattern").agg(F.sum("occurrences").alias("occurrences")).checkpoint()
+    shared.destroy()
+    return counted
+
+
+def _reliable(texts: DataFrame, edges: DataFrame, confidence: float, at_once: int) -> DataFrame:
+    """Patterns with enough support that lead to identifiers often enough to become sure, with their ``occurrences``."""
+    support = edges.groupBy("pattern").agg(F.sum("times").alias("support")).where(F.col("support") >= LEAST_SUPPORT).checkpoint()
+    blocks = -(-support.count() // at_once)
+    reliable = support.select("pattern", F.col("support").alias("occurrences")).limit(0)
+    for k in range(blocks):
+        part = support.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == k)
+        patterns = part.select("pattern").toArrow()["pattern"]
+        if len(patterns):
+            #: Of a very long word only the end is a pattern, which never occurs as a word.
+            counted = part.join(_occurrences(texts, patterns), "pattern", "left").withColumn("occurrences", F.coalesce("occurrences", "support"))
+            reliable = reliable.unionByName(counted.where(F.col("support") >= confidence * F.col("occurrences")).select("pattern", "occurrences"))
+    return reliable.checkpoint()
+
+
+def learn_patterns(documents: DataFrame, text_col: str = "text", turns: int = 3, confidence: float = CONFIDENCE,
+                   at_once: int = COUNTED_AT_ONCE) -> list[str]:
     """Contexts that lead to identifiers at least ``confidence`` of the time, learnt from all documents."""
     checkpoint_dir(documents.sparkSession)
     texts = documents.select(text_col)
     edges = _edges(texts).checkpoint()
-    support = edges.groupBy("pattern").agg(F.sum("times").alias("support"), F.max("seed").alias("seeded"))
-    total = edges.agg(F.sum("times")).first()[0] or 0
-    least = max(LEAST_SUPPORT, int(SUPPORT_SHARE * total))
-    supported = [r.pattern for r in support.where(F.col("support") >= least).select("pattern").collect()]
-    if not supported:
-        return []
-    sure = support.where(F.col("support") >= least).join(_occurrences(texts, supported), "pattern")
-    #: A pattern that mostly leads elsewhere can never become sure.
-    sure = sure.where(F.col("support") >= confidence * F.col("occurrences")).select("pattern", "occurrences").checkpoint()
-    graph = edges.join(sure, "pattern")
+    graph = edges.join(_reliable(texts, edges, confidence, at_once), "pattern")
     instances = graph.select("instance", F.col("seed").cast("double").alias("sureness")).groupBy("instance").agg(F.max("sureness").alias("sureness"))
     patterns = None
     for _ in range(turns):

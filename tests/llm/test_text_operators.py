@@ -61,6 +61,18 @@ def test_contexts_find_unseen_identifiers(spark):
     assert personal_data.learn_patterns(docs.limit(0)) == []
 
 
+def test_contexts_stay_known_among_many_other_numbers(spark):
+    #: Log lines and identifiers are made up for the test.
+    rows = [f"Some words and then passport holder 10.0.{i}.7 and more" for i in range(30)] + ["my passport holder ZX99887-1 here"]
+    rows += ["\n".join(f"worker wrote block {1_000_000 + 500 * i + k}" for k in range(500)) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert "passport holder" in patterns
+    assert personal_data.learn_patterns(docs, at_once=2) == patterns
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs, patterns).collect()}
+    assert spans[30] == [("id", 19, 28)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://x/{i}", f"<p>{i % 7}</p>" * 200) for i in range(60)] + [(70, None, None), (71, "u\r\nX: y", "é"), (72, "u", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
