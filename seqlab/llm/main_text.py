@@ -5,7 +5,9 @@ heading, list item, ...) makes one line with a text-to-tag ratio.  The ratios
 are smoothed with a Gaussian over neighbouring lines, and lines above a
 threshold seed the content.  Lines belong to regions, the elements that hold
 them; a region with enough text in seeding lines is content as a whole, so
-short paragraphs between long ones stay.  Menus, footers, adverts, forms,
+short paragraphs between long ones stay.  So is all else under the element round
+it, as articles may lie in several sections of any length; next to an <article>
+or <main> only further ones count.  Menus, footers, adverts, forms,
 comments and the like never take part.
 """
 
@@ -54,18 +56,22 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int, bool]] = []  # name, unwanted, region, inside main content
+        self.open: list[tuple[str, bool, int, bool, int]] = []  # name, unwanted, region, inside main content, element
         self.names: Counter[str] = Counter()  # of open elements
         self.text: list[str] = []
         self.tags = 0
-        self.regions = 0
+        self.extents = [[0, 0]]  # first line of each element and the one after its last; element 0 is the page
+        self.parents = [0]  # of each element
+        self.regions = [0]  # the element of each
+        self.main: set[int] = set()  # regions that are main content by name
 
     def _state(self) -> tuple[bool, int, bool]:
-        return self.open[-1][1:] if self.open else (False, 0, False)
+        return self.open[-1][1:4] if self.open else (False, 0, False)
 
     def _close(self) -> str:
-        name = self.open.pop()[0]
+        name, *_, element = self.open.pop()
         self.names[name] -= 1
+        self.extents[element][1] = len(self.lines)
         return name
 
     def end_line(self) -> None:
@@ -74,6 +80,20 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.text.clear()
 
+    def end_page(self) -> None:
+        self.end_line()
+        while self.open:
+            self._close()
+        self.extents[0][1] = len(self.lines)
+
+    def around(self, region: int) -> list[int]:
+        """The lines of the nearest element that holds more than the region."""
+        element = self.regions[region]
+        own = self.extents[element]
+        while element and self.extents[element] == own:
+            element = self.parents[element]
+        return self.extents[element]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in _INLINE:
@@ -92,9 +112,13 @@ class _Lines(HTMLParser):
             unwanted = unwanted or tag in _ASIDE or tag == "header" and not inside or tag not in _MAIN and bool(_ASIDE_NAMES.search(names)) \
                 or tag in _MAIN and inside and bool(_ASIDE_NAMES.search(names)) or any(k == "hidden" for k, _ in attrs)
             if tag in _REGION and not inside:
-                self.regions += 1
-                region = self.regions
-        self.open.append((tag, unwanted, region, inside or tag in _MAIN))
+                region = len(self.regions)
+                self.regions.append(len(self.extents))
+                if tag in _MAIN:
+                    self.main.add(region)
+        self.parents.append(self.open[-1][4] if self.open else 0)
+        self.open.append((tag, unwanted, region, inside or tag in _MAIN, len(self.extents)))
+        self.extents.append([len(self.lines), 0])
         self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -127,7 +151,7 @@ def extract(html: str) -> str:
     if _OPEN_TAG.match(parser.rawdata):
         parser.reset()  # the page ends inside a tag, which is no text
     parser.close()
-    parser.end_line()
+    parser.end_page()
     if not parser.lines:
         return ""
     ratios = smoothed_ratios(parser.lines)
@@ -138,7 +162,14 @@ def extract(html: str) -> str:
         seeding[line.region] += len(line.text) * bool(ratio >= threshold)
     largest = max(whole.values())
     chosen = {r for r in whole if 2 * seeding[r] >= whole[r] and 4 * whole[r] >= largest} or {max(whole, key=lambda r: (whole[r], -r))}
-    return "\n".join(x.text for x in parser.lines if x.region in chosen)
+    main = chosen & parser.main
+    beside = np.zeros(len(parser.lines) + 1, int)  # how many more elements round chosen regions begin than end at each line
+    for region in main or chosen:
+        first, end = parser.around(region)
+        beside[first] += 1
+        beside[end] -= 1
+    return "\n".join(x.text for x, held in zip(parser.lines, np.cumsum(beside[:-1]), strict=True)
+                     if x.region in chosen or held and (not main or x.region in parser.main))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

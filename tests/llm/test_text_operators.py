@@ -35,6 +35,16 @@ def test_main_text_leaves_out_the_rest():
     assert main_text.extract("<p>Main words.<script><!-- x</script>") == main_text.extract("<p>Main words.<!-- left open <p>x") == main_text.extract("<p>Main words.<a href='x") == "Main words."
 
 
+def test_main_text_keeps_short_sections():
+    long, short = "Words of the long section. " * 80, "A short section."
+    lines = [long.strip(), short]
+    for page in ("<div>{}</div><div>{}</div>", "<div id=page><section><p>{}</section><section><div><p>{}</div></section></div>",
+                 "<table><tr><td>{}<td>{}</table>", "<div><p>{}</p><div>{}</div></div>", "<article>{}</article><article>{}</article>"):
+        assert main_text.extract(f"<body><nav>Menu</nav>{page.format(long, short)}<footer>Owner</footer>").split("\n") == lines
+        assert main_text.extract(f"<body>{page.format(short, long)}").split("\n") == lines[::-1]
+    assert main_text.extract(f"<body><div>{short}</div><article>{long}</article>") == lines[0]
+
+
 @pytest.mark.parametrize("piece", ["<div>x ", "</section><div>", "<ul><li>x", "<!--", "<", "<a b='"])
 def test_broken_pages_take_time_in_proportion(piece):
     started = time.process_time()
