@@ -165,20 +165,22 @@ def _combined(frame: DataFrame, scans: list, schema: StructType) -> DataFrame:
         one = frame.select("_row", "_text").mapInArrow(
             scan, "_row bigint, " + _MATCH)
         found = one if found is None else found.unionByName(one)
-    merged = found.groupBy("_row").agg(
-        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"),
-        F.flatten(F.collect_list("spans")).alias("spans"),
+    run = F.zip_with("hits", "spans", lambda hit, span: F.struct(*(hit[c].alias(c) for c in ("first", "last")), *(span[c].alias(c) for c in ("start", "end"))))
+    merged = found.withColumn("runs", run).groupBy("_row").agg(
+        F.max("n_words").alias("n_words"), F.flatten(F.collect_list("runs")).alias("runs"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    merged = merged.withColumns({"hits": _merge_runs("hits", "first", "last", 1), "spans": _merge_runs("spans", "start", "end", 0)})
+    ends = lambda low, high: F.transform("runs", lambda r: F.struct(r[low].alias(low), r[high].alias(high)))
+    merged = merged.withColumn("runs", _merge_runs("runs")).withColumns({"hits": ends("first", "last"), "spans": ends("start", "end")})
     return frame.drop("_text").join(merged, "_row").select(*schema.names)
 
 
-def _merge_runs(name: str, low: str, high: str, gap: int):
-    """Overlapping or adjoining runs of an array column joined into one each."""
+def _merge_runs(name: str):
+    """Runs of an array column whose words overlap or adjoin joined into one each, with their characters."""
     def step(done, run):
         last = F.element_at(done, -1)
-        joined = F.struct(last[low].alias(low), F.greatest(last[high], run[high]).alias(high))
-        return F.when((F.size(done) > 0) & (run[low] <= F.try_element_at(done, F.lit(-1))[high] + gap),
+        joined = F.struct(last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"),
+                          last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
+        return F.when((F.size(done) > 0) & (run["first"] <= F.try_element_at(done, F.lit(-1))["last"] + 1),
                       F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))).otherwise(F.concat(done, F.array(run)))
     ordered = F.array_sort(F.col(name))
     return F.aggregate(ordered, F.slice(ordered, 1, 0), step)

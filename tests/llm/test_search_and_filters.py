@@ -98,3 +98,11 @@ def test_contaminated_documents_go(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
     assert drop_contaminated(docs.limit(0), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_adjoining_passages_make_one_span_with_any_number_of_automata(spark):
+    words = [f"w{k}" for k in range(80)]
+    docs = spark.createDataFrame([(1, "before, " + ", ".join(words) + "; after"), (2, "nothing"), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(f"i{k}", " ".join(words[k:k + 5])) for k in range(0, 80, 5)], "item_id string, text string")
+    one, many = (sorted(find_contamination(docs, items, automaton_chars=n).collect(), key=lambda r: r.doc_id) for n in (4_000_000, 1_000))
+    assert one == many and [tuple(s) for s in one[0].spans] == [(8, 8 + len(", ".join(words)))]
