@@ -2,62 +2,73 @@
 
 ``row_number()`` over ``Window.partitionBy(group)`` sorts each group inside a
 single task, so one group holding a third of the rows would hold a third of
-the job.  Here the rows are instead range-partitioned on (group, order) so a
-large group spans many tasks; each task numbers its own rows; a small table of
-per-(task, group) counts gives every task the offset of its slice of each
-group.  The input is checkpointed before the range partitioning (whose
-sampling pass would otherwise run the upstream plan a second time), and the
-numbered rows are checkpointed again so the counts and the rows they are
-applied to come from the same materialised partitions even if a task is
-retried.  (Without it, adaptive execution may group the range shuffle's
-partitions differently for each of the two readers, and the task ids would
-no longer match.)
+the job.  Here split points taken from a sample cut the order (group, sort keys)
+into parts of about equal size.  A row's part follows from its own keys and the
+split points, not from where the row happens to lie, so rows may be read again
+or moved between tasks without changing a number.  Rows are numbered within
+(group, part), and a small table of counts gives each part its offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlab.session import checkpoint_dir
 
+#: More rows make larger parts beyond this many.
+MOST_PARTS = 1024
+_SAMPLED_PER_PART = 50
 
-def _sort_key(c) -> Column:
-    if isinstance(c, Column):
-        return c
-    return F.col(c).asc_nulls_first()
 
+def _with_parts(base: DataFrame, keys: list[str], rows: int, parts: int) -> DataFrame:
+    """Add ``_part``, the number of the row's part in the order over ``keys``.
 
-def number_rows(df: DataFrame, group_cols: list[str], order: list, out: str = "row_no",
-                num_partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 1, 2, ... within each group in ``order``.
+    The split points are written to the checkpoint folder as one row.  A row is
+    compared with about two square roots of them: first with every ``step``-th
+    point, then with those in between.
+    """
+    step = max(1, round(parts ** 0.5))
+    key = F.struct(*(F.col(k).alias(f"k{i}") for i, k in enumerate(keys)))
+    share = min(1.0, parts * _SAMPLED_PER_PART / rows)
+    found = base.sample(share, seed=5).agg(F.sort_array(F.collect_list(key)).alias("found"))
+    every = F.greatest(F.lit(1), F.ceil(F.size("found") / parts).cast("int"))
+    points = found.select(F.filter("found", lambda _, i: (i + 1) % every == 0).alias("points")) \
+        .select("points", F.filter("points", lambda _, i: (i + 1) % step == 0).alias("coarse")) \
+        .checkpoint(eager=True)
+    passed = F.size(F.filter("_coarse", lambda p: p <= key)) * step
+    between = F.slice("_points", F.col("_passed") + 1, F.lit(step))
+    return base.withColumns({"_coarse": points.select("coarse").scalar(), "_points": points.select("points").scalar()}) \
+        .withColumn("_passed", passed) \
+        .withColumn("_part", F.col("_passed") + F.size(F.filter(between, lambda p: p <= key))) \
+        .drop("_coarse", "_points", "_passed")
+
+
+def number_rows(df: DataFrame, group_cols: list[str], order: list[str], out: str = "row_no",
+                rows_per_part: int = 20_000) -> DataFrame:
+    """Add ``out``: 1, 2, ... within each group by the columns ``order``, ascending, NULLs first.
 
-    ``order`` holds column names (ascending, NULLs first) or sort Columns.  Rows
-    equal in every order key are numbered in an unspecified order, so include
-    enough keys to make the order total.
+    Rows equal in every order column are numbered in an unspecified order, so
+    include enough columns to make the order total.  The input is checkpointed
+    once, because it is read for the sample, the counts and the result.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    keys = [_sort_key(c) for c in group_cols] + [_sort_key(c) for c in order]
-    # Range partitioning samples its input in a job of its own; materialising
-    # the input first keeps the upstream plan from running twice.  Without an
-    # explicit count, adaptive execution sizes the range shuffle to the data.
+    checkpoint_dir(df.sparkSession)
     base = df.checkpoint(eager=True)
-    ranged = (base.repartitionByRange(num_partitions, *keys) if num_partitions
-              else base.repartitionByRange(*keys)).sortWithinPartitions(*keys)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_pos"),
-    ).checkpoint(eager=True)
-    slices = tagged.groupBy("_part", *group_cols).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy(*group_cols).orderBy("_part") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    return (
-        tagged.join(slices.select("_part", *group_cols, "_first", "_offset"),
-                    ["_part", *group_cols], "inner")
-        .withColumn(out, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-        .drop("_part", "_pos", "_first", "_offset")
-    )
+    rows = base.count()
+    parts = min(MOST_PARTS, -(-rows // rows_per_part))
+    sorted_by = [F.col(c).asc_nulls_first() for c in order]
+    if parts < 2:
+        number = F.row_number().over(Window.partitionBy(*group_cols).orderBy(*sorted_by))
+        return base.withColumn(out, number.cast("bigint"))
+    tagged = _with_parts(base, [*group_cols, *order], rows, parts)
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy(*group_cols, "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = sizes.select(*(F.col(c).alias(f"_of_{c}") for c in group_cols), F.col("_part").alias("_of_part"),
+                           F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    number = F.row_number().over(Window.partitionBy(*group_cols, "_part").orderBy(*sorted_by))
+    same = F.col("_part") == F.col("_of_part")
+    for c in group_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return tagged.withColumn("_number", number).join(offsets, same) \
+        .withColumn(out, (F.col("_offset") + F.col("_number")).cast("bigint")) \
+        .select(*df.columns, out)

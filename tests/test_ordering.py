@@ -5,31 +5,45 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from seqlab.operators.ordering import number_rows
 
 
-def test_hot_group_numbered_across_tasks(spark):
+def _rows():
     rnd = random.Random(3)
     rows = [(1, rnd.randint(0, 500), f"v{i}") for i in range(6000)]       # the hot group
     rows += [(g, rnd.randint(0, 50), None) for g in range(2, 40) for _ in range(rnd.randint(1, 30))]
+    rows += [(None, k, "v") for k in range(300)] + [(1, None, "v"), (1, None, None)]
     rnd.shuffle(rows)
-    df = spark.createDataFrame(rows, "g long, k long, v string").repartition(7)
-    numbered = number_rows(df, ["g"], ["k", "v"], out="n", num_partitions=8)
-    # Small tasks would be merged otherwise.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        spread = number_rows(df, ["g"], ["k", "v"], out="n", num_partitions=8)
-        assert spread.filter(F.col("g") == 1).select(F.spark_partition_id()).distinct().count() > 1
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    got = sorted((r.g, r.n, r.k, r.v) for r in numbered.collect())
-    want = []
-    by_group = {}
+    return rows
+
+
+def _expected(rows):
+    want, by_group = [], {}
     for g, k, v in rows:
         by_group.setdefault(g, []).append((k, v))
-    for g, items in sorted(by_group.items()):
-        items.sort(key=lambda t: (t[0], (t[1] is not None, t[1] or "")))
+    for g, items in by_group.items():
+        items.sort(key=lambda t: tuple((x is not None, x or type(x)()) if x is not None else (False,) for x in t))
         want += [(g, i + 1, k, v) for i, (k, v) in enumerate(items)]
-    assert got == sorted(want)
+    return want
+
+
+@pytest.mark.parametrize("rows_per_part", [70, 1000, 1_000_000])
+def test_rows_are_numbered_in_order_however_many_parts(spark, rows_per_part):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "g long, k long, v string").repartition(7)
+    numbered = number_rows(df, ["g"], ["k", "v"], out="n", rows_per_part=rows_per_part)
+    assert numbered.columns == ["g", "k", "v", "n"]
+    order = lambda t: [(x is not None, x or 0) if not isinstance(x, str) else (True, x) for x in t[:2]]
+    assert sorted(((r.g, r.n, r.k, r.v) for r in numbered.collect()), key=order) == sorted(_expected(rows), key=order)
+
+
+def test_a_hot_group_spans_many_windows(spark):
+    df = spark.createDataFrame(_rows(), "g long, k long, v string")
+    plan = number_rows(df, ["g"], ["k", "v"], rows_per_part=500)._jdf.queryExecution().optimizedPlan().toString()
+    assert "[row_number()" in plan and "_part" in plan.split("[row_number()")[1].splitlines()[0]
+
+
+def test_empty_input(spark):
+    assert number_rows(spark.createDataFrame([], "g long, k long"), ["g"], ["k"]).count() == 0
