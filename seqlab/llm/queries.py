@@ -13,7 +13,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlab.llm import decontamination, jaccard_join, main_text, personal_data, piece_bpe, quality, topk_search, toxicity, url_filter, warc
+from seqlab.llm import (
+    decontamination, jaccard_join, main_text, merkle_manifest, periodic_runs, personal_data, piece_bpe, quality,
+    source_mix, topk_search, toxicity, url_filter, warc)
 from seqlab.session import checkpoint_dir
 
 URL_RULES = tuple(url_filter.Rule(*rule) for rule in (
@@ -105,3 +107,37 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = f"{checkpoint_dir(spark)}/archives-{uuid4().hex}"
     warc.write_archives(warc.plan_records(table(spark, folder, "pages")), archives)
     return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number and digest of every document's periodic runs, the run with most periods, and the digest of the collapsed text.
+
+    Of runs with as many periods as each other, the first by start and then period counts.
+    """
+    found = periodic_runs.collapse_runs(documents)
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    best = F.reduce("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+                    lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_digest(text: Column | None = None) -> Column:
+    """Digest of a document's row, optionally with another text."""
+    return merkle_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), F.col("text") if text is None else text)
+
+
+def checked_manifest(documents: DataFrame) -> DataFrame:
+    """Every document's place in the manifest, and whether its row as received (``received``, a digest) belongs there."""
+    found = merkle_manifest.build_manifest(documents.select("doc_id", "source", document_digest().alias("leaf"), "received"))
+    return found.withColumn("folded_root", merkle_manifest.fold_witness(F.col("received"), F.col("witness"))).select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.witness_digest(F.col("witness")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources, weighted 1, 2 and 3 in turn, takes from every document."""
+    return source_mix.mix_sources(table(spark, folder, "documents"))
