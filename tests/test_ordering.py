@@ -6,8 +6,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from seqlab.operators.ordering import number_rows
+from seqlab.operators.ordering import number_rows, running_totals
 
 
 def _rows():
@@ -42,7 +43,20 @@ def test_rows_are_numbered_in_order_however_many_parts(spark, rows_per_part):
 def test_a_hot_group_spans_many_windows(spark):
     df = spark.createDataFrame(_rows(), "g long, k long, v string")
     plan = number_rows(df, ["g"], ["k", "v"], rows_per_part=500)._jdf.queryExecution().optimizedPlan().toString()
-    assert "[row_number()" in plan and "_part" in plan.split("[row_number()")[1].splitlines()[0]
+    numbering = next(line for line in plan.splitlines() if "Window [" in line and "_sum_row_no" in line)
+    assert "_part" in numbering.split("specifiedwindowframe")[1]
+
+
+@pytest.mark.parametrize("rows_per_part", [50, 10_000])
+def test_running_totals(spark, rows_per_part):
+    rnd = random.Random(4)
+    rows = [(rnd.choice([1, 1, 1, 2, None]), k, rnd.choice([None, -3, 0, 5, 7])) for k in range(2000)]
+    found = running_totals(spark.createDataFrame(rows, "g long, k long, v long"), ["g"], ["k"], {"sum": F.col("v")}, rows_per_part)
+    sums, expected = {}, []
+    for g, k, v in rows:
+        sums[g] = sums.get(g, 0) + (v or 0)
+        expected.append((k, sums[g]))
+    assert sorted((r.k, r["sum"]) for r in found.collect()) == expected
 
 
 def test_empty_input(spark):
