@@ -398,3 +398,57 @@ LEFT JOIN svc_class sc ON sc.service_idx = rows.service_idx
 LEFT JOIN svc ON svc.service_idx = rows.service_idx
 WHERE rows.analysis_group_idx NOT IN (SELECT idx FROM conflict_groups)
 """
+
+FLOW_CELL_FAILURE_IMPACT_SQL = "WITH " + FACT_CTES + """,
+cells AS (
+  SELECT run_group_idx, analysis_group_idx, library_idx, CAST(sum(totalbases) AS BIGINT) AS lost_bases
+  FROM ef GROUP BY ALL
+),
+others AS (
+  SELECT c.run_group_idx, c.analysis_group_idx, c.library_idx, sum(e.totalbases) AS tb,
+         sum(b1x) AS b1x, sum(b2x) AS b2x,
+         sum(q30_more_bases_R1) AS q30a, sum(q30_more_bases_R2) AS q30b,
+         sum(q20_more_bases_R1) AS q20a, sum(q20_more_bases_R2) AS q20b,
+         coalesce(upper(min({'k': e.run_group_idx, 'r': read}).r) LIKE '%PE%', false) AS paired
+  FROM cells c JOIN ef e ON e.analysis_group_idx = c.analysis_group_idx AND e.library_idx = c.library_idx
+                        AND e.run_group_idx <> c.run_group_idx
+  GROUP BY ALL
+),
+without AS (
+  SELECT run_group_idx, analysis_group_idx, library_idx, CAST(tb AS BIGINT) AS left_bases,
+         CASE WHEN tb IS NULL THEN NULL
+              WHEN coalesce(b1x > 0 AND q30a * 1000000 >= 80 * b1x AND q20a * 1000000 >= 90 * b1x
+                            AND (NOT paired OR (b2x > 0 AND q30b * 1000000 >= 80 * b2x
+                                                AND q20b * 1000000 >= 90 * b2x)), false)
+              THEN '합격' ELSE '불합격' END AS qc_result_without
+  FROM others
+)
+SELECT run_group_idx, analysis_group_idx, library_idx, lost_bases, left_bases, qc_result,
+       qc_result_without, qc_result IS DISTINCT FROM qc_result_without AS changes
+FROM cells JOIN quality USING (analysis_group_idx, library_idx)
+LEFT JOIN without USING (run_group_idx, analysis_group_idx, library_idx)
+"""
+
+ORDERED_OUTPUT_REACHED_SQL = "WITH " + FACT_CTES + """,
+arrivals AS (
+  SELECT analysis_group_idx, library_idx, s.created_at AS t, f.seq_idx, coalesce(s.totalbases, 0) AS bases
+  FROM facts f JOIN seq s ON s.idx = f.seq_idx
+),
+moments AS (
+  SELECT analysis_group_idx, library_idx, t, sum(bases) AS bases FROM arrivals GROUP BY ALL
+),
+grown AS (
+  SELECT *, sum(bases) OVER (PARTITION BY analysis_group_idx, library_idx ORDER BY t) AS so_far FROM moments
+),
+reached AS (
+  SELECT analysis_group_idx, library_idx, any_value(l.library_output) AS library_output,
+         min(t) AS first_output_at, min(t) FILTER (so_far >= l.library_output * 1000000000) AS reached_at
+  FROM grown JOIN library l ON l.idx = library_idx GROUP BY ALL
+)
+SELECT r.analysis_group_idx, r.library_idx, library_output, first_output_at, reached_at,
+       CASE WHEN reached_at IS NOT NULL THEN count(DISTINCT seq_idx) FILTER (t <= reached_at) END AS seqs_needed,
+       CASE WHEN reached_at IS NOT NULL THEN
+         CAST(coalesce(sum(bases) FILTER (t > reached_at), 0) AS BIGINT) END AS later_bases
+FROM reached r JOIN arrivals a USING (analysis_group_idx, library_idx)
+GROUP BY r.analysis_group_idx, r.library_idx, library_output, first_output_at, reached_at
+"""

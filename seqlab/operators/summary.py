@@ -45,7 +45,7 @@ Q30_MIN = Decimal("0.80")
 Q20_MIN = Decimal("0.90")
 
 
-def _with_mate_bases(facts: DataFrame) -> DataFrame:
+def with_mate_bases(facts: DataFrame) -> DataFrame:
     """Add b1, b2: each mate's bases times 10**4 as BIGINT (exact)."""
     return facts.withColumn("b1", mate_bases_scaled(F.col("totalbases"), F.col("readlength_1"),
                                                     F.col("readlength_2"))) \
@@ -81,7 +81,7 @@ def library_sums(facts: DataFrame, libraries: DataFrame) -> DataFrame:
     weight: bases, reads, planned output, uncalled bases, good bases per mate
     and mate bases (times 10**4), and whether the lowest run group's layout
     is paired."""
-    f = _with_mate_bases(facts)
+    f = with_mate_bases(facts)
     sums = f.groupBy(*KEY).agg(
         F.min("service_idx").alias("service_idx"),
         *[F.sum(col).alias(name) for name, col in SUMMED.items()],
@@ -231,7 +231,7 @@ def library_rollup(facts: DataFrame, libraries: DataFrame) -> DataFrame:
     result, which then meets its library's attributes and starter weight.
     The facts are joined once and never shuffled by library alone.
     """
-    f = _with_mate_bases(facts)
+    f = with_mate_bases(facts)
     measures = F.struct(
         *[F.col(col).alias(name) for name, col in SUMMED.items()],
         F.col("run_group_idx").alias("rg"), F.col("pe").alias("pe"),

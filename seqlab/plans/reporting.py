@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlab.operators import lineage, report, summary
+from seqlab.operators import flow_cells, lineage, order_progress, report, summary
 from seqlab.operators.lineage import G
 from seqlab.sources.catalog import load_catalog
 
@@ -113,3 +113,19 @@ def merged_delivery_reports(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def library_qc_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per group, the library summary behind the report plus sample-only rows."""
     return report.library_qc_summary(load_catalog(spark, catalog_dir))
+
+
+def flow_cell_failure_impact(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per flow cell, the bases and verdicts that would change if it were declared failed."""
+    return flow_cells.flow_cell_failure_impact(load_catalog(spark, catalog_dir))
+
+
+def ordered_output_reached(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per group and library, when its output first reached the ordered amount."""
+    return order_progress.ordered_output_reached(load_catalog(spark, catalog_dir))
+
+
+def requested_delivery_reports(spark: SparkSession, catalog_dir: str, requests) -> DataFrame:
+    """The reports of some requested groups (ids, or a DataFrame of them) and the groups they list."""
+    reports, _skipped = report.merged_delivery_reports(load_catalog(spark, catalog_dir), requests=requests)
+    return reports

@@ -26,6 +26,8 @@ CASES = [
     ("delivery_report", R.delivery_report, Q.DELIVERY_REPORT_SQL),
     ("merged_delivery_reports", R.merged_delivery_reports, Q.MERGED_DELIVERY_REPORTS_SQL),
     ("library_qc_summary", R.library_qc_summary, Q.LIBRARY_QC_SUMMARY_SQL),
+    ("flow_cell_failure_impact", R.flow_cell_failure_impact, Q.FLOW_CELL_FAILURE_IMPACT_SQL),
+    ("ordered_output_reached", R.ordered_output_reached, Q.ORDERED_OUTPUT_REACHED_SQL),
 ]
 
 
