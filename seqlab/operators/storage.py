@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlab.functions.text import storage_volume
+from seqlab.operators.lineage import library_sample_pairs
+from seqlab.operators.sequencing import run_index_kits
+from seqlab.sources.catalog import Catalog
 
 
 def distinct_files(listing: DataFrame) -> DataFrame:
@@ -42,3 +45,52 @@ def top_storage_directories(listing: DataFrame, limit: int = 20) -> DataFrame:
     w = Window.orderBy(F.col("bytes").desc_nulls_last(), F.col("directory").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "directory",
                       F.col("files").cast("bigint").alias("files"), "bytes")
+
+
+def sequenced_folders(cat: Catalog) -> DataFrame:
+    """Distinct (run_idx, library_idx, directory): where any raw data of a run that sequenced the library lies."""
+    links = cat.rawdata.select(F.col("fk_run_idx").alias("run_idx"), F.rtrim("rawdata_path.path").alias("directory")).distinct()
+    return run_index_kits(cat).select("run_idx", "library_idx").join(links, "run_idx")
+
+
+def library_name_stems(cat: Catalog) -> DataFrame:
+    """Distinct (library_idx, stem): the trimmed delivery names with which a library's files begin."""
+    names = cat.sample.select(F.col("idx").alias("sample_idx"), F.trim("delivery_name").alias("stem")).filter(F.col("stem") != "")
+    return library_sample_pairs(cat).join(names, "sample_idx").select("library_idx", "stem").distinct()
+
+
+def file_stems(files: DataFrame) -> DataFrame:
+    """Every file once for each part of its name that ends before a ``_``, as ``stem``; NULL if there is none.
+
+    A file begins with a name followed by ``_`` exactly when the name is one of
+    its stems, so finding owners is an equi-join on (directory, stem): a folder
+    that holds most files is many join keys.
+    """
+    pieces = F.split("name", "_")
+    stems = F.transform(F.sequence(F.lit(1), F.size(pieces) - 1), lambda n: F.array_join(F.slice(pieces, F.lit(1), n), "_"))
+    return files.withColumn("stem", F.explode_outer(F.when(F.size(pieces) > 1, stems)))
+
+
+def storage_by_service(cat: Catalog) -> DataFrame:
+    """Per service, the files and bytes of its raw data, and the bytes shared with other services.
+
+    A file belongs to a service if it lies where a run's raw data is linked, begins
+    with the delivery name of a sample of the library sequenced there, and one of
+    the service's groups has an analysis of this library and run.  Files of no
+    service form the row with a NULL service.
+    """
+    analyses = cat.analysis.select(F.col("idx").alias("analysis_idx"), F.col("fk_library_idx").alias("library_idx"),
+                                   F.explode(F.array_distinct("run_idxs")).alias("run_idx"))
+    groups = cat.analysis_group.select(F.col("fk_service_idx").alias("service_idx"),
+                                       F.explode(F.array_distinct("analysis_idxs")).alias("analysis_idx"))
+    ordered = groups.join(analyses, "analysis_idx").select("service_idx", "library_idx", "run_idx").distinct()
+    owners = sequenced_folders(cat).join(ordered, ["run_idx", "library_idx"]).select("service_idx", "library_idx", "directory") \
+        .distinct().join(library_name_stems(cat), "library_idx").select("service_idx", "directory", "stem").distinct()
+    owned = file_stems(distinct_files(cat.rawdata_file)).join(owners, ["directory", "stem"], "left") \
+        .select("directory", "name", "size", "service_idx").distinct()
+    file = Window.partitionBy("directory", "name", "size")
+    counted = owned.withColumn("_services", F.count("service_idx").over(file)) \
+        .filter(F.col("service_idx").isNotNull() | (F.col("_services") == 0))
+    return counted.groupBy("service_idx").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"),
+        F.sum(F.when(F.col("_services") > 1, F.col("size")).otherwise(0)).alias("shared_bytes"))

@@ -2,6 +2,8 @@
 independently of the DataFrame code for DuckDB over the tables registered as
 views under their names.  Tests run both and compare."""
 
+from seqlab.operators.report_sql import FACT_CTES
+
 _PIECES = """
 recs AS (SELECT manifest, record_no, target_info AS sample_id, data_cell
          FROM manifest_record WHERE record_no > 0),
@@ -153,3 +155,81 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY bytes DESC, directory ASC) AS INTE
              directory, files, bytes FROM d)
 SELECT * FROM r WHERE rank <= 20
 """
+
+STORAGE_BY_SERVICE_SQL = "WITH " + FACT_CTES + """,
+listed_runs AS (
+  SELECT DISTINCT a.idx AS analysis_idx, a.fk_library_idx AS library_idx, r.idx AS run_idx
+  FROM (SELECT idx, fk_library_idx, unnest(run_idxs) AS run_idx FROM analysis) a
+  JOIN run r ON r.idx = a.run_idx JOIN library l ON l.idx = a.fk_library_idx
+),
+owners AS (
+  SELECT DISTINCT g.fk_service_idx AS service_idx, rtrim(rd.rawdata_path.path, ' ') AS directory,
+         trim(s.delivery_name, ' ') || '_' AS beginning
+  FROM (SELECT fk_service_idx, unnest(analysis_idxs) AS analysis_idx FROM analysis_group) g
+  JOIN listed_runs lr USING (analysis_idx) JOIN rawdata rd ON rd.fk_run_idx = lr.run_idx
+  JOIN pairs p ON p.library_idx = lr.library_idx JOIN sample s ON s.idx = p.sample_idx
+  WHERE trim(s.delivery_name, ' ') <> ''
+),
+files AS (SELECT DISTINCT directory, name, size FROM rawdata_file),
+owned AS (
+  SELECT DISTINCT f.*, o.service_idx FROM files f JOIN owners o USING (directory) WHERE starts_with(f.name, o.beginning)
+),
+every_file AS (
+  SELECT * FROM owned
+  UNION ALL
+  SELECT f.*, NULL FROM files f WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.directory = f.directory AND o.name = f.name)
+),
+counted AS (SELECT *, count(*) OVER (PARTITION BY directory, name, size) AS owners FROM every_file)
+SELECT service_idx, count(*) AS files, CAST(sum(size) AS BIGINT) AS bytes,
+       CAST(coalesce(sum(size) FILTER (owners > 1), 0) AS BIGINT) AS shared_bytes
+FROM counted GROUP BY service_idx
+"""
+
+MANIFEST_CATALOG_CHECK_SQL = "WITH " + FACT_CTES + """,
+records AS (SELECT manifest, target_info AS sample_id, data_cell FROM manifest_record WHERE record_no > 0 AND target_info IS NOT NULL),
+lines AS (SELECT manifest, sample_id, unnest(string_split(data_cell, chr(10))) AS line FROM records),
+listed AS (SELECT DISTINCT manifest, sample_id, string_split(regexp_replace(line, '\\r$', ''), ':')[2] AS path
+           FROM lines WHERE contains(line, ':')),
+sample_libraries AS (SELECT DISTINCT s.delivery_name AS sample_id, p.library_idx FROM sample s JOIN pairs p ON p.sample_idx = s.idx),
+deliverable AS (SELECT DISTINCT sample_id, path FROM sample_libraries JOIN ef USING (library_idx) WHERE path IS NOT NULL),
+linked AS (
+  SELECT DISTINCT sample_id, rd.rawdata_path.path AS path FROM sample_libraries sl
+  JOIN (SELECT fk_library_idx, unnest(run_idxs) AS run_idx FROM analysis) a ON a.fk_library_idx = sl.library_idx
+  JOIN run r ON r.idx = a.run_idx JOIN rawdata rd ON rd.fk_run_idx = r.idx
+)
+SELECT manifest, sample_id, path,
+       CASE WHEN sample_id NOT IN (SELECT delivery_name FROM sample WHERE delivery_name IS NOT NULL) THEN 'unknown sample'
+            WHEN (sample_id, path) IN (SELECT (sample_id, path) FROM deliverable) THEN 'ok'
+            WHEN (sample_id, path) IN (SELECT (sample_id, path) FROM linked) THEN 'not deliverable'
+            ELSE 'unrelated' END AS status
+FROM listed
+UNION ALL
+SELECT r.manifest, r.sample_id, d.path, 'not listed'
+FROM (SELECT DISTINCT manifest, sample_id FROM records) r JOIN deliverable d USING (sample_id)
+WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.manifest = r.manifest AND l.sample_id = r.sample_id AND l.path = d.path)
+"""
+
+GROUP_DELIVERY_MANIFESTS_SQL = "WITH " + FACT_CTES + """,
+requested AS (
+  SELECT DISTINCT g.idx AS analysis_group_idx, d.fk_library_idx AS library_idx
+  FROM analysis_group g JOIN auto_delivery_group_detail d USING (fk_auto_delivery_group_idx)
+),
+delivered AS (
+  SELECT DISTINCT e.analysis_group_idx, s.delivery_name AS target_info, s.idx AS sample_idx,
+         e.server_ip, e.rawdata_path_idx, e.server_ip || ':' || e.path AS location
+  FROM requested r JOIN ef e USING (analysis_group_idx, library_idx)
+  JOIN pairs p USING (library_idx) JOIN sample s ON s.idx = p.sample_idx WHERE trim(s.delivery_name, ' ') <> ''
+),
+firsts AS (
+  SELECT analysis_group_idx, target_info, location, min({'a': server_ip, 'b': rawdata_path_idx}) AS k
+  FROM delivered WHERE location IS NOT NULL GROUP BY ALL
+),
+cells AS (
+  SELECT analysis_group_idx, target_info, string_agg(location, chr(10) ORDER BY k.a, k.b, location) AS data_cell
+  FROM firsts GROUP BY ALL
+)
+SELECT analysis_group_idx,
+       CAST(row_number() OVER (PARTITION BY analysis_group_idx ORDER BY target_info) AS INTEGER) AS record_no,
+       target_info, data_cell, count(DISTINCT sample_idx) AS samples
+FROM cells JOIN delivered USING (analysis_group_idx, target_info) GROUP BY analysis_group_idx, target_info, data_cell
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqlab.operators import storage, transfer
+from seqlab.operators import manifest_checks, storage, transfer
 from seqlab.sources.catalog import load_catalog
 
 TRANSFER_USER = "deliver"
@@ -88,3 +88,18 @@ def storage_usage_by_volume(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def top_storage_directories(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The twenty directories holding the most bytes."""
     return storage.top_storage_directories(_listing(spark, catalog_dir))
+
+
+def storage_by_service(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per customer order, the stored files and bytes its raw data occupies."""
+    return storage.storage_by_service(load_catalog(spark, catalog_dir))
+
+
+def manifest_catalog_check(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Listed locations against each sample's deliverable raw data, in both directions."""
+    return manifest_checks.manifest_catalog_check(load_catalog(spark, catalog_dir))
+
+
+def group_delivery_manifests(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """For every group, the records of the delivery manifest for its requested libraries."""
+    return manifest_checks.group_delivery_manifests(load_catalog(spark, catalog_dir))

@@ -23,6 +23,9 @@ CASES = [
      Q.TRANSFER_VOLUME_PER_MANIFEST_SQL),
     ("storage_usage_by_volume", T.storage_usage_by_volume, Q.STORAGE_USAGE_BY_VOLUME_SQL),
     ("top_storage_directories", T.top_storage_directories, Q.TOP_STORAGE_DIRECTORIES_SQL),
+    ("storage_by_service", T.storage_by_service, Q.STORAGE_BY_SERVICE_SQL),
+    ("manifest_catalog_check", T.manifest_catalog_check, Q.MANIFEST_CATALOG_CHECK_SQL),
+    ("group_delivery_manifests", T.group_delivery_manifests, Q.GROUP_DELIVERY_MANIFESTS_SQL),
 ]
 
 
