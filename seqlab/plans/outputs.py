@@ -4,11 +4,13 @@ scripts.  Each returns the folders it wrote."""
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from seqlab.operators import audit, report, transfer
-from seqlab.sources.catalog import load_catalog
+from seqlab.operators import audit, manifest_checks, report, transfer
+from seqlab.sources.catalog import load_catalog, write_snapshot
+from seqlab.sources.manifests import ID_HEADER, LOCATIONS_HEADER, read_manifests
+from seqlab.sources.published import new_name
 from seqlab.sources.schemas import CATALOG_SCHEMAS, ENTITY_TABLES
-from seqlab.sources.manifests import read_manifests
 from seqlab.sources.sinks import write_reports, write_scripts, write_table
 
 
@@ -23,19 +25,33 @@ def write_delivery_reports(spark: SparkSession, catalog_dir: str, out_dir: str,
     report on, as ids or a DataFrame with an ``analysis_group_idx`` column.
     """
     cat = load_catalog(spark, catalog_dir)
-    out = {"reports": f"{out_dir}/reports", "skipped": f"{out_dir}/skipped"}
+    reports_dir = f"{out_dir}/reports"
     if merged:
         reports, skipped = report.merged_delivery_reports(cat, requests=requests)
         served = reports.drop("requested_idx").dropDuplicates([report.G, "row_no"])
-        write_reports(served, out["reports"])
-        write_table(skipped, out["skipped"])
+        write_reports(served, reports_dir)
     else:
         cat = cat if requests is None else report.select_groups(cat, requests)
-        write_reports(report.delivery_report(cat), out["reports"])
-        empty = report.empty_groups(cat)
-        failed = report.conflicting_groups(cat)
-        write_table(empty.unionByName(failed), out["skipped"])
-    return out
+        write_reports(report.delivery_report(cat), reports_dir)
+        skipped = report.empty_groups(cat).unionByName(report.conflicting_groups(cat))
+    return {"reports": reports_dir, "skipped": write_table(skipped, f"{out_dir}/skipped")}
+
+
+def write_delivery_manifests(spark: SparkSession, catalog_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the delivery manifest of every group, and the samples left out of them.
+
+    Each group's CSV lies in a folder of its own: the header, an empty sub-header
+    record and one record per sample name.  ``read_manifests(spark,
+    f"{out}/manifests/*", "part-", [ID_HEADER, LOCATIONS_HEADER])`` reads them
+    all for a transfer plan.
+    """
+    cat = load_catalog(spark, catalog_dir)
+    records = manifest_checks.group_delivery_manifests(cat).select(report.G, "record_no", "target_info", "data_cell")
+    sub_headers = records.select(report.G).distinct().withColumn("record_no", F.lit(0))
+    files = records.unionByName(sub_headers, allowMissingColumns=True) \
+        .withColumnsRenamed({"target_info": ID_HEADER, "data_cell": LOCATIONS_HEADER})
+    write_reports(files, f"{out_dir}/manifests", order_col="record_no")
+    return {"manifests": f"{out_dir}/manifests", "left_out": write_table(manifest_checks.samples_left_out(cat), f"{out_dir}/left_out")}
 
 
 def write_transfer_scripts(spark: SparkSession, manifest_dir: str, prefix: str,
@@ -45,26 +61,23 @@ def write_transfer_scripts(spark: SparkSession, manifest_dir: str, prefix: str,
     ``prefix`` and write one shell script per manifest plus the rejects."""
     records = read_manifests(spark, manifest_dir, prefix, columns)
     plan = transfer.transfer_plan(records, user, host, suffix, with_commands=True)
-    out = {"scripts": f"{out_dir}/scripts", "rejects": f"{out_dir}/rejects"}
-    write_scripts(plan, out["scripts"])
-    write_table(transfer.manifest_rejects(records), out["rejects"])
-    return out
+    write_scripts(plan, f"{out_dir}/scripts")
+    return {"scripts": f"{out_dir}/scripts", "rejects": write_table(transfer.manifest_rejects(records), f"{out_dir}/rejects")}
 
 
 def write_catalog_snapshot(spark: SparkSession, catalog_dir: str, out_dir: str) -> dict[str, str]:
     """Read every catalog table with its declared schema (a mismatch fails
-    the read) and write one snapshot for the other jobs: entity tables
+    the read) and publish one snapshot for the other jobs: entity tables
     without rows whose key is NULL or repeated, those rows under
-    ``quarantine/``, and the per-table profile under ``profile``."""
+    ``quarantine/``, and the per-table profile under ``profile``.
+
+    ``published_catalog(spark, f"{out_dir}/snapshots")`` opens the latest one.
+    """
     cat = load_catalog(spark, catalog_dir)
-    out = {"snapshot": f"{out_dir}/snapshot", "quarantine": f"{out_dir}/quarantine",
-           "profile": f"{out_dir}/profile"}
-    for name in CATALOG_SCHEMAS:
-        table = cat.table(name)
-        if name in ENTITY_TABLES:
-            audit.quarantine_rows(cat, name).write.mode("overwrite") \
-                .parquet(f"{out['quarantine']}/{name}.parquet")
-            table = audit.trusted_rows(cat, name)
-        table.write.mode("overwrite").parquet(f"{out['snapshot']}/{name}.parquet")
-    audit.catalog_snapshot_load(cat).coalesce(1).write.mode("overwrite").parquet(out["profile"])
-    return out
+    trusted = {name: audit.trusted_rows(cat, name) if name in ENTITY_TABLES else cat.table(name) for name in CATALOG_SCHEMAS}
+    name = new_name()
+    out = {"quarantine": f"{out_dir}/quarantine/{name}", "profile": f"{out_dir}/profile/{name}"}
+    for table in ENTITY_TABLES:
+        audit.quarantine_rows(cat, table).write.parquet(f"{out['quarantine']}/{table}.parquet")
+    audit.catalog_snapshot_load(cat).coalesce(1).write.parquet(out["profile"])
+    return out | {"snapshot": write_snapshot(cat.with_tables(**trusted), f"{out_dir}/snapshots")}

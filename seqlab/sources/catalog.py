@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqlab.sources.published import new_name, publish, published_folder
 from seqlab.sources.schemas import CATALOG_SCHEMAS
 
 
@@ -73,16 +74,20 @@ def load_catalog(spark: SparkSession, location: str, fmt: str = "parquet",
     return Catalog(spark, location, fmt, options)
 
 
-def write_snapshot(catalog: Catalog, out_dir: str, tables=None, mode: str = "overwrite") -> list[str]:
-    """Write the catalog tables as Parquet under ``out_dir``, one folder per
-    table, so later jobs read one consistent snapshot.
+def write_snapshot(catalog: Catalog, out_dir: str, tables=None) -> str:
+    """Write the catalog tables as Parquet to a new folder under ``out_dir`` and publish them together.
 
-    Each table is written whole with ``mode`` (overwrite by default), so a
-    rerun after a stop replaces a half-written table.
+    Returns the new folder.  :func:`published_catalog` opens the latest one, so
+    a reader never meets tables of two snapshots, and a run that stops half-way
+    changes nothing for readers.
     """
-    written = []
-    for name in tables or CATALOG_SCHEMAS:
-        target = f"{out_dir.rstrip('/')}/{name}.parquet"
-        catalog.table(name).write.mode(mode).parquet(target)
-        written.append(target)
-    return written
+    root, name = out_dir.rstrip("/"), new_name()
+    for table in tables or CATALOG_SCHEMAS:
+        catalog.table(table).write.parquet(f"{root}/{name}/{table}.parquet")
+    publish(catalog.spark, root, name)
+    return f"{root}/{name}"
+
+
+def published_catalog(spark: SparkSession, snapshots: str, number: int | None = None) -> Catalog:
+    """The catalog of the latest snapshot published under ``snapshots``, or of snapshot ``number``."""
+    return load_catalog(spark, published_folder(spark, snapshots.rstrip("/"), number))

@@ -14,7 +14,7 @@ numbering by position safe; parallelism comes from reading many files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +24,11 @@ ID_HEADER = "대상정보"
 LOCATIONS_HEADER = "데이터"
 
 
+def _decoded(path: Column) -> Column:
+    """A path as written, from the form in which the scan gives it (blanks as ``%20``)."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_manifests(spark: SparkSession, folder: str, prefix: str, columns: list[str],
                    id_column: str = ID_HEADER, locations_column: str = LOCATIONS_HEADER,
                    encoding: str = "UTF-8") -> DataFrame:
@@ -32,8 +37,9 @@ def read_manifests(spark: SparkSession, folder: str, prefix: str, columns: list[
 
     ``columns`` is the header every manifest must carry, in order; a file
     whose header differs fails the read instead of having its columns
-    silently swapped.  ``remark`` is NULL.
+    silently swapped.  ``remark`` is NULL.  No match at all is an error.
     """
+    discover_manifests(spark, folder, prefix)
     schema = StructType([StructField(c, StringType()) for c in columns])
     raw = (
         spark.read.schema(schema)
@@ -47,7 +53,7 @@ def read_manifests(spark: SparkSession, folder: str, prefix: str, columns: list[
     # Tag rows right after the scan, before anything can reorder them: the
     # id grows with the row's position inside its (unsplit) file.
     tagged = raw.select(
-        (F.substring_index("_metadata.file_path", "/", -2) if several else F.col("_metadata.file_name")).alias("manifest"),
+        _decoded(F.substring_index("_metadata.file_path", "/", -2 if several else -1)).alias("manifest"),
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col(id_column).alias("target_info"), F.col(locations_column).alias("data_cell"))

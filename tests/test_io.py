@@ -8,6 +8,8 @@ import glob
 import os
 import tempfile
 
+import pytest
+
 from seqlab.operators import transfer
 from seqlab.plans import reporting
 from seqlab.sources.manifests import ID_HEADER, LOCATIONS_HEADER, read_manifests
@@ -124,8 +126,6 @@ def test_report_csv_round_trip(spark, small_dir):
 
 
 def test_reordered_header_fails(spark):
-    import pytest
-
     folder = tempfile.mkdtemp(prefix="run-manifest-")
     with open(os.path.join(folder, "delivery_e.csv"), "w", encoding="utf-8") as fh:
         fh.write(f"{LOCATIONS_HEADER},{ID_HEADER},note\nh,h,h\nx:/p,S1,\n")
@@ -166,8 +166,6 @@ def test_write_delivery_reports_job(spark, small_dir):
 
 
 def test_declared_schema_mismatch_fails(spark):
-    import pytest
-
     from seqlab.sources.catalog import load_catalog
 
     folder = tempfile.mkdtemp(prefix="run-catalog-")
@@ -214,3 +212,58 @@ def test_files_of_one_large_folder_match_in_parts(spark):
     assert sorted((r.sample_id, r.directory, r.name) for r in matched.collect()) == expected
     plan = matched._jdf.queryExecution().optimizedPlan().toString()
     assert any("Join Inner" in line and "part#" in line for line in plan.splitlines())
+
+
+def test_wrong_prefix_is_an_error_and_leaves_old_scripts_alone(spark):
+    from seqlab.plans.outputs import write_transfer_scripts
+
+    folder, out = tempfile.mkdtemp(prefix="run-manifest-"), tempfile.mkdtemp(prefix="run-scripts-")
+    _write_manifest(folder, "납품 1+2 100%.csv", [["h", "h", "h"], ["S1", "a:/p1", ""]])
+    _write_manifest(folder, "later.csv", [["h", "h", "h"], ["S2", "a:/p2", ""]])
+    assert {r.manifest for r in read_manifests(spark, folder, "납품", COLUMNS).collect()} == {"납품 1+2 100%.csv"}
+    scripts = write_transfer_scripts(spark, folder, "납품", COLUMNS, out, "u", "h")["scripts"]
+    (first,) = glob.glob(f"{scripts}/manifest=*/*.txt")
+    with pytest.raises(FileNotFoundError):
+        write_transfer_scripts(spark, folder, "납푼", COLUMNS, out, "u", "h")
+    assert glob.glob(f"{scripts}/manifest=*/*.txt") == [first]
+    write_transfer_scripts(spark, folder, "later", COLUMNS, out, "u", "h")
+    assert len(glob.glob(f"{scripts}/manifest=*/*.txt")) == 2 and os.path.exists(first)
+    assert {r.manifest for r in spark.read.text(scripts).select("manifest").collect()} == {"납품 1+2 100%.csv", "later.csv"}
+
+
+def test_group_manifests_start_a_transfer_plan(spark, small_dir):
+    from seqlab.plans.outputs import write_delivery_manifests
+    from seqlab.plans.transfers import group_delivery_manifests
+
+    out = write_delivery_manifests(spark, small_dir, tempfile.mkdtemp(prefix="run-manifests-"))
+    records = read_manifests(spark, f"{out['manifests']}/*", "part-", [ID_HEADER, LOCATIONS_HEADER]).where("record_no > 0")
+    group = lambda r: int(r.manifest.split("/")[0].split("=")[1])
+    made = group_delivery_manifests(spark, small_dir).collect()
+    assert sorted((group(r), r.record_no, r.target_info, r.data_cell) for r in records.collect()) == sorted(tuple(r)[:4] for r in made)
+    copies = transfer.transfer_plan(read_manifests(spark, f"{out['manifests']}/*", "part-", [ID_HEADER, LOCATIONS_HEADER]), "u", "h")
+    assert copies.where("kind = 'copy'").count() == sum(r.data_cell.count("\n") + 1 for r in made)
+    reasons = {r.reason for r in spark.read.option("header", True).csv(out["left_out"]).collect()}
+    assert reasons <= {"no sample", "no name", "no output", "no location"} and reasons
+
+
+def test_readers_see_one_snapshot_or_the_next(spark, monkeypatch):
+    from seqlab.sources.catalog import Catalog, published_catalog, write_snapshot
+    from tests.builders import catalog
+
+    out = tempfile.mkdtemp(prefix="run-snapshots-")
+    lab = lambda idx: catalog(spark, sample=[dict(idx=idx, sample_qc_idxs=[])], service=[dict(idx=idx, descriptors=[])])
+    seen = lambda number=None: [published_catalog(spark, out, number).table(t).first().idx for t in ("sample", "service")]
+    with pytest.raises(FileNotFoundError):
+        seen()
+    write_snapshot(lab(1), out)
+    table = Catalog.table
+    during = []
+
+    def watched(cat, name):
+        if cat.location is None and name == "service":  # the new samples are written, the services not yet
+            during.append(seen())
+        return table(cat, name)
+
+    monkeypatch.setattr(Catalog, "table", watched)
+    write_snapshot(lab(2), out)
+    assert during == [[1, 1]] and seen() == [2, 2] and seen(1) == [1, 1]

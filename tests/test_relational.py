@@ -8,7 +8,7 @@ import pytest
 
 from seqlab.functions.text import PASS
 from seqlab.operators import report, summary
-from seqlab.sources.catalog import load_catalog, write_snapshot
+from seqlab.sources.catalog import published_catalog, write_snapshot
 from seqlab.sources.relational import RELATIONAL_TABLES, fold_tables
 
 SEQ_COLUMNS = ("idx bigint, readlength string, readlength_1 int, readlength_2 int, totalbases bigint, totalreads bigint, n_count bigint, "
@@ -73,7 +73,7 @@ def test_delivery_report_from_normalised_tables(spark):
 def test_snapshot_of_folded_tables(spark, tmp_path):
     cat = fold_tables(_lab(spark))
     write_snapshot(cat, str(tmp_path), tables=cat.given())
-    assert load_catalog(spark, str(tmp_path)).run.count() == 3
+    assert published_catalog(spark, str(tmp_path)).run.count() == 3
 
 
 def test_repeated_attribute_stays_a_conflict(spark):
