@@ -3,10 +3,9 @@ arrive as streams.
 
 A raw-data link and its seq may arrive in either order and days apart, so no
 row is ever dropped as too late: links and seqs are de-duplicated and joined
-as streams without a watermark, whose state Spark keeps between batches.  Each
-batch then costs what arrives: the outputs it completes are summed per group
-and library and stored under the batch's id, and reading the yield adds the
-partial sums up.
+as streams without a watermark, whose state Spark keeps between batches.  The
+outputs that a batch completes are summed per group and library and merged into
+a table with one row for each (see ``keyed_table``).
 
 The state grows with the links and seqs seen.  For long-running jobs choose
 the RocksDB state store, which keeps it on disk.
@@ -30,20 +29,30 @@ from seqlab.operators.lineage import (
 from seqlab.operators.summary import yield_columns
 from seqlab.sources.catalog import Catalog
 from seqlab.sources.schemas import RAWDATA, SEQ
-from seqlab.streaming.common import read_stream, scratch_folder, store_batch, stored_rows
+from seqlab.streaming.common import read_stream, scratch_folder
+from seqlab.streaming.keyed_table import KeyedTable
 
 KEY = [G, "library_idx"]
 SUMS = ["totalbases", "totalreads", "planned_output"]
-PARTIAL_SCHEMA = StructType([
+TOTALS_SCHEMA = StructType([
     StructField(G, LongType()), StructField("library_idx", LongType()),
     StructField("totalbases", LongType()), StructField("totalreads", LongType()),
     StructField("planned_output", DecimalType(38, 4)),
 ])
 
 
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEY).agg(*[F.sum(c).cast(TOTALS_SCHEMA[c].dataType).alias(c) for c in SUMS])
+
+
+def totals_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Sums per (group, library), not yet multiplied by its number of starters."""
+    return KeyedTable(spark, f"{out_dir}/totals", TOTALS_SCHEMA, KEY, _add_up)
+
+
 def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_dir: str,
           trigger: dict | None = None) -> StreamingQuery:
-    """Start keeping partial sums under ``<out_dir>/sums`` from streams of seq
+    """Start keeping the totals under ``<out_dir>/totals`` from streams of seq
     and rawdata rows; the other catalog tables are read as they are at the start."""
     # Which runs count for which (group, library) depends on static tables
     # only: materialise it once instead of in every micro-batch.
@@ -55,11 +64,10 @@ def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_di
     seqs = seq_stream.select("idx", "created_at", *SEQ_MEASURES).dropDuplicates() \
         .select(F.col("idx").alias("seq_idx"), "totalbases", "totalreads")
     outputs = links.select("run_idx", "seq_idx").join(seqs, "seq_idx").drop("seq_idx")
+    totals = totals_table(cat.spark, out_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.join(runs, "run_idx").groupBy(*KEY).agg(*[F.sum(c).alias(c) for c in SUMS])
-        store_batch(sums.select(*[F.col(f.name).cast(f.dataType) for f in PARTIAL_SCHEMA]),
-                    f"{out_dir}/sums", batch_id)
+        totals.merge(batch.join(runs, "run_idx"), batch_id)
 
     writer = outputs.writeStream.foreachBatch(update) \
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -67,13 +75,12 @@ def start(cat: Catalog, seq_stream: DataFrame, rawdata_stream: DataFrame, out_di
 
 
 def current_yield(cat: Catalog, out_dir: str) -> DataFrame:
-    """The yield of every (group, library) from all partial sums so far, each
-    multiplied by the number of people who started the library."""
-    sums = stored_rows(cat.spark, f"{out_dir}/sums", PARTIAL_SCHEMA).groupBy(*KEY).agg(
-        *[F.sum(c).alias(c) for c in SUMS])
+    """The yield of every (group, library) so far: its totals, multiplied by
+    the number of people who started the library."""
+    sums = totals_table(cat.spark, out_dir).rows()
     weights = library_attributes(cat).select("library_idx", "weight")
     weighted = sums.join(weights, "library_idx").select(
-        *KEY, *[(F.col(c) * F.col("weight")).cast(PARTIAL_SCHEMA[c].dataType).alias(c) for c in SUMS])
+        *KEY, *[(F.col(c) * F.col("weight")).cast(TOTALS_SCHEMA[c].dataType).alias(c) for c in SUMS])
     return yield_columns(weighted)
 
 

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqlab.operators import transfer
 from seqlab.sources.catalog import load_catalog
@@ -15,6 +16,7 @@ from seqlab.sources.schemas import MANIFEST_RECORD, RAWDATA, RAWDATA_FILE, SEQ
 from seqlab.streaming import library_yield_stream, rawdata_file_arrivals_stream
 from seqlab.streaming import transfer_plan_stream
 from seqlab.streaming.common import read_stream
+from seqlab.streaming.keyed_table import KeyedTable
 from seqlab.plans import reporting, transfers
 from tests.compare import spark_rows
 
@@ -77,6 +79,29 @@ def test_library_yield_stream_late_rows(spark, small_dir):
     got = spark_rows(library_yield_stream.current_yield(cat, out))
     want = spark_rows(reporting.library_yield(spark, small_dir))
     assert got == want
+    totals = library_yield_stream.totals_table(spark, out).rows()
+    assert totals.select("analysis_group_idx", "library_idx").distinct().count() == totals.count() == sum(want.values())
+
+
+def test_keyed_table_merges_replays_and_drops_old_versions(spark, tmp_path):
+    schema = StructType.fromDDL("k long, v long")
+    add_up = lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v"))
+    table = lambda: KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], add_up)
+    batches = [[(1, 5), (1, 1), (2, 7)], [], [(1, 10), (None, 3)], [(1, 100)], [(3, 4), (None, 1)]]
+    first, expected = table(), {}
+    assert first.rows().count() == 0
+    for number, batch in enumerate(batches):
+        if number == 4:
+            first = table()  # a restart runs the batch before it again
+            first.merge(spark.createDataFrame(batches[3], schema), 3)
+        first.merge(spark.createDataFrame(batch, schema), number)
+        for k, v in batch:
+            expected[k] = expected.get(k, 0) + v
+        assert {r.k: r.v for r in first.rows().collect()} == expected
+    versions = {p.parent.name: 0 for p in tmp_path.glob("t/bucket=*/batch_id=*")}
+    for p in tmp_path.glob("t/bucket=*/batch_id=*"):
+        versions[p.parent.name] += 1
+    assert max(versions.values()) == 2
 
 
 def test_file_arrivals_stream(spark, small_dir):
