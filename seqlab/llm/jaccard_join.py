@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -346,12 +347,17 @@ def near_duplicate_components(documents: DataFrame, percent: int = PERCENT, size
         rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def keep_one_of_each(documents: DataFrame, components: DataFrame) -> DataFrame:
-    """The document with the smallest id of every component; all columns stay, repeated rows go."""
-    later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = documents.join(later, "doc_id", "left_anti")
-    again = components.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if again.isEmpty():
-        return kept.select(*documents.columns)
-    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(again, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+def drop_near_duplicates(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """One row of every component; all columns stay.
+
+    Rows are told apart by their own number, which is written to the checkpoint
+    folder first.  So different texts with one id both stay, and copies without
+    an id are reduced to one.  Rows without words all stay.
+    """
+    spark, number = documents.sparkSession, "_row_number"
+    folder = f"{checkpoint_dir(spark)}/numbered-{uuid4().hex}"
+    documents.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    components = near_duplicate_components(numbered, percent, size, id_col=number)
+    later = components.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(number))
+    return numbered.join(later, number, "left_anti").select(*documents.columns)

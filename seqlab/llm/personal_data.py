@@ -1,17 +1,21 @@
 """Finds personal data in texts: fixed kinds by form, further identifiers by context.
 
 E-mail and IP addresses, card and phone numbers are found by their form.  These
-seeds then teach the contexts in which identifiers stand: the one or two words
-before a seed form a lexical pattern.  Patterns and the strings that follow them
-make a bipartite graph, scored in turns: a pattern is as sure as the share of
-its occurrences that lead to sure instances, an instance as sure as its patterns
-together.  Patterns that stay above a threshold find identifiers of no known form.
+seeds, and long random strings such as keys and hashes, teach the contexts in
+which identifiers stand: the one or two words before a seed form a lexical
+pattern.  Patterns and the strings that follow them make a bipartite graph,
+scored in turns: a pattern is as sure as the share of its occurrences that lead
+to sure instances, an instance as sure as the patterns learnt so far that lead
+to it.  The turns go on until no further pattern passes the threshold.  The
+patterns then find identifiers of no known form.  A random string is reported
+only after a learnt pattern: alone it may be a harmless checksum.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,8 @@ _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _CONTEXT = 60
+#: Joins deal the rows of one pattern or string over this many keys.
+_SALTS = 16
 
 Span = tuple[str, int, int]
 
@@ -74,13 +80,24 @@ def base_spans(text: str) -> list[Span]:
 
 def _contexts(text: str, start: int) -> list[str]:
     """The last word and the last two words before ``start`` in the same line, in lower case."""
-    before = text[max(0, start - _CONTEXT):start]
-    before = before[before.rfind("\n") + 1:]
-    words = _WORD.findall(before)[-2:]
-    if len(words) == 2 and before.startswith(words[0]) and start > _CONTEXT:
-        words = words[-1:]  # the first of the two may be cut
-    words = [w.translate(_FOLD) for w in words]
-    return [" ".join(words[k:]) for k in range(len(words))]
+    width = _CONTEXT
+    while True:
+        before = text[max(0, start - width):start]
+        line = before[before.rfind("\n") + 1:]
+        words = list(_WORD.finditer(line))[-2:]
+        # Words are whole if the line begins here or something stands before them.
+        if len(line) < len(before) or start <= width or len(words) == 2 and words[0].start():
+            break
+        width *= 4
+    found = [w.group().translate(_FOLD) for w in words]
+    return [" ".join(found[k:]) for k in range(len(found))]
+
+
+def _is_random(string: str) -> bool:
+    """Whether a string looks like a key or hash: 20 letters and digits or more, well mixed."""
+    plain = string.replace("-", "")
+    digits = len(_DIGITS.findall(plain))
+    return len(plain) >= 20 and plain.isalnum() and digits >= 5 and len(plain) - digits >= 5 and len(set(plain.lower())) >= 10
 
 
 def _identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
@@ -104,19 +121,21 @@ def _identifiers(text: str, spans: list[Span]) -> Iterator[tuple[int, int]]:
 
 
 def _edges(texts: DataFrame) -> DataFrame:
-    """How often each context leads to each string, and whether the string is a seed."""
+    """How often each context leads to each string, known by its digest, and whether the string is a seed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = pa.schema([("pattern", pa.string()), ("instance", pa.string()), ("seed", pa.bool_())])
         for batch in batches:
             rows = []
             for value in batch.column(0):
                 text = value.as_py() or ""
                 spans = base_spans(text)
-                for seed, places in ((True, [s[1:] for s in spans]), (False, _identifiers(text, spans))):
-                    rows += [{"pattern": p, "instance": text[a:b][:200], "seed": seed} for a, b in places for p in _contexts(text, a)]
-            yield from pa.Table.from_pylist(rows, kinds).to_batches()
-
-    found = texts.mapInArrow(run, "pattern string, instance string, seed boolean")
+                found = [(a, b, True) for _, a, b in spans] + [(a, b, _is_random(text[a:b])) for a, b in _identifiers(text, spans)]
+                for a, b, seed in found:
+                    instance = blake2b(text[a:b].encode(), digest_size=16).digest()
+                    rows += [(pattern, instance, seed) for pattern in _contexts(text, a)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.binary(), pa.bool_()))],
+                                             names=["pattern", "instance", "seed"])
+
+    found = texts.mapInArrow(run, "pattern string, instance binary, seed boolean")
     return found.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
 
 
@@ -175,27 +194,37 @@ def _reliable(texts: DataFrame, edges: DataFrame, confidence: float, at_once: in
         part = support.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == k)
         patterns = part.select("pattern").toArrow()["pattern"]
         if len(patterns):
-            #: Of a very long word only the end is a pattern, which never occurs as a word.
-            counted = part.join(_occurrences(texts, patterns), "pattern", "left").withColumn("occurrences", F.coalesce("occurrences", "support"))
+            counted = part.join(_occurrences(texts, patterns), "pattern")
             reliable = reliable.unionByName(counted.where(F.col("support") >= confidence * F.col("occurrences")).select("pattern", "occurrences"))
     return reliable.checkpoint()
 
 
-def learn_patterns(documents: DataFrame, text_col: str = "text", turns: int = 3, confidence: float = CONFIDENCE,
-                   at_once: int = COUNTED_AT_ONCE) -> list[str]:
+def _meet(graph: DataFrame, scores: DataFrame, key: str) -> DataFrame:
+    """Join edges with the scores of one of their ends, which a large share of them may have in common."""
+    salts = scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return graph.withColumn("salt", F.pmod(F.xxhash64("pattern", "instance"), F.lit(_SALTS)).cast("int")).join(salts, [key, "salt"])
+
+
+def learn_patterns(documents: DataFrame, text_col: str = "text", confidence: float = CONFIDENCE, at_once: int = COUNTED_AT_ONCE) -> list[str]:
     """Contexts that lead to identifiers at least ``confidence`` of the time, learnt from all documents."""
     checkpoint_dir(documents.sparkSession)
     texts = documents.select(text_col)
     edges = _edges(texts).checkpoint()
-    graph = edges.join(_reliable(texts, edges, confidence, at_once), "pattern")
-    instances = graph.select("instance", F.col("seed").cast("double").alias("sureness")).groupBy("instance").agg(F.max("sureness").alias("sureness"))
-    patterns = None
-    for _ in range(turns):
-        patterns = graph.join(instances, "instance").groupBy("pattern").agg(
-            F.least(F.lit(1.0), F.sum(F.col("times") * F.col("sureness")) / F.max("occurrences")).alias("sureness"))
-        instances = graph.join(patterns, "pattern").groupBy("instance").agg(
-            F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(F.sum(F.log(1.000001 - F.col("sureness"))))).alias("sureness")).checkpoint()
-    return sorted(r.pattern for r in patterns.where(F.col("sureness") >= confidence).collect())
+    graph = edges.join(_reliable(texts, edges, confidence, at_once), "pattern").checkpoint()
+    seeds = graph.where("seed").select("instance").distinct().withColumn("sureness", F.lit(1.0))
+    instances, before = seeds, None
+    while True:
+        patterns = _meet(graph, instances, "instance").groupBy("pattern").agg(
+            F.least(F.lit(1.0), F.sum(F.col("times") * F.col("sureness")) / F.max("occurrences")).alias("sureness")) \
+            .where(F.col("sureness") >= confidence).checkpoint()
+        # Scores only rise, towards 1 at most; a turn without a change in thousandths is the last.
+        now = patterns.agg(F.count("*"), F.sum(F.floor(F.col("sureness") * 1000))).first()
+        if now == before:
+            break
+        before = now
+        learnt = _meet(graph, patterns, "pattern").groupBy("instance").agg((1 - F.exp(F.sum(F.log(1.000001 - F.col("sureness"))))).alias("sureness"))
+        instances = learnt.unionByName(seeds).groupBy("instance").agg(F.max("sureness").alias("sureness")).checkpoint()
+    return sorted(r.pattern for r in patterns.select("pattern").collect())
 
 
 def all_spans(text: str, patterns: frozenset[str]) -> list[Span]:

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqlab.llm.textarrays import distinct, slices, utf8
+from seqlab.session import checkpoint_dir
 
 FEATURE_BITS = 20
 TRAINING_ROWS = 10_000
+#: Tasks that read the training texts.
+SAMPLE_PARTS = 16
+#: Parts in which the feature counts of a task are sent.
+COUNT_RANGES = 16
 
 #: For a slice of texts: hashed features, one row of the matrix for each kind and one column for each place,
 #: and the first place of each text (with the end of the last).  A text's features may repeat.
@@ -93,63 +97,103 @@ def _score_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(max(fit[0], 1e-3)), float(fit[1])
 
 
-def fit_ratio_model(texts: list[np.ndarray], labels: np.ndarray, clearance: float = 4.0, smoothing: float = 0.5,
-                    cost: float = 1.0) -> RatioModel:
-    """Fit on the distinct hashed features of each text.  With one class only, every score is that class's share."""
-    counts = [np.full(1 << FEATURE_BITS, 0.0) for _ in range(2)]
-    for own, label in zip(texts, labels, strict=True):
-        counts[label][own] += 1
-    sizes = np.bincount(labels, minlength=2)
-    none = np.zeros(1 << FEATURE_BITS, np.float32)
-    if not sizes.all():
-        return RatioModel(none, 0.0, 1.0, float(np.log((sizes[1] + 1) / (sizes[0] + 1))))
+def clear_features(counts: np.ndarray, sizes: np.ndarray, clearance: float = 4.0, smoothing: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``counts`` of the features whose share differs between the classes beyond chance, and their log-count ratios.
+
+    ``counts`` has a row for each class with the number of its texts that hold
+    each feature; ``sizes`` are the classes' numbers of texts, neither 0.
+    """
     share = (counts[0] + counts[1] + 2 * smoothing) / sizes.sum()
     ratio = np.log((counts[1] + smoothing * share * sizes[1]) / sizes[1] + 1e-12) - np.log((counts[0] + smoothing * share * sizes[0]) / sizes[0] + 1e-12)
-    expected = [share * n for n in sizes]
-    clear = (counts[1] - expected[1]) / np.sqrt(expected[1] * sizes[0] / sizes.sum() + 1e-9)
+    expected = share * sizes[1]
+    clear = (counts[1] - expected) / np.sqrt(expected * sizes[0] / sizes.sum() + 1e-9)
     used = np.flatnonzero(np.abs(clear) >= clearance)
-    number = np.full(1 << FEATURE_BITS, -1)
-    number[used] = np.arange(len(used))
-    value = np.clip(ratio[used], -4, 4)
-    rows = []
-    for own in texts:
-        index = number[own]
-        index = index[index >= 0]
-        rows.append((index, value[index]))
+    return used, np.clip(ratio[used], -4, 4)
+
+
+def fit_ratio_model(texts: list[np.ndarray], labels: np.ndarray, used: np.ndarray, values: np.ndarray, cost: float = 1.0) -> RatioModel:
+    """Fit on the chosen features of each text, given by their places in ``used``.
+
+    With one class only, every score is that class's share.
+    """
+    sizes = np.bincount(labels, minlength=2)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    if not sizes.all():
+        return RatioModel(weights, 0.0, 1.0, float(np.log((sizes[1] + 1) / (sizes[0] + 1))))
+    rows = [(own, values[own]) for own in texts]
     costs = np.where(labels == 1, cost * len(labels) / (2 * sizes[1]), cost * len(labels) / (2 * sizes[0]))
     fitted = hinge_fit(rows, np.where(labels == 1, 1.0, -1.0), costs, len(used))
     margins = np.array([fitted[i] @ v for i, v in rows]) + fitted[-1]
-    weights = none
-    weights[used] = fitted[:-1] * value
+    weights[used] = fitted[:-1] * values
     return RatioModel(weights, float(fitted[-1]), *_score_curve(margins, labels))
 
 
+def _text_features(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[tuple[int, np.ndarray]]:
+    """The label and the distinct hashed features of each text."""
+    for batch in batches:
+        data, offsets = utf8(batch.column(1))
+        labels = batch.column(0).to_pylist()
+        for a, b in slices(offsets):
+            hashed, first = features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            for label, i, j in zip(labels[a:b], first[:-1], first[1:], strict=True):
+                yield label, distinct(hashed[:, i:j])
+
+
+def _choose_features(sample: DataFrame, features: Features) -> tuple[np.ndarray, np.ndarray]:
+    """The clear features of the sample (``_label``, ``_text``) and their ratios, in order.
+
+    Tasks count the texts of each class that hold a feature.  The counts travel
+    in ranges of features, so no task holds more than one range of all counts.
+    """
+    width = (1 << FEATURE_BITS) // COUNT_RANGES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sizes = np.zeros((2, 1 << FEATURE_BITS), np.int32), np.zeros(2, np.int64)
+        for label, own in _text_features(batches, features):
+            counts[label, own] += 1
+            sizes[label] += 1
+        if sizes.any():
+            for k in range(COUNT_RANGES):
+                part = counts[:, k * width:(k + 1) * width].tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part]), pa.array([sizes.tobytes()])], names=["range", "counts", "sizes"])
+
+    def choose(key: tuple, table: pa.Table) -> pa.Table:
+        sizes = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table["sizes"])
+        used, ratios = np.zeros(0, int), np.zeros(0)
+        if sizes.all():
+            used, ratios = clear_features(sum(np.frombuffer(x.as_buffer(), np.int32).reshape(2, -1) for x in table["counts"]), sizes)
+        return pa.table({"feature": pa.array(used + key[0].as_py() * width, pa.int32()), "ratio": ratios})
+
+    chosen = sample.mapInArrow(count, "range int, counts binary, sizes binary").groupBy("range") \
+        .applyInArrow(choose, "feature int, ratio double").toArrow().sort_by("feature")
+    return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
+
+
 def train(documents: DataFrame, labels: DataFrame, features: Features, label_col: str, max_rows: int = TRAINING_ROWS) -> RatioModel:
     """Fit on the labelled documents, or on about ``max_rows`` of them picked by a hash of the id.
 
     A document with several labels counts as 1 if any of them is; null labels are left out.
+    The features are chosen first, so the task that fits the model holds only these.
     """
+    checkpoint_dir(documents.sparkSession)
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy("doc_id").agg(F.max(label_col).cast("int").alias("_label"))
     rows = known.count()
     if rows > max_rows:
         known = known.where(F.pmod(F.xxhash64(F.col("doc_id"), F.lit(11)), F.lit(rows)) < max_rows)
-    sample = documents.select("doc_id", F.col("text").alias("_text")).join(known, "doc_id").select("_label", "_text")
+    sample = documents.select("doc_id", F.col("text").alias("_text")).join(known, "doc_id").select("_label", "_text") \
+        .repartition(SAMPLE_PARTS).checkpoint(eager=True)
+    used, ratios = _choose_features(sample, features)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            for a, b in slices(offsets):
-                hashed, first = features(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                own = [distinct(hashed[:, i:j]).tobytes() for i, j in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(own, pa.binary())], names=["label", "features"])
+        place = np.full(1 << FEATURE_BITS, -1, np.int32)
+        place[used] = np.arange(len(used))
+        for label, own in _text_features(batches, features):
+            at = place[own]
+            yield pa.RecordBatch.from_arrays([pa.array([label], pa.int32()), pa.array([at[at >= 0].tobytes()], pa.binary())], names=["label", "features"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks = [], []
-        for batch in batches:
-            texts += [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
-            marks += batch.column(0).to_pylist()
-        order = sorted(range(len(texts)), key=lambda i: (marks[i], len(texts[i]), blake2b(texts[i], digest_size=8).digest()))  # whatever order the rows came in
-        model = fit_ratio_model([texts[i] for i in order], np.array(marks, int)[order])
+        rows = sorted((label, own) for batch in batches for label, own in zip(*(c.to_pylist() for c in batch.columns), strict=True))  # whatever order they came in
+        model = fit_ratio_model([np.frombuffer(own, np.int32) for _, own in rows], np.array([label for label, _ in rows], int), used, ratios)
         at = np.flatnonzero(model.weights)
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (at.astype("<u4").tobytes(), model.weights[at].tobytes(), model.bias, model.slope, model.shift)],
                                          names=["at", "weights", "bias", "slope", "shift"])

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from seqlab.llm.jaccard_join import join_sets, keep_one_of_each, near_duplicate_components
+from seqlab.llm.jaccard_join import drop_near_duplicates, join_sets, near_duplicate_components
 
 
 def _sets(text, size=5):
@@ -78,9 +78,10 @@ def test_trees_find_every_connection():
         assert _components(rows, join_sets(sets, list(range(30)), 75, probes)) == _components(rows, across)
 
 
-def test_one_document_of_each_component_stays(spark):
-    docs = spark.createDataFrame([(3, "a b c d e f"), (1, "a b c d e f"), (2, "x"), (2, "x"), (4, None), (5, None), (None, "y")], "doc_id long, text string")
-    kept = keep_one_of_each(docs, near_duplicate_components(docs))
+def test_one_row_of_each_component_stays(spark):
+    rows = [(3, "a b c d e f"), (1, "a b c d e f"), (1, "another text with this id"), (2, "x"), (2, "x"), (4, None), (5, None), (None, "y"), (None, "y"), (7, "A  b c d e F")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 4, 5]
-    assert near_duplicate_components(docs.limit(0)).count() == 0
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[k] for k in (0, 2, 3, 5, 6, 7)], key=str)
+    assert drop_near_duplicates(docs.limit(0)).count() == near_duplicate_components(docs.limit(0)).count() == 0

@@ -83,6 +83,33 @@ def test_contexts_stay_known_among_many_other_numbers(spark):
     assert spans[30] == [("id", 19, 28)]
 
 
+def test_contexts_are_learnt_however_many_lie_between_them_and_the_seeds(spark):
+    #: Nine in ten identifiers of a context also follow the one before it; all are made up for the test.
+    words = ["alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta"]
+    rows = [f"so {words[0]} {k}.0.0.1 it was" for k in range(18)]
+    for level, word in enumerate(words):
+        rows += [f"so {word} AB-{level}0001-X it was"] * 2 + [f"so {word} AB-{level - 1}0001-X it was"] * (18 if level else 0)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert set(words) <= set(personal_data.learn_patterns(docs))
+
+
+def test_keys_teach_contexts_of_other_secrets(spark):
+    rng = random.Random(9)  # the secrets are made up
+    rows = [f'set token = "{rng.getrandbits(160):040x}" here' for _ in range(12)] + ['set token = "pass-1234-word" here', f"checksum {rng.getrandbits(160):040x}"]
+    rows += ["x" * 5000 + " 99 checksum of all"] * 9
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert "token" in patterns and "checksum" not in patterns
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, patterns).collect()}
+    assert masked[12] == 'set token = "<ID>" here' and masked[13] == rows[13]
+
+
+@pytest.mark.parametrize("text,contexts", [("a bc 123456", ["a bc", "bc"]), ("a\nbc 123456", ["bc"]), ("w" * 999 + " " + "v" * 999 + ": 123456", ["w" * 999 + " " + "v" * 999, "v" * 999]),
+                                           ("123456", []), ("x" + " " * 300 + "123456", ["x"])])
+def test_contexts_are_whole_words_of_the_line(text, contexts):
+    assert personal_data._contexts(text, text.index("123456")) == contexts
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://x/{i}", f"<p>{i % 7}</p>" * 200) for i in range(60)] + [(70, None, None), (71, "u\r\nX: y", "é"), (72, "u", "é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
