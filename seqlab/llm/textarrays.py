@@ -1,6 +1,6 @@
 """Flat numpy views of Arrow text columns, and hashes of their words.
 
-Texts are handled as UTF-8 bytes in slices of about one megabyte, so the
+Texts are handled as UTF-8 bytes in slices of about a quarter of a megabyte, so the
 temporary arrays stay small whatever the batch holds; a longer text forms a
 slice of its own and is never cut.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Space and the control characters tab to carriage return.
 WHITESPACE = np.zeros(256, dtype=bool)

@@ -45,6 +45,22 @@ def test_main_text_keeps_short_sections():
     assert main_text.extract(f"<body><div>{short}</div><article>{long}</article>") == lines[0]
 
 
+LONG = "Words of the long section, one after another. " * 20
+
+
+@pytest.mark.parametrize("page,lines", [
+    (f"<div class='elementor-widget'><h1>T</h1><p>{LONG}</div>", ["T", LONG]),
+    (f"<div class='long-form'><p>{LONG}</div>", [LONG]),
+    (f"<div class='post comments-open'><h1>T</h1><p>{LONG}</div><div id='comments'><p>A reader: {LONG * 3}</div>", ["T", LONG]),
+    (f"<article><header class='entry-header'><h1>T</h1></header><p>{LONG}</p><section id='related-work'><h2>W</h2><p>{LONG}</section></article>", ["T", LONG, "W", LONG]),
+    (f"<div><h1>T</h1><div>{LONG}</div></div><div>A short end.</div>", ["T", LONG, "A short end."]),
+    (f"<div>{LONG}</div><div><a href=1>One more page</a> <a href=2>Another page</a></div>", [LONG]),
+    (f"<article><p>{LONG}</p><div class='related widget'><a href=1>Read this too</a></div><div class='ad'>Buy now.</div></article>", [LONG]),
+    (f"<div class='site-header'>The Paper</div><article><p>{LONG}</article>", [LONG])])
+def test_names_decide_only_where_the_text_agrees(page, lines):
+    assert main_text.extract(f"<body><nav>Menu</nav>{page}<footer>Owner</footer>").split("\n") == [x.strip() for x in lines]
+
+
 @pytest.mark.parametrize("piece", ["<div>x ", "</section><div>", "<ul><li>x", "<!--", "<", "<a b='"])
 def test_broken_pages_take_time_in_proportion(piece):
     started = time.process_time()
