@@ -13,11 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
-
-
-
-
 def join_sorted(entries: Column, sep: str = ",") -> Column:
     """Join the ``value`` fields of an array of (key, value) structs, sorted by
     key then value; NULL for an empty array."""
@@ -30,4 +25,3 @@ def ordered_distinct_concat(entries: Column, sep: str = ",") -> Column:
     join them; NULL for an empty array."""
     values = F.array_distinct(F.transform(F.array_sort(entries), lambda e: e["value"]))
     return F.when(F.size(entries) > 0, F.array_join(values, sep))
-
