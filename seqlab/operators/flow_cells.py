@@ -1,4 +1,4 @@
-"""What a delivery would lose if a flow cell were declared failed.
+"""Flow cells: what a delivery would lose if one were declared failed, and how their data trickled in.
 
 Sums over a library's facts can be taken apart again: its totals less those of
 one flow cell are the totals of the others.  So every flow cell is taken out in
@@ -54,3 +54,23 @@ def flow_cell_failure_impact(cat: Catalog) -> DataFrame:
         (F.col("totalbases") * F.col("weight")).alias("left_bases"), F.col("_now").alias("qc_result"),
         F.col("qc_result").alias("qc_result_without"),
         (~F.col("_now").eqNullSafe(F.col("qc_result"))).alias("changes"))
+
+
+def flow_cell_load_span(cat: Catalog) -> DataFrame:
+    """Per flow cell with final outputs of runs in use: their number, the first and last load time,
+    and how many were loaded more than 24 hours after the first."""
+    cells = cat.run.select("idx", "is_use", F.explode("run_groups").alias("rg")) \
+        .select(F.col("idx").alias("run_idx"), "is_use", F.col("rg.idx").alias("run_group_idx"), F.col("rg.flow_cell_id").alias("flow_cell_id")) \
+        .filter("run_group_idx is not null")
+    links = cat.rawdata.filter(F.col("rawdata_group.is_final") == 1) \
+        .select(F.col("fk_run_idx").alias("run_idx"), F.col("fk_seq_idx").alias("seq_idx")).distinct()
+    seqs = cat.seq.select(F.col("idx").alias("seq_idx"), "created_at")
+    outputs = cells.filter("is_use = 1").select("run_idx", "run_group_idx").join(links, "run_idx") \
+        .select("run_group_idx", "seq_idx").distinct().join(seqs, "seq_idx")
+    spans = outputs.groupBy("run_group_idx").agg(
+        F.count(F.lit(1)).alias("outputs"), F.min("created_at").alias("first_loaded_at"), F.max("created_at").alias("last_loaded_at"))
+    late = outputs.join(spans, "run_group_idx").filter(F.col("created_at") > F.col("first_loaded_at") + F.expr("interval 24 hours")) \
+        .groupBy("run_group_idx").agg(F.count(F.lit(1)).alias("late_outputs"))
+    names = cells.groupBy("run_group_idx").agg(F.min("flow_cell_id").alias("flow_cell_id"))
+    return spans.join(names, "run_group_idx").join(late, "run_group_idx", "left").select(
+        "run_group_idx", "flow_cell_id", "outputs", "first_loaded_at", "last_loaded_at", F.coalesce("late_outputs", F.lit(0)).alias("late_outputs"))

@@ -470,3 +470,17 @@ SELECT volume, month, count(*)::BIGINT AS links,
        (count(*) FILTER (WHERE lag_days > 1))::BIGINT AS late_links, max(lag_days) AS max_lag_days
 FROM l GROUP BY volume, month
 """
+
+FLOW_CELL_LOAD_SPAN_SQL = """
+WITH cells AS (SELECT idx AS run_idx, is_use, unnest(run_groups) AS rg FROM run),
+outputs AS (
+  SELECT DISTINCT c.rg.idx AS run_group_idx, s.idx AS seq_idx, s.created_at
+  FROM cells c JOIN rawdata r ON r.fk_run_idx = c.run_idx JOIN seq s ON s.idx = r.fk_seq_idx
+  WHERE c.is_use = 1 AND r.rawdata_group.is_final = 1 AND c.rg.idx IS NOT NULL
+),
+timed AS (SELECT *, min(created_at) OVER (PARTITION BY run_group_idx) AS first_loaded_at FROM outputs)
+SELECT run_group_idx, (SELECT min(c.rg.flow_cell_id) FROM cells c WHERE c.rg.idx = run_group_idx) AS flow_cell_id,
+       count(*) AS outputs, min(created_at) AS first_loaded_at, max(created_at) AS last_loaded_at,
+       count(*) FILTER (created_at > first_loaded_at + INTERVAL 24 HOUR) AS late_outputs
+FROM timed GROUP BY run_group_idx
+"""

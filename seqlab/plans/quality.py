@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqlab.operators import audit, graph, sequencing
+from seqlab.operators import audit, flow_cells, graph, sequencing
 from seqlab.operators.lineage import library_attributes, rollup_facts
 from seqlab.operators.summary import library_sums, quality_columns, yield_columns
 from seqlab.sources.catalog import load_catalog
@@ -169,3 +169,8 @@ def service_output_shortfall(spark: SparkSession, catalog_dir: str) -> DataFrame
 def late_rawdata_links(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per volume and month, raw-data links made late and the longest lag."""
     return sequencing.late_rawdata_links(load_catalog(spark, catalog_dir))
+
+
+def flow_cell_load_span(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per flow cell, when its final outputs were loaded and how many came late."""
+    return flow_cells.flow_cell_load_span(load_catalog(spark, catalog_dir))

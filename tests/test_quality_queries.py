@@ -37,6 +37,7 @@ CASES = [
     ("index_kit_usage", J.index_kit_usage, Q.INDEX_KIT_USAGE_SQL),
     ("service_output_shortfall", J.service_output_shortfall, Q.SERVICE_OUTPUT_SHORTFALL_SQL),
     ("late_rawdata_links", J.late_rawdata_links, Q.LATE_RAWDATA_LINKS_SQL),
+    ("flow_cell_load_span", J.flow_cell_load_span, Q.FLOW_CELL_LOAD_SPAN_SQL),
 ]
 
 
