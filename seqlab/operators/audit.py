@@ -228,16 +228,20 @@ def yield_shortfall(sums: DataFrame) -> DataFrame:
         .filter(F.col("shortfall").isNotNull())
 
 
+def resequencing_reason() -> Column:
+    """Why a row of the roll-up needs more sequencing: ``quality``, ``yield``, ``both``, or NULL if it doesn't."""
+    failed = F.coalesce(F.col("qc_result") == FAIL, F.lit(False))
+    short = _shortfall(F.col("library_output"), gigabases(F.col("totalbases"))).isNotNull()
+    return F.when(failed & short, "both").when(failed, "quality").when(short, "yield")
+
+
 def resequencing_candidates(rolled: DataFrame) -> DataFrame:
     """(group, library) that failed QC or fall short of the ordered output,
     both read from the same row of the roll-up."""
-    flagged = rolled.select(
+    return rolled.select(
         *KEY, F.coalesce(F.col("qc_result") == FAIL, F.lit(False)).alias("failed_qc"),
-        _shortfall(F.col("library_output"), gigabases(F.col("totalbases"))).alias("shortfall"))
-    reason = F.when(F.col("failed_qc") & F.col("shortfall").isNotNull(), F.lit("both")) \
-        .when(F.col("failed_qc"), F.lit("quality")).otherwise(F.lit("yield"))
-    return flagged.filter(F.col("failed_qc") | F.col("shortfall").isNotNull()).select(
-        *KEY, "failed_qc", "shortfall", reason.alias("reason"))
+        _shortfall(F.col("library_output"), gigabases(F.col("totalbases"))).alias("shortfall"),
+        resequencing_reason().alias("reason")).filter("reason is not null")
 
 
 def pending_libraries(cat: Catalog) -> DataFrame:

@@ -336,7 +336,7 @@ summ AS (
   JOIN quality q ON q.analysis_group_idx = s.analysis_group_idx AND q.library_idx = s.library_idx
 ),
 report AS (
-  SELECT d.analysis_group_idx,
+  SELECT d.analysis_group_idx, d.library_idx,
     row_number() OVER (PARTITION BY d.analysis_group_idx
       ORDER BY m.library_name ASC NULLS FIRST, d.library_idx ASC NULLS FIRST,
                d.request_trimming ASC NULLS FIRST, d.request_read ASC NULLS FIRST,
@@ -359,7 +359,7 @@ report AS (
 )
 """
 
-DELIVERY_REPORT_SQL = "WITH " + REPORT_CTES + "SELECT * FROM report"
+DELIVERY_REPORT_SQL = "WITH " + REPORT_CTES + "SELECT * EXCLUDE (library_idx) FROM report"
 
 MERGED_DELIVERY_REPORTS_SQL = "WITH " + REPORT_CTES + """,
 expansion AS (""" + EXPAND_MERGED_GROUPS_SQL + """)
@@ -452,3 +452,38 @@ SELECT r.analysis_group_idx, r.library_idx, library_output, first_output_at, rea
 FROM reached r JOIN arrivals a USING (analysis_group_idx, library_idx)
 GROUP BY r.analysis_group_idx, r.library_idx, library_output, first_output_at, reached_at
 """
+
+DELIVERY_RELEASE_SQL = "WITH " + REPORT_CTES + """,
+waiting AS (
+  SELECT DISTINCT fk_auto_delivery_group_idx AS delivery_group_idx, fk_library_idx AS library_idx
+  FROM auto_delivery_group_detail WHERE status = '대기'
+),
+asked AS (
+  SELECT w.*, g.idx AS analysis_group_idx FROM waiting w JOIN analysis_group g ON g.fk_auto_delivery_group_idx = w.delivery_group_idx
+),
+judged AS (
+  SELECT a.delivery_group_idx, a.library_idx,
+         bool_and(q.qc_result IS NULL OR q.qc_result = '불합격'
+                  OR coalesce(CAST(l.library_output AS DECIMAL(38,9)) > CAST(y.totalbases AS DECIMAL(29,0)) * 0.000000001, false)) AS again
+  FROM asked a JOIN quality q USING (analysis_group_idx, library_idx) JOIN yld y USING (analysis_group_idx, library_idx)
+  JOIN library l ON l.idx = a.library_idx GROUP BY ALL
+),
+stored AS (
+  SELECT DISTINCT p.library_idx, f.directory FROM pairs p JOIN sample s ON s.idx = p.sample_idx
+  JOIN rawdata_file f ON starts_with(f.name, trim(s.delivery_name, ' ') || '_')
+  WHERE trim(s.delivery_name, ' ') <> '' AND f.size > 0 AND ends_with(f.name, '.gz')
+),
+lacking AS (
+  SELECT DISTINCT a.delivery_group_idx, a.library_idx FROM asked a JOIN ef e USING (analysis_group_idx, library_idx)
+  WHERE NOT EXISTS (SELECT 1 FROM stored t WHERE t.library_idx = e.library_idx AND t.directory = rtrim(e.path, ' '))
+),
+blocked AS (
+  SELECT w.*, CASE WHEN j.again IS NULL THEN 'no output' WHEN j.again THEN 'resequence'
+                   WHEN k.library_idx IS NOT NULL THEN 'missing file' END AS blocker
+  FROM waiting w LEFT JOIN judged j USING (delivery_group_idx, library_idx) LEFT JOIN lacking k USING (delivery_group_idx, library_idx)
+)
+SELECT b.*, NOT EXISTS (SELECT 1 FROM blocked o WHERE o.delivery_group_idx = b.delivery_group_idx AND o.blocker IS NOT NULL)
+            AND NOT EXISTS (SELECT 1 FROM analysis_group g JOIN conflict_groups c ON c.idx = g.idx
+                            WHERE g.fk_auto_delivery_group_idx = b.delivery_group_idx) AS release
+FROM blocked b
+"""

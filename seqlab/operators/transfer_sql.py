@@ -233,3 +233,50 @@ SELECT analysis_group_idx,
        target_info, data_cell, count(DISTINCT sample_idx) AS samples
 FROM cells JOIN delivered USING (analysis_group_idx, target_info) GROUP BY analysis_group_idx, target_info, data_cell
 """
+
+SAMPLE_DATA_TRACE_SQL = _SELECTION + "," + FACT_CTES + """,
+linked AS (
+  SELECT DISTINCT a.library_idx, rtrim(rd.rawdata_path.path, ' ') AS directory
+  FROM (SELECT fk_library_idx AS library_idx, unnest(run_idxs) AS run_idx FROM analysis) a
+  JOIN run r ON r.idx = a.run_idx JOIN library l ON l.idx = a.library_idx JOIN rawdata rd ON rd.fk_run_idx = r.idx
+),
+library_files AS (
+  SELECT DISTINCT lk.library_idx, f.directory, f.name, f.size
+  FROM linked lk JOIN pairs p USING (library_idx) JOIN sample s ON s.idx = p.sample_idx
+  JOIN files f ON f.directory = lk.directory AND starts_with(f.name, trim(s.delivery_name, ' ') || '_')
+  WHERE trim(s.delivery_name, ' ') <> ''
+),
+held AS (SELECT DISTINCT p.sample_idx, f.directory, f.name, f.size FROM library_files f JOIN pairs p USING (library_idx))
+SELECT h.sample_idx, h.directory, h.name, s.delivery_name, h.size,
+       EXISTS (SELECT 1 FROM held o WHERE o.directory = h.directory AND o.name = h.name AND o.sample_idx <> h.sample_idx) AS shared,
+       list_sort(list_distinct(coalesce((SELECT list(m.manifest) FROM matched m WHERE m.directory = h.directory AND m.name = h.name), []))) AS manifests
+FROM held h JOIN sample s ON s.idx = h.sample_idx
+"""
+
+MISDIRECTED_TRANSFER_FILES_SQL = _SELECTION + "," + FACT_CTES + """,
+sent AS (SELECT DISTINCT manifest, sample_id, directory, name FROM matched),
+names AS (SELECT idx AS sample_idx, trim(delivery_name, ' ') AS sample_name FROM sample WHERE trim(delivery_name, ' ') <> ''),
+texts AS (
+  SELECT s.*, n.sample_name AS text FROM sent s JOIN names n ON starts_with(s.name, n.sample_name || '_')
+  UNION ALL
+  SELECT s.*, s.sample_id FROM sent s WHERE s.sample_id <> '' AND starts_with(s.name, s.sample_id || '_')
+),
+owned AS (
+  SELECT s.*, t.owner FROM sent s
+  LEFT JOIN (SELECT manifest, sample_id, directory, name, max_by(text, length(text)) AS owner FROM texts GROUP BY ALL) t
+  USING (manifest, sample_id, directory, name)
+),
+analysed AS (
+  SELECT sv.fk_project_idx AS project_idx, a.* FROM (SELECT fk_service_idx, unnest(analysis_idxs) AS analysis_idx FROM analysis_group) g
+  JOIN service sv ON sv.idx = g.fk_service_idx JOIN analysis a ON a.idx = g.analysis_idx
+),
+projects AS (
+  SELECT n.sample_name, a.project_idx FROM analysed a JOIN names n ON n.sample_idx = a.fk_sample_idx WHERE a.is_pure = 1
+  UNION
+  SELECT n.sample_name, a.project_idx FROM analysed a JOIN pairs p ON p.library_idx = a.fk_library_idx
+  JOIN names n ON n.sample_idx = p.sample_idx WHERE a.is_pure = 0
+)
+SELECT o.*, CASE WHEN owner IS NOT NULL THEN NOT EXISTS (
+         SELECT 1 FROM projects a JOIN projects b USING (project_idx) WHERE a.sample_name = o.owner AND b.sample_name = o.sample_id) END AS other_project
+FROM owned o WHERE owner IS NULL OR owner <> sample_id
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlab.operators import flow_cells, lineage, order_progress, report, summary
+from seqlab.operators import flow_cells, lineage, order_progress, release, report, summary
 from seqlab.operators.lineage import G
 from seqlab.sources.catalog import load_catalog
 
@@ -129,3 +129,8 @@ def requested_delivery_reports(spark: SparkSession, catalog_dir: str, requests)
     """The reports of some requested groups (ids, or a DataFrame of them) and the groups they list."""
     reports, _skipped = report.merged_delivery_reports(load_catalog(spark, catalog_dir), requests=requests)
     return reports
+
+
+def delivery_release(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every waiting library with what holds it back, and whether its delivery group can be released."""
+    return release.delivery_release(load_catalog(spark, catalog_dir))

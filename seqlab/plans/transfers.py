@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seqlab.operators import manifest_checks, storage, transfer
+from seqlab.operators import file_owners, manifest_checks, storage, transfer
 from seqlab.sources.catalog import load_catalog
 
 TRANSFER_USER = "deliver"
@@ -103,3 +103,13 @@ def manifest_catalog_check(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def group_delivery_manifests(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """For every group, the records of the delivery manifest for its requested libraries."""
     return manifest_checks.group_delivery_manifests(load_catalog(spark, catalog_dir))
+
+
+def sample_data_trace(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Every sample with all stored files that hold its data and the manifests that fetch them."""
+    return file_owners.sample_data_trace(load_catalog(spark, catalog_dir), RAW_SUFFIX)
+
+
+def misdirected_transfer_files(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Files a transfer would fetch for a sample id that their names do not belong to."""
+    return file_owners.misdirected_transfer_files(load_catalog(spark, catalog_dir), RAW_SUFFIX)

@@ -28,6 +28,7 @@ CASES = [
     ("library_qc_summary", R.library_qc_summary, Q.LIBRARY_QC_SUMMARY_SQL),
     ("flow_cell_failure_impact", R.flow_cell_failure_impact, Q.FLOW_CELL_FAILURE_IMPACT_SQL),
     ("ordered_output_reached", R.ordered_output_reached, Q.ORDERED_OUTPUT_REACHED_SQL),
+    ("delivery_release", R.delivery_release, Q.DELIVERY_RELEASE_SQL),
 ]
 
 

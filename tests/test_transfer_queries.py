@@ -26,6 +26,8 @@ CASES = [
     ("storage_by_service", T.storage_by_service, Q.STORAGE_BY_SERVICE_SQL),
     ("manifest_catalog_check", T.manifest_catalog_check, Q.MANIFEST_CATALOG_CHECK_SQL),
     ("group_delivery_manifests", T.group_delivery_manifests, Q.GROUP_DELIVERY_MANIFESTS_SQL),
+    ("sample_data_trace", T.sample_data_trace, Q.SAMPLE_DATA_TRACE_SQL),
+    ("misdirected_transfer_files", T.misdirected_transfer_files, Q.MISDIRECTED_TRANSFER_FILES_SQL),
 ]
 
 
