@@ -3,13 +3,14 @@ scripts.  Each returns the folders it wrote."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqlab.operators import audit, manifest_checks, report, transfer
-from seqlab.sources.catalog import load_catalog, write_snapshot
+from seqlab.operators import audit, file_owners, manifest_checks, release, report, report_changes, transfer
+from seqlab.session import checkpoint_dir
+from seqlab.sources.catalog import Catalog, load_catalog, write_snapshot
 from seqlab.sources.manifests import ID_HEADER, LOCATIONS_HEADER, read_manifests
-from seqlab.sources.published import new_name
+from seqlab.sources.published import new_name, publish, published_folder
 from seqlab.sources.schemas import CATALOG_SCHEMAS, ENTITY_TABLES
 from seqlab.sources.sinks import write_reports, write_scripts, write_table
 
@@ -46,12 +47,75 @@ def write_delivery_manifests(spark: SparkSession, catalog_dir: str, out_dir: str
     all for a transfer plan.
     """
     cat = load_catalog(spark, catalog_dir)
+    _write_manifests(cat, f"{out_dir}/manifests")
+    return {"manifests": f"{out_dir}/manifests", "left_out": write_table(manifest_checks.samples_left_out(cat), f"{out_dir}/left_out")}
+
+
+def _write_manifests(cat: Catalog, out_dir: str) -> None:
     records = manifest_checks.group_delivery_manifests(cat).select(report.G, "record_no", "target_info", "data_cell")
     sub_headers = records.select(report.G).distinct().withColumn("record_no", F.lit(0))
     files = records.unionByName(sub_headers, allowMissingColumns=True) \
         .withColumnsRenamed({"target_info": ID_HEADER, "data_cell": LOCATIONS_HEADER})
-    write_reports(files, f"{out_dir}/manifests", order_col="record_no")
-    return {"manifests": f"{out_dir}/manifests", "left_out": write_table(manifest_checks.samples_left_out(cat), f"{out_dir}/left_out")}
+    write_reports(files, out_dir, order_col="record_no")
+
+
+def write_released_deliveries(spark: SparkSession, catalog_dir: str, out_dir: str) -> dict[str, str]:
+    """Write report and manifest of every group whose delivery lacks nothing, and a list of what holds back the others.
+
+    Groups that are held back get neither file.  Files of groups released by an
+    earlier run stay.
+    """
+    cat = load_catalog(spark, catalog_dir)
+    waiting = release.delivery_release(cat)
+    ready = report.select_groups(cat, release.released_groups(cat, waiting))
+    write_reports(report.delivery_report(ready), f"{out_dir}/reports")
+    _write_manifests(ready, f"{out_dir}/manifests")
+    return {"reports": f"{out_dir}/reports", "manifests": f"{out_dir}/manifests",
+            "held_back": write_table(waiting.filter("not release"), f"{out_dir}/held_back")}
+
+
+def write_withdrawal(spark: SparkSession, catalog_dir: str, out_dir: str, samples) -> dict[str, str]:
+    """For withdrawn samples (ids, or a DataFrame with ``sample_idx``), write the files to delete, those that also hold
+    data of samples that stay, and the manifests that fetch any of them."""
+    if not isinstance(samples, DataFrame):
+        samples = spark.createDataFrame([(i,) for i in samples], "sample_idx bigint")
+    checkpoint_dir(spark)
+    trace = file_owners.sample_data_trace(load_catalog(spark, catalog_dir))
+    files = file_owners.withdrawn_files(trace, samples).checkpoint()
+    lists = {"delete": files.filter("staying = 0").select("directory", "name", "size"),
+             "shared": files.filter("staying > 0").select("directory", "name", "size", "withdrawn", "staying"),
+             "sent": files.select(F.explode("manifests").alias("manifest"), "directory", "name")}
+    return {name: write_table(rows, f"{out_dir}/{name}") for name, rows in lists.items()}
+
+
+def reissue_reports(after: Catalog, out_dir: str, before: Catalog | None = None) -> DataFrame:
+    """Write the reports that changed since ``before`` and publish the list of current reports, which it returns.
+
+    The list names the folder of every group's latest report.  Unchanged reports
+    keep theirs; a report left without rows is withdrawn by leaving it off the
+    list.  Readers see a new list only when all its reports are written.  Without
+    ``before`` every report is written and the list starts anew.
+    """
+    spark, root, name = after.spark, out_dir.rstrip("/"), new_name()
+    chosen = after
+    if before is not None:
+        checkpoint_dir(spark)
+        current = current_reports(spark, root)
+        changed = report_changes.delivery_report_changes(before, after).select(report.G).distinct().checkpoint()
+        chosen = report.select_groups(after, changed)
+    write_reports(report.delivery_report(chosen), f"{root}/{name}/reports")
+    issued = report.delivery_lines(chosen).join(report.conflicting_groups(chosen), report.G, "left_anti").select(report.G).distinct() \
+        .withColumn("folder", F.concat(F.lit(f"{name}/reports/{report.G}="), F.col(report.G)))
+    if before is not None:
+        issued = issued.unionByName(current.join(changed, report.G, "left_anti"))
+    issued.write.parquet(f"{root}/{name}/current")
+    publish(spark, root, name)
+    return current_reports(spark, root)
+
+
+def current_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every group with a report and the folder of its latest one under ``out_dir``, as last published."""
+    return spark.read.parquet(f"{published_folder(spark, out_dir.rstrip('/'))}/current")
 
 
 def write_transfer_scripts(spark: SparkSession, manifest_dir: str, prefix: str,
