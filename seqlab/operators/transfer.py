@@ -23,7 +23,8 @@ from seqlab.operators.ordering import number_rows
 
 STEP_COLUMNS = ["manifest", "line_no", "kind", "sample_id", "source", "target"]
 #: Parts into which the files of a folder are dealt by name, so that a folder holding most files is many join keys.
-FOLDER_PARTS = 64
+#: Each folder's id lengths are repeated for every part, so there are few.
+FOLDER_PARTS = 8
 RSYNC = "rsync -PLrvh --progress --partial"
 
 
@@ -169,18 +170,22 @@ def match_files(steps: DataFrame, files: DataFrame, suffix: str = ".gz") -> Data
     The prefix test becomes an equi-join: every file is cut to each id length
     that occurs among the steps of its directory.  Those lengths are few; they
     are repeated for each part of the folder's files.
+
+    Both are merge joins.  Spark judges the steps by the size of the compressed
+    manifests, of which they are many times larger, and would otherwise collect
+    them all to broadcast them.
     """
     id_lengths = steps.groupBy(F.col("path").alias("directory")).agg(
         F.collect_set(F.length("sample_id")).alias("lengths")) \
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FOLDER_PARTS - 1))))
     candidates = files.filter(F.col("name").endswith(suffix)) \
         .withColumn("part", F.pmod(F.hash("name"), F.lit(FOLDER_PARTS))) \
-        .join(id_lengths, ["directory", "part"]) \
+        .join(id_lengths.hint("merge"), ["directory", "part"]) \
         .select("directory", "name", "size", F.explode("lengths").alias("len")) \
         .filter(F.length("name") >= F.col("len")) \
         .withColumn("prefix", F.col("name").substr(F.lit(1), F.col("len")))
     return candidates.alias("f").join(
-        steps.alias("s"),
+        steps.alias("s").hint("merge"),
         (F.col("f.directory") == F.col("s.path")) & (F.col("f.prefix") == F.col("s.sample_id")),
     ).select(F.col("s.manifest").alias("manifest"), F.col("s.sample_id").alias("sample_id"),
              F.col("f.directory").alias("directory"), F.col("f.name").alias("name"),

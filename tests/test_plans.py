@@ -91,3 +91,19 @@ def test_plan_ignores_input_order(spark, small_dir):
     a = transfer.transfer_plan(records, "u", "h", ".gz")
     b = transfer.transfer_plan(shuffled, "u", "h", ".gz")
     assert spark_rows(a) == spark_rows(b)
+
+
+#: Jobs that match manifests' copy steps with stored files.
+FILE_MATCHES = [
+    transfers.misdirected_transfer_files,
+]
+
+
+@pytest.mark.parametrize("job", FILE_MATCHES, ids=[j.__name__ for j in FILE_MATCHES])
+def test_copy_steps_are_never_broadcast(spark, small_dir, job):
+    """Steps take far more room than the manifests by whose stored size Spark would choose to broadcast them."""
+    lines = _plan(job(spark, small_dir)).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for at in (i for i, line in enumerate(lines) if "BroadcastExchange" in line):
+        below = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+        assert "posexplode" not in "".join(lines[at:below])
