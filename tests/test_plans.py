@@ -96,6 +96,7 @@ def test_plan_ignores_input_order(spark, small_dir):
 #: Jobs that match manifests' copy steps with stored files.
 FILE_MATCHES = [
     transfers.misdirected_transfer_files,
+    transfers.missing_rawdata_files,
 ]
 
 
