@@ -108,3 +108,11 @@ def test_copy_steps_are_never_broadcast(spark, small_dir, job):
     for at in (i for i, line in enumerate(lines) if "BroadcastExchange" in line):
         below = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
         assert "posexplode" not in "".join(lines[at:below])
+
+
+def test_stored_copy_steps_are_never_broadcast(spark, small_dir):
+    """The stream of listed files keeps its steps in the checkpoint folder."""
+    from seqlab.operators.transfer import copy_steps, match_files
+
+    cat = load_catalog(spark, small_dir)
+    assert "BroadcastExchange" not in _plan(match_files(copy_steps(cat.manifest_record).checkpoint(), cat.rawdata_file))
