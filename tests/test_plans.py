@@ -97,6 +97,7 @@ def test_plan_ignores_input_order(spark, small_dir):
 FILE_MATCHES = [
     transfers.misdirected_transfer_files,
     transfers.missing_rawdata_files,
+    transfers.sample_data_trace,
 ]
 
 
