@@ -98,6 +98,7 @@ FILE_MATCHES = [
     transfers.misdirected_transfer_files,
     transfers.missing_rawdata_files,
     transfers.sample_data_trace,
+    transfers.transfer_file_selection,
 ]
 
 
