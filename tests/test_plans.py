@@ -99,6 +99,7 @@ FILE_MATCHES = [
     transfers.missing_rawdata_files,
     transfers.sample_data_trace,
     transfers.transfer_file_selection,
+    transfers.transfer_volume_per_manifest,
 ]
 
 
