@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlab.operators.lineage import group_analyses, library_sample_pairs
-from seqlab.operators.storage import distinct_files, file_stems, library_name_stems, sequenced_folders
+from seqlab.operators.storage import file_stems, library_name_stems, sequenced_folders
 from seqlab.operators.transfer import copy_steps, match_files
 from seqlab.sources.catalog import Catalog
 
@@ -18,9 +18,9 @@ def sample_data_trace(cat: Catalog, suffix: str = ".gz") -> DataFrame:
     not only of the sample it is named after.  ``shared`` files hold another
     sample's data too.
     """
-    files = distinct_files(cat.rawdata_file)
+    files = cat.rawdata_file.select("directory", "name", "size")
     owners = sequenced_folders(cat).select("library_idx", "directory").distinct().join(library_name_stems(cat), "library_idx")
-    held = file_stems(files).join(owners, ["directory", "stem"]).select("directory", "name", "size", "library_idx").distinct() \
+    held = file_stems(files, cat.sample).join(owners, ["directory", "stem"]).select("directory", "name", "size", "library_idx").distinct() \
         .join(library_sample_pairs(cat), "library_idx").select("sample_idx", "directory", "name", "size").distinct()
     sent = match_files(copy_steps(cat.manifest_record), files, suffix).groupBy("directory", "name").agg(
         F.sort_array(F.collect_set("manifest")).alias("manifests"))
@@ -71,7 +71,7 @@ def misdirected_transfer_files(cat: Catalog, suffix: str = ".gz") -> DataFrame:
     sent = match_files(copy_steps(cat.manifest_record), cat.rawdata_file.select("directory", "name", "size"), suffix) \
         .select("manifest", "sample_id", "directory", "name").distinct()
     names = _sample_names(cat)
-    named = file_stems(sent.select("name").distinct()).join(names.select(F.col("sample_name").alias("stem")), "stem", "left_semi") \
+    named = file_stems(sent.select("name").distinct(), cat.sample).join(names.select(F.col("sample_name").alias("stem")), "stem", "left_semi") \
         .groupBy("name").agg(F.max_by("stem", F.length("stem")).alias("named"))
     fits = (F.col("sample_id") != "") & F.startswith("name", F.concat("sample_id", F.lit("_")))
     asked_wins = fits & (F.col("named").isNull() | (F.length("sample_id") >= F.length("named")))

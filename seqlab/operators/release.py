@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seqlab.operators.audit import LINE_STATUSES, resequencing_reason
 from seqlab.operators.lineage import G, library_attributes, rollup_facts
 from seqlab.operators.report import select_groups
-from seqlab.operators.storage import distinct_files, file_stems, library_name_stems
+from seqlab.operators.storage import file_stems, library_name_stems
 from seqlab.operators.summary import KEY, library_sums, quality_columns, service_attributes
 from seqlab.session import checkpoint_dir
 from seqlab.sources.catalog import Catalog
@@ -23,7 +23,7 @@ def _groups(cat: Catalog) -> DataFrame:
 
 def _filled_folders(places: DataFrame, cat: Catalog, suffix: str) -> DataFrame:
     """The distinct (library_idx, directory) of ``places`` that hold a non-empty file of the library."""
-    stored = file_stems(distinct_files(cat.rawdata_file).filter((F.col("size") > 0) & F.endswith("name", F.lit(suffix)))).select("directory", "stem")
+    stored = file_stems(cat.rawdata_file.filter((F.col("size") > 0) & F.endswith("name", F.lit(suffix))), cat.sample).select("directory", "stem")
     return places.select("library_idx", "directory").distinct().join(library_name_stems(cat), "library_idx") \
         .join(stored, ["directory", "stem"], "left_semi").select("library_idx", "directory").distinct()
 

@@ -59,16 +59,18 @@ def library_name_stems(cat: Catalog) -> DataFrame:
     return library_sample_pairs(cat).join(names, "sample_idx").select("library_idx", "stem").distinct()
 
 
-def file_stems(files: DataFrame) -> DataFrame:
-    """Every file once for each part of its name that ends before a ``_``, as ``stem``; NULL if there is none.
+def file_stems(files: DataFrame, samples: DataFrame) -> DataFrame:
+    """Every file once for each part of its name that ends before a ``_`` and may be a delivery name, as ``stem``.
 
     A file begins with a name followed by ``_`` exactly when the name is one of
     its stems, so finding owners is an equi-join on (directory, stem): a folder
-    that holds most files is many join keys.
+    that holds most files is many join keys.  Stems with more or fewer ``_`` than
+    any delivery name of ``samples`` are left out.
     """
+    sizes = samples.agg(F.sort_array(F.collect_set(F.array_size(F.split("delivery_name", "_")))).alias("sizes")).scalar()
     pieces = F.split("name", "_")
-    stems = F.transform(F.sequence(F.lit(1), F.size(pieces) - 1), lambda n: F.array_join(F.slice(pieces, F.lit(1), n), "_"))
-    return files.withColumn("stem", F.explode_outer(F.when(F.size(pieces) > 1, stems)))
+    stems = F.transform(F.filter("_sizes", lambda n: n < F.size(pieces)), lambda n: F.array_join(F.slice(pieces, F.lit(1), n), "_"))
+    return files.withColumn("_sizes", sizes).withColumn("stem", F.explode(stems)).drop("_sizes")
 
 
 def storage_by_service(cat: Catalog) -> DataFrame:
@@ -86,11 +88,12 @@ def storage_by_service(cat: Catalog) -> DataFrame:
     ordered = groups.join(analyses, "analysis_idx").select("service_idx", "library_idx", "run_idx").distinct()
     owners = sequenced_folders(cat).join(ordered, ["run_idx", "library_idx"]).select("service_idx", "library_idx", "directory") \
         .distinct().join(library_name_stems(cat), "library_idx").select("service_idx", "directory", "stem").distinct()
-    owned = file_stems(distinct_files(cat.rawdata_file)).join(owners, ["directory", "stem"], "left") \
-        .select("directory", "name", "size", "service_idx").distinct()
-    file = Window.partitionBy("directory", "name", "size")
-    counted = owned.withColumn("_services", F.count("service_idx").over(file)) \
-        .filter(F.col("service_idx").isNotNull() | (F.col("_services") == 0))
+    listed = cat.rawdata_file.select("directory", "name", "size")
+    owned = file_stems(listed, cat.sample).join(owners, ["directory", "stem"]).select("directory", "name", "size", "service_idx")
+    # The listing itself adds the files of no service; grouping makes repeated rows one file.
+    counted = listed.withColumn("service_idx", F.lit(None).cast("bigint")).unionByName(owned) \
+        .groupBy("directory", "name", "size").agg(F.collect_set("service_idx").alias("services")) \
+        .select("size", F.size("services").alias("_services"), F.explode_outer("services").alias("service_idx"))
     return counted.groupBy("service_idx").agg(
         F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"),
         F.sum(F.when(F.col("_services") > 1, F.col("size")).otherwise(0)).alias("shared_bytes"))

@@ -11,6 +11,7 @@ from seqlab.operators.file_owners import misdirected_transfer_files, sample_data
 from seqlab.operators.release import delivery_release
 from seqlab.operators.report import REPORT_COLUMNS
 from seqlab.operators.report_changes import delivery_report_changes
+from seqlab.operators.storage import file_stems
 from seqlab.plans import outputs
 from tests.builders import T0, catalog, one_library
 
@@ -119,3 +120,12 @@ def test_release_and_withdrawal_files(spark, small_dir):
     sample = sample_data_trace(load_catalog(spark, small_dir)).where("not shared").first()
     lists = outputs.write_withdrawal(spark, small_dir, tempfile.mkdtemp(prefix="run-withdrawal-"), [sample.sample_idx])
     assert (sample.directory, sample.name) in {(r.directory, r.name) for r in spark.read.option("header", True).csv(lists["delete"]).collect()}
+
+
+def test_files_are_cut_only_where_delivery_names_end(spark):
+    files = spark.createDataFrame([("A_B_S1_L1.gz",), ("A_B",), ("plain.gz",)], "name string")
+    samples = lambda *names: spark.createDataFrame([(n,) for n in names], "delivery_name string")
+    stems = lambda *names: Counter(tuple(r) for r in file_stems(files, samples(*names)).collect())
+    assert stems("A", None, "C") == Counter([("A_B_S1_L1.gz", "A"), ("A_B", "A")])
+    assert stems("A_B_S1") == Counter([("A_B_S1_L1.gz", "A_B_S1")])
+    assert not stems(None)
