@@ -3,10 +3,11 @@
 A later record whose id was seen before adds its locations to the earlier
 directory steps of that id, so a manifest's line numbers are final only once
 all its records are in.  Each micro-batch therefore rebuilds the plans of the
-manifests it touches from all their records so far and replaces those
-manifests' partitions of the plan table; rejects go to a side table the same
-way.  Records are stored by manifest, so a batch reads only the folders of
-the manifests it touches.
+manifests it touches from all their records so far and stores them under its
+id; a manifest's current plan is that of its latest batch.  Rejects go to a
+side table the same way.  Records are stored in buckets of manifests, so a
+batch reads only the buckets it touches and writes few files however many
+manifests arrive.
 """
 
 from __future__ import annotations
@@ -25,9 +26,14 @@ from seqlab.streaming.common import (
     read_stream,
     replace_partitions,
     scratch_folder,
+    store_batch,
     stored_rows,
 )
 
+#: Fixed for good: a manifest's records must be found in the bucket they were written to.
+BUCKETS = 256
+
+RECORD_SCHEMA = StructType([*MANIFEST_RECORD.fields, StructField("bucket", IntegerType()), StructField(BATCH_COLUMN, LongType())])
 PLAN_SCHEMA = StructType([
     StructField("line_no", LongType()), StructField("kind", StringType()),
     StructField("sample_id", StringType()), StructField("source", StringType()),
@@ -43,29 +49,27 @@ REJECT_SCHEMA = StructType([
 
 def start(records: DataFrame, out_dir: str, user: str, host: str, suffix: str = ".gz",
           trigger: dict | None = None) -> StreamingQuery:
-    """Start maintaining ``<out_dir>/plan`` (partitioned by manifest, with
-    the shell command of each step), the shell scripts under
+    """Start maintaining ``<out_dir>/plan`` (by batch, with the shell command
+    of each step; see :func:`current_plan`), the shell scripts under
     ``<out_dir>/scripts`` and ``<out_dir>/rejects`` from a stream of manifest
     records; a batch rewrites only the manifests it touches."""
     spark = records.sparkSession
     state = f"{out_dir}/records"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        # A replay of the same batch overwrites its own part of each manifest.
-        replace_partitions(batch.withColumn(BATCH_COLUMN, F.lit(batch_id)), state, ["manifest", BATCH_COLUMN])
+        # A replay of the same batch overwrites its own part of each bucket.
+        placed = batch.withColumn("bucket", F.pmod(F.hash("manifest"), F.lit(BUCKETS)))
+        replace_partitions(placed.withColumn(BATCH_COLUMN, F.lit(batch_id)).repartition("bucket"), state, ["bucket", BATCH_COLUMN])
         # A record without a number is in no plan.  Being a filter, this also lets Spark
-        # skip the folders of other manifests.
-        touched = batch.filter(F.col("record_no") >= 0).select("manifest").distinct()
-        known = stored_rows(spark, state, MANIFEST_RECORD).drop(BATCH_COLUMN) \
-            .join(touched, "manifest", "left_semi")
+        # skip the folders of other buckets.
+        touched = placed.filter(F.col("record_no") >= 0).select("bucket", "manifest").distinct()
+        known = read_partitioned(spark, state, RECORD_SCHEMA).join(touched, ["bucket", "manifest"], "left_semi") \
+            .select(*MANIFEST_RECORD.names)
         plan = transfer_plan(known, user, host, suffix, with_commands=True) \
             .checkpoint(eager=True)
-        replace_partitions(plan.select(*[f.name for f in PLAN_SCHEMA.fields]),
-                           f"{out_dir}/plan", ["manifest"])
+        store_batch(plan.select(*PLAN_SCHEMA.names), f"{out_dir}/plan", batch_id)
         write_scripts(plan, f"{out_dir}/scripts")
-        rejects = manifest_rejects(known)
-        replace_partitions(rejects.select(*[f.name for f in REJECT_SCHEMA.fields]),
-                           f"{out_dir}/rejects", ["manifest"])
+        store_batch(manifest_rejects(known).select(*REJECT_SCHEMA.names), f"{out_dir}/rejects", batch_id)
 
     writer = records.writeStream.foreachBatch(update) \
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -73,13 +77,19 @@ def start(records: DataFrame, out_dir: str, user: str, host: str, suffix: str =
     return writer.start()
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Each manifest's rows of its latest batch.  Records are only ever added, so a manifest with rows never loses them all."""
+    latest = rows.groupBy("manifest").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return rows.join(latest, ["manifest", BATCH_COLUMN], "left_semi")
+
+
 def current_plan(spark: SparkSession, out_dir: str) -> DataFrame:
     """The plan table as maintained so far."""
-    return read_partitioned(spark, f"{out_dir}/plan", PLAN_SCHEMA).select(*STEP_COLUMNS)
+    return _latest(stored_rows(spark, f"{out_dir}/plan", PLAN_SCHEMA)).select(*STEP_COLUMNS)
 
 
 def current_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitioned(spark, f"{out_dir}/rejects", REJECT_SCHEMA)
+    return _latest(stored_rows(spark, f"{out_dir}/rejects", REJECT_SCHEMA)).select(*REJECT_SCHEMA.names)
 
 
 def run_from_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_transfer_plan_stream_in_batches_and_restart(spark, small_dir):
     assert got == want
 
 
+def test_transfer_plan_stream_stores_fewer_files_than_manifests(spark):
+    manifests = 600
+    src, out = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-out-")
+    records = spark.range(manifests).selectExpr("concat('m', id) AS manifest", "1 AS record_no", "'S1' AS target_info", "'h:/v\nbad' AS data_cell", "'' AS remark")
+    records.write.parquet(f"{src}/records")
+    transfer_plan_stream.start(read_stream(spark, src, MANIFEST_RECORD), out, "deliver", "xfer.example").awaitTermination()
+    assert transfer_plan_stream.current_plan(spark, out).count() == 2 * manifests
+    assert transfer_plan_stream.current_rejects(spark, out).count() == manifests
+    assert len([f for part in ("records", "plan", "rejects") for f in pathlib.Path(out, part).rglob("*.parquet")]) < manifests
+
+
 def test_library_yield_stream_late_rows(spark, small_dir):
     cat = load_catalog(spark, small_dir)
     seq_src = _split(cat.seq, tempfile.mkdtemp(prefix="run-seq-"), 3, ["created_at", "idx"])
