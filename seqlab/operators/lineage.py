@@ -214,15 +214,18 @@ def library_dimension(cat: Catalog) -> DataFrame:
 def _fact_core(cat: Catalog) -> DataFrame:
     """The facts before their starters, with every attribute a roll-up may read.
 
-    Raw data meets the groups' runs first, so only outputs of those runs are
-    looked up among all seqs.  Locations and counters are functions of their
+    Raw data and flow cells meet the groups' runs first, so only outputs of
+    those runs are looked up among all seqs, and rows with a seq's counters are
+    not shuffled by run again.  Locations and counters are functions of their
     path and seq ids, so de-duplicating whole rows keeps one row per (group,
     library, run, seq, path); the seq join's shuffle already clusters them.
+    Only links and seqs are de-duplicated: each row of a run counts.
     """
     seq = cat.seq.select(F.col("idx").alias("seq_idx"), *SEQ_MEASURES,
                          F.col("created_at").alias("seq_created_at"))
-    outputs = group_library_runs(cat).join(final_rawdata(cat), "run_idx").join(seq, "seq_idx")
-    return outputs.distinct().join(eligible_run_groups(cat), "run_idx")
+    cells = eligible_run_groups(cat).withColumn("_row", F.monotonically_increasing_id())
+    outputs = group_library_runs(cat).join(final_rawdata(cat), "run_idx").join(cells, "run_idx")
+    return outputs.join(seq, "seq_idx").distinct().drop("_row")
 
 
 def rollup_facts(cat: Catalog) -> DataFrame:

@@ -8,16 +8,20 @@ never see each other's metrics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqlab.functions.numeric import format_fixed
-from seqlab.operators.lineage import G, sample_only_analyses
+from seqlab.operators.lineage import G, library_attributes, rollup_facts, sample_only_analyses
 from seqlab.operators.ordering import number_rows
 from seqlab.operators.summary import (
+    library_rollup,
+    library_samples,
     library_summary,
     project_customer_classes,
+    quality_columns,
     service_attributes,
+    yield_columns,
 )
 from seqlab.sources.catalog import Catalog
 
@@ -84,41 +88,33 @@ def _group_attributes(cat: Catalog) -> DataFrame:
         .select(G, "species", "service_output")
 
 
-def report_rows(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
+def report_rows(cat: Catalog) -> DataFrame:
     """Report rows without numbering: lines of non-conflicting groups with
-    the library summary attached where the group has facts for the library."""
-    summary = summary if summary is not None else library_summary(cat)
-    metrics = summary.select(
-        G, "library_idx", "library_name", "delivery_name_array", "kit_array", "request_library_size",
-        "library_size",
-        format_fixed(F.col("library_output")).alias("library_output"),
-        "real_output", "totalreads", "readlength_array", "n_rate",
-        "q30_more_bases_rate_r1", "q30_more_bases_rate_r2", "q20_more_bases_rate_r1",
-        "q20_more_bases_rate_r2", "qc_result", "fastqc_array", "rawdata_path_array",
-        F.lit(True).alias("_has_facts"),
-    )
-    lines = delivery_lines(cat).join(conflicting_groups(cat), G, "left_anti")
-    joined = (
-        lines.join(metrics, [G, "library_idx"], "left")
-        .join(_group_attributes(cat), G, "left")
-    )
-    # Species and service output come from the group, but like every other
-    # non-line column they are shown only when the library has metrics.
-    has_metrics = F.col("_has_facts").isNotNull()
-    group_level = ("species", "service_output")
-    return joined.select(
+    the library summary attached where the group has facts for the library.
+
+    Lines are narrow, so they first take on what is known of their group and
+    library.  The wide summaries then need no shuffle beyond their own aggregation.
+    """
+    copies = Window.partitionBy("library_idx").orderBy("library_name")
+    libraries = library_attributes(cat).withColumn("_copy", F.row_number().over(copies))
+    lines = delivery_lines(cat).join(conflicting_groups(cat), G, "left_anti") \
+        .join(_group_attributes(cat), G, "left") \
+        .join(libraries, "library_idx", "left").join(library_samples(cat), "library_idx", "left")
+    rows = quality_columns(yield_columns(library_rollup(rollup_facts(cat), lines, how="right")))
+    # All but the line's own columns are shown only when the library has facts;
+    # without them, a library that is stored twice doesn't repeat the line.
+    has_facts = F.col("service_idx").isNotNull()
+    shown = {c: F.col(c) for c in REPORT_COLUMNS} | {"library_output": format_fixed(F.col("library_output"))}
+    return rows.filter(has_facts | (F.coalesce("_copy", F.lit(1)) == 1)).select(
         G, "library_idx",
-        *[F.when(has_metrics, F.col(c)).alias(c) if c in group_level else F.col(c)
-          for c in REPORT_COLUMNS],
-    )
+        *[(column if c in LINE_COLUMNS else F.when(has_facts, column)).alias(c) for c, column in shown.items()])
 
 
-def delivery_report(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
+def delivery_report(cat: Catalog) -> DataFrame:
     """The 22-column delivery report of every group, numbered by
     ``row_no`` in library-name order (binary, NULL first), ties by library id
     and then the line's columns."""
-    rows = report_rows(cat, summary)
-    numbered = number_rows(rows, [G], ["library_name", "library_idx", *LINE_COLUMNS],
+    numbered = number_rows(report_rows(cat), [G], ["library_name", "library_idx", *LINE_COLUMNS],
                            out="row_no")
     return numbered.select(G, "row_no", *REPORT_COLUMNS)
 

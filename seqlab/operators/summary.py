@@ -71,9 +71,10 @@ def _finish_sum(name: str, summed: Column) -> Column:
     return weighted.alias(name)
 
 
-def _with_library(per_pair: DataFrame, libraries: DataFrame) -> DataFrame:
-    """Join the per-(group, library) result to its library's attributes."""
-    return per_pair.join(libraries, "library_idx")
+def _with_library(per_pair: DataFrame, libraries: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the per-(group, library) result to its library's attributes, given
+    per library or per (group, library)."""
+    return per_pair.join(libraries, [c for c in KEY if c in libraries.columns], how)
 
 
 def library_sums(facts: DataFrame, libraries: DataFrame) -> DataFrame:
@@ -180,7 +181,7 @@ def _keep_item() -> Column:
 
 
 def _list_outputs(first_level: DataFrame, libraries: DataFrame, extra_aggs=(),
-                  extra_out=()) -> DataFrame:
+                  extra_out=(), how: str = "inner") -> DataFrame:
     """Second level: each list's values sorted by their smallest key, each
     value kept at its first position; the library kit fills in for runs
     without an index kit."""
@@ -188,7 +189,7 @@ def _list_outputs(first_level: DataFrame, libraries: DataFrame, extra_aggs=(),
     aggs = [F.collect_list(F.when(F.col("kind") == kind, entry)).alias(kind)
             for kind in LIST_KINDS]
     aggs.append(F.collect_list(F.when(F.col("kind") == LIBRARY_KIT, entry)).alias("_kit_slots"))
-    lists = _with_library(first_level.groupBy(*KEY).agg(*aggs, *extra_aggs), libraries)
+    lists = _with_library(first_level.groupBy(*KEY).agg(*aggs, *extra_aggs), libraries, how)
     filled = F.transform(
         F.filter(F.col("_kit_slots"), lambda e: F.col("library_kit").isNotNull()),
         lambda e: e.withField("value", F.col("library_kit")))
@@ -199,7 +200,7 @@ def _list_outputs(first_level: DataFrame, libraries: DataFrame, extra_aggs=(),
         F.size(F.array_distinct(F.transform("rawdata_path_array", lambda e: e["value"])))
         .cast("bigint").alias("locations"),
         *extra_out,
-        *[c for c in libraries.columns if c not in ("library_idx", "weight", "library_kit")])
+        *[c for c in libraries.columns if c not in (*KEY, "weight", "library_kit")])
 
 
 def _first_level(items: DataFrame, measure_aggs=()) -> DataFrame:
@@ -222,7 +223,7 @@ def library_lists(facts: DataFrame, libraries: DataFrame, kinds=LIST_KINDS) -> D
     return _list_outputs(_first_level(items), libraries)
 
 
-def library_rollup(facts: DataFrame, libraries: DataFrame) -> DataFrame:
+def library_rollup(facts: DataFrame, libraries: DataFrame, how: str = "inner") -> DataFrame:
     """Sums and lists of every (g, library) from one pass over the facts.
 
     Each fact emits one item carrying its measures plus the four list items;
@@ -230,6 +231,10 @@ def library_rollup(facts: DataFrame, libraries: DataFrame) -> DataFrame:
     each list value's smallest key, a second on (g, library) assembles the
     result, which then meets its library's attributes and starter weight.
     The facts are joined once and never shuffled by library alone.
+
+    ``libraries`` may also hold rows per (group, library), such as a report's
+    lines.  They meet the result where its aggregation left it, and with
+    ``how="right"`` those without facts stay, their ``service_idx`` being NULL.
     """
     f = with_mate_bases(facts)
     measures = F.struct(
@@ -261,7 +266,7 @@ def library_rollup(facts: DataFrame, libraries: DataFrame) -> DataFrame:
     ]
     extra_out = ["service_idx", *[_finish_sum(name, F.col(name)) for name in SUMMED],
                  (F.col("pe") == 1).alias("paired")]
-    return _list_outputs(firsts, libraries, extra, extra_out)
+    return _list_outputs(firsts, libraries, extra, extra_out, how)
 
 
 def measures_type(df: DataFrame, measures: Column):

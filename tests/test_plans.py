@@ -26,6 +26,15 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _under(plan: str, step: str) -> list[str]:
+    """Each step of the plan whose line holds ``step``, with all that feeds it."""
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    ends = {at: next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
+            for at, line in enumerate(lines) if step in line}
+    return ["".join(lines[at:end]) for at, end in ends.items()]
+
+
 @pytest.fixture
 def plans(spark, monkeypatch):
     """The plans of everything checkpointed during a test: a plan after a
@@ -106,11 +115,8 @@ FILE_MATCHES = [
 @pytest.mark.parametrize("job", FILE_MATCHES, ids=[j.__name__ for j in FILE_MATCHES])
 def test_copy_steps_are_never_broadcast(spark, small_dir, job):
     """Steps take far more room than the manifests by whose stored size Spark would choose to broadcast them."""
-    lines = _plan(job(spark, small_dir)).splitlines()
-    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
-    for at in (i for i, line in enumerate(lines) if "BroadcastExchange" in line):
-        below = next((i for i in range(at + 1, len(lines)) if depth[i] <= depth[at]), len(lines))
-        assert "posexplode" not in "".join(lines[at:below])
+    for below in _under(_plan(job(spark, small_dir)), "BroadcastExchange"):
+        assert "posexplode" not in below
 
 
 def test_stored_copy_steps_are_never_broadcast(spark, small_dir):
@@ -119,3 +125,16 @@ def test_stored_copy_steps_are_never_broadcast(spark, small_dir):
 
     cat = load_catalog(spark, small_dir)
     assert "BroadcastExchange" not in _plan(match_files(copy_steps(cat.manifest_record).checkpoint(), cat.rawdata_file))
+
+
+def test_report_metrics_are_not_shuffled_by_run_or_library(spark, small_dir):
+    """Once a seq's counters are joined they are only aggregated; the narrow tables come to them."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as on large tables
+    try:
+        plan = _plan(report.report_rows(load_catalog(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    for key in ("run_idx", "library_idx"):
+        shuffled = _under(plan, f"Exchange hashpartitioning({key}#")
+        assert shuffled and not any("totalbases" in below for below in shuffled)
